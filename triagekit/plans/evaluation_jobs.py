@@ -286,9 +286,10 @@ def _sql_confidence(c: str) -> str:
     unfenced = (
         f"CASE WHEN regexp_matches({body}, {fence}) THEN regexp_extract({body}, {fence}, 1) ELSE {body} END"
     )
+    guarded = f"(CASE WHEN json_valid({unfenced}) THEN {unfenced} ELSE 'null' END)"
     raw = (
-        f"CASE WHEN json_valid({unfenced}) AND json_type({unfenced}) = 'OBJECT' "
-        f"THEN TRY_CAST(json_extract_string({unfenced}, '$.confidence') AS DOUBLE) END"
+        f"CASE WHEN json_type({guarded}) = 'OBJECT' "
+        f"THEN TRY_CAST(json_extract_string({guarded}, '$.confidence') AS DOUBLE) END"
     )
     return f"(SELECT CASE WHEN v BETWEEN 1 AND 100 THEN v END FROM (SELECT {raw} AS v))"
 
