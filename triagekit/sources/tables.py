@@ -52,6 +52,11 @@ def table_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[name])
 
 
+def table_columns(name: str) -> list[str]:
+    """Column names of a table in file order (no session needed)."""
+    return [part.strip().split(" ", 1)[0] for part in TABLE_DDL[name].split(",")]
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
