@@ -33,19 +33,33 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark) -> None:
-    """Make the package importable by Python workers on every executor."""
+    """Make the package importable by Python workers on every executor.
+
+    An installed package is already importable everywhere. A source checkout
+    is zipped and added to the job; the archive is placed in the session's
+    shared work folder so that every executor can fetch it.
+    """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = os.path.join(tempfile.mkdtemp(prefix="triagekit-py-"), "triagekit.zip")
+    if app in _SHIPPED or "site-packages" in package_dir:
+        return
+    from triagekit.session import work_root
+
+    local_dir = tempfile.mkdtemp(prefix="triagekit-py-")
+    archive = os.path.join(local_dir, "triagekit.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    shared = f"{work_root(spark)}/pyfiles/{uuid.uuid4().hex[:12]}/triagekit.zip"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(shared)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.copyFromLocalFile(True, True, jvm.org.apache.hadoop.fs.Path(archive), target)
+    os.rmdir(local_dir)
+    spark.sparkContext.addPyFile(shared)
     _SHIPPED.add(app)
 
 

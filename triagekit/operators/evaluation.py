@@ -58,9 +58,9 @@ def accuracy_report(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     is_match = match_expr("truth", "prediction")
     has_null = F.col("truth").isNull() | F.col("prediction").isNull()
     agg = totals.groupBy(*by).agg(
-        F.sum("n").cast("long").alias("total_records"),
-        F.sum(F.when(is_match, F.col("n")).otherwise(0)).cast("long").alias("total_matches"),
-        F.sum(F.when(has_null, F.col("n")).otherwise(0)).cast("long").alias("null_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
+        F.coalesce(F.sum(F.when(is_match, F.col("n")).otherwise(0)), F.lit(0)).cast("long").alias("total_matches"),
+        F.coalesce(F.sum(F.when(has_null, F.col("n")).otherwise(0)), F.lit(0)).cast("long").alias("null_rows"),
     )
     agg = agg.withColumn("total_mismatches", F.col("total_records") - F.col("total_matches"))
     return agg.select(
@@ -76,15 +76,6 @@ def accuracy_report(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def empty_accuracy_row(spark) -> DataFrame:
-    """Accuracy row of an empty run: zero counts and null percentages."""
-    return spark.createDataFrame(
-        [(0, 0, 0, 0, None, None, None, None)],
-        "total_records BIGINT, total_matches BIGINT, total_mismatches BIGINT, null_rows BIGINT, "
-        "match_percentage DOUBLE, mismatch_percentage DOUBLE, match_text STRING, mismatch_text STRING",
-    )
-
-
 def filter_match_status(scored: DataFrame, mode: str) -> DataFrame:
     """Keep correct rows (``match``) or wrong ones (``mismatch``)."""
     if mode not in MATCH_MODES:
