@@ -89,3 +89,12 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     cur = latest_per_key(stored, ["ticket_id"], [F.col("day").desc()])
     assert sorted((r.ticket_id, r.v) for r in cur.collect()) == [(1, "new"), (2, "only")]
     assert stored.count() == 3
+
+
+def test_prefiltered_draw_equals_plain_draw(spark):
+    eligible = _tickets(spark, {"big": 4000, "mid": 900, "tiny": 3})
+    plain = sm.stratified_sample(eligible, 700, prefilter=False)
+    cut = sm.stratified_sample(eligible, 700, prefilter=True)
+    assert sorted(plain.select("ticket_id", "rank_in_class").collect()) == \
+        sorted(cut.select("ticket_id", "rank_in_class").collect())
+    assert cut.count() == 700 + 700 + 3
