@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import pair_key, percent, percent_text
-from triagekit.operators.dims import broadcast_known_small
+from triagekit.operators.dims import bounded_broadcast, broadcast_known_small
 from triagekit.operators.predictions import match_expr
+from triagekit.operators.ranking import rank_within
 
 MATCH_MODES = ("match", "mismatch")
 
@@ -34,21 +35,22 @@ def pair_report(totals: DataFrame, by: Sequence[str] = (), ranked: bool = True)
 
     Pairs with a null side are left out. ``percentage`` is the pair's share of
     its own report within the group; ``pair_rank`` orders by occurrence
-    descending, then truth and prediction ascending.
+    descending, then truth and prediction ascending. Report totals come from
+    a small aggregate joined back, and ranks from range-partitioned ranking,
+    so a report with very many distinct pairs is never gathered in one task.
     """
     pairs = totals.where(F.col("truth").isNotNull() & F.col("prediction").isNotNull())
     pairs = pairs.groupBy(*by, "truth", "prediction").agg(F.sum("n").alias("occurrence"))
     pairs = pairs.withColumn(
         "report", F.when(F.col("truth") == F.col("prediction"), "match").otherwise("mismatch")
     )
-    report_window = Window.partitionBy(*by, "report")
-    out = pairs.withColumn("pair", pair_key("truth", "prediction")).withColumn(
-        "percentage", percent("occurrence", F.sum("occurrence").over(report_window))
-    )
+    sums = bounded_broadcast(pairs.groupBy(*by, "report").agg(F.sum("occurrence").alias("_report_total")))
+    out = pairs.join(sums, [*by, "report"], "inner").withColumn("pair", pair_key("truth", "prediction")).withColumn(
+        "percentage", percent("occurrence", "_report_total"))
     cols = [*by, "report", "truth", "prediction", "pair", "occurrence", "percentage"]
     if ranked:
-        order = report_window.orderBy(F.desc("occurrence"), "truth", "prediction")
-        out = out.withColumn("pair_rank", F.row_number().over(order))
+        out = rank_within(out, [*by, "report"], [F.desc("occurrence"), F.asc("truth"), F.asc("prediction")],
+                          out="pair_rank").withColumn("pair_rank", F.col("pair_rank").cast("int"))
         cols.append("pair_rank")
     return out.select(*cols)
 
@@ -83,30 +85,32 @@ def filter_match_status(scored: DataFrame, mode: str) -> DataFrame:
     return scored.where(F.col("match") if mode == "match" else ~F.col("match"))
 
 
-def top_confusions(totals: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` most frequent mismatch pairs with both sides non-null.
+def top_pairs(totals: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` most frequent mismatch pairs with both sides non-null, ranked
+    by occurrence descending, then truth and prediction ascending.
 
-    ``percentage`` is the pair's share of all such mismatch rows.
+    Planned as a take-ordered: every task keeps only its own first ``k``.
     """
     pairs = totals.where(
         F.col("truth").isNotNull() & F.col("prediction").isNotNull() & (F.col("truth") != F.col("prediction"))
     ).groupBy("truth", "prediction").agg(F.sum("n").alias("occurrence"))
-    # The pair table is small (bounded by label pairs), so one window suffices.
-    pairs = pairs.withColumn("_all", F.sum("occurrence").over(Window.partitionBy()))
-    top = pairs.orderBy(F.desc("occurrence"), "truth", "prediction").limit(k)
-    ranked = top.withColumn(
-        "pair_rank", F.row_number().over(Window.orderBy(F.desc("occurrence"), "truth", "prediction"))
-    )
-    return ranked.select(
-        "pair_rank",
-        "truth",
-        "prediction",
-        pair_key("truth", "prediction").alias("pair"),
-        "occurrence",
-        percent("occurrence", "_all").alias("percentage"),
+    order = [F.desc("occurrence"), F.asc("truth"), F.asc("prediction")]
+    top = pairs.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("pair_rank"), "truth", "prediction",
+        pair_key("truth", "prediction").alias("pair"), "occurrence",
     )
 
 
+def top_confusions(totals: DataFrame, k: int = 50) -> DataFrame:
+    """:func:`top_pairs` with each pair's share of all mismatch rows that
+    have both sides non-null."""
+    both = totals.where(
+        F.col("truth").isNotNull() & F.col("prediction").isNotNull() & (F.col("truth") != F.col("prediction")))
+    total = both.agg(F.sum("n")).first()[0] or 0
+    return top_pairs(totals, k).withColumn("percentage", percent("occurrence", F.lit(int(total))))
+
+
 def rows_of_pairs(scored: DataFrame, top: DataFrame, truth: str = "gt_category_2",
                   prediction: str = "prediction") -> DataFrame:
     """Run rows whose (truth, prediction) is one of the ``top`` pairs, in one

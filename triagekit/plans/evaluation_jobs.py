@@ -234,7 +234,7 @@ TOP_CONFUSIONS_SQL = SCORED_RUNS_SQL + _TOP_PAIRS + "SELECT * FROM top"
 def pair_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """Every run row of the top mismatch pairs, fetched in one pass."""
     scored = _scored(spark, root)
-    top = ev.top_confusions(ev.pair_totals(scored), REVIEW_DEPTH)
+    top = ev.top_pairs(ev.pair_totals(scored), REVIEW_DEPTH)
     rows = ev.rows_of_pairs(scored, top)
     return rows.select("pair_rank", "run_id", "row_no", "ticket_id", "gt_category_2", "prediction")
 
@@ -256,7 +256,7 @@ def confusion_review(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "confusion_review")
     totals = materialize(ev.pair_totals(scored), f"{out}/pair_totals")
     ev.pair_report(totals).where(F.col("report") == "mismatch").write.parquet(f"{out}/mismatch_pairs")
-    top = ev.top_confusions(totals, REVIEW_DEPTH)
+    top = ev.top_pairs(totals, REVIEW_DEPTH)
     rows = ev.rows_of_pairs(scored, top).select(
         "pair_rank", "pair", "run_id", "row_no", "ticket_id", "gt_category_1", "gt_department",
         "gt_category_2", "prediction", "summary",
