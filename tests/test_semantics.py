@@ -75,13 +75,15 @@ def test_nested_lookup_takes_last_division(spark):
 
 def test_least_confident_first_with_nulls_last(spark):
     rows = spark.createDataFrame([(1, 1, 90.0), (1, 2, None), (1, 3, 10.0)], "pair_rank INT, row_no BIGINT, c DOUBLE")
-    ranked = rank_within(rows, ["pair_rank"], [F.col("c").asc_nulls_last(), F.col("row_no").asc()], "row_rank")
-    assert [r.c for r in ranked.orderBy("row_rank").collect()] == [10.0, 90.0, None]
+    for small in (0, 100):
+        ranked = rank_within(rows, ["pair_rank"], [F.col("c").asc_nulls_last(), F.col("row_no").asc()], "row_rank",
+                             small_rows=small)
+        assert [r.c for r in ranked.orderBy("row_rank").collect()] == [10.0, 90.0, None]
 
 
 def test_rank_within_spreads_one_large_group(spark):
     rows = spark.range(5000).select((F.col("id") % 7 == 0).cast("int").alias("g"), F.col("id"))
-    ranked = rank_within(rows, ["g"], [F.col("id").desc()], "r", num_partitions=11)
+    ranked = rank_within(rows, ["g"], [F.col("id").desc()], "r", num_partitions=11, small_rows=0)
     got = {(r.g, r.id): r.r for r in ranked.collect()}
     for g in (0, 1):
         ids = sorted((i for (gg, i) in got if gg == g), reverse=True)

@@ -2,10 +2,11 @@
 
 ``row_number().over(Window.partitionBy(g).orderBy(o))`` sends a whole group to
 one task. When one group can hold a large share of all rows (the most
-frequent confusion pair, a whole run), that task becomes the job. Here the
-rows are range-partitioned on the full ordering instead, so a large group is
-split over many tasks; each task numbers its rows locally and a small table of
-per-partition group counts supplies the offsets.
+frequent confusion pair, a whole run), that task becomes the job. Large
+inputs are therefore range-partitioned on the full ordering instead, so a
+large group is split over many tasks; each task numbers its rows locally and
+a small table of per-partition group counts supplies the offsets. Inputs
+proven small (by a bounded count) take the plain window.
 """
 
 from __future__ import annotations
@@ -17,14 +18,21 @@ from pyspark.sql import functions as F
 
 from triagekit.operators.dims import bounded_broadcast
 
+# Inputs with at most this many rows are numbered with a plain window.
+SMALL_INPUT_ROWS = 1_000_000
+
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                out: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                out: str = "rank", num_partitions: int | None = None,
+                small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add a 1-based ``out`` numbering the rows of each group in ``order``.
 
     ``order`` must make the ordering total within a group (end it with a
     unique key); the numbering is then independent of the input partitioning.
     """
+    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w).cast("long"))
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
@@ -33,16 +41,15 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    ).checkpoint(eager=True)
     stats = ranged.groupBy("_pid", *group_cols).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    running = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
+    running = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     stats = stats.withColumn("_offset", F.sum("_n").over(running) - F.col("_n")).drop("_n")
-    stats = bounded_broadcast(stats)
-    joined = ranged.join(stats, on=["_pid", *group_cols], how="inner")
+    joined = ranged.join(bounded_broadcast(stats), on=["_pid", *group_cols], how="inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1)).drop(
         "_pid", "_mid", "_first", "_offset"
     )

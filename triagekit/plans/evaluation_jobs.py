@@ -113,6 +113,7 @@ def pair_counts_merged(spark: SparkSession, root: str) -> DataFrame:
     """Per-run pair counts summed over all runs, with pooled shares and ranks."""
     per_run = ev.pair_totals(_scored(spark, root), by=["run_id"])
     pooled = per_run.groupBy("truth", "prediction").agg(F.sum("n").alias("n"))
+    pooled = materialize(pooled, f"{new_run_dir(spark, 'pair_counts_merged')}/pooled_totals")
     return ev.pair_report(pooled)
 
 
@@ -257,12 +258,12 @@ def confusion_review(spark: SparkSession, root: str) -> DataFrame:
     totals = materialize(ev.pair_totals(scored), f"{out}/pair_totals")
     ev.pair_report(totals).where(F.col("report") == "mismatch").write.parquet(f"{out}/mismatch_pairs")
     top = ev.top_pairs(totals, REVIEW_DEPTH)
-    rows = ev.rows_of_pairs(scored, top).select(
+    rows = materialize(ev.rows_of_pairs(scored, top).select(
         "pair_rank", "pair", "run_id", "row_no", "ticket_id", "gt_category_1", "gt_department",
         "gt_category_2", "prediction", "summary",
         confidence_of("level_1_scored").alias("level_1_confidence"),
         confidence_of("level_2_scored").alias("level_2_confidence"),
-    )
+    ), f"{out}/pair_rows_unranked")
     ranked = rank_within(
         rows,
         ["pair_rank"],
