@@ -40,8 +40,7 @@ class Menus:
 
 def compile_menus(sheet: DataFrame) -> Menus:
     row = tx.level1_menu(sheet).first()
-    options = tx.level1_options(sheet).first().options
-    return Menus(row.menu or "", list(options or []), tx.level2_menus(sheet))
+    return Menus(row.menu or "", list(row.options or []), tx.level2_menus(sheet))
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:

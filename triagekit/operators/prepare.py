@@ -44,6 +44,29 @@ def eligible_tickets(tickets: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return filter_known_labels(current_tickets(tickets).dropna("any"), crosswalk)
 
 
+def eligible_keys(tickets: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """``(ticket_id, exported_at, category_2)`` of the eligible tickets.
+
+    The same rows as :func:`eligible_tickets`, but the version shuffle moves
+    only keys and a completeness flag, never the transcripts.
+    """
+    complete = F.lit(True)
+    for c in tickets.columns:
+        complete = complete & F.col(c).isNotNull()
+    narrow = tickets.select("ticket_id", "exported_at", "category_2", complete.alias("_complete"))
+    cur = current_tickets(narrow).where("_complete").drop("_complete")
+    return filter_known_labels(cur, crosswalk)
+
+
+def attach_tickets(tickets: DataFrame, keys: DataFrame, bound: int) -> DataFrame:
+    """Full ticket rows for a key set of at most ``bound`` rows (a sample):
+    one broadcast join on ``(ticket_id, exported_at)``, copies dropped."""
+    extra = [c for c in keys.columns if c not in ("ticket_id", "exported_at", "category_2")]
+    picked = keys.select("ticket_id", "exported_at", *extra).limit(int(bound))
+    rows = tickets.join(F.broadcast(picked), ["ticket_id", "exported_at"], "inner")
+    return latest_per_key(rows, ["ticket_id"], [F.col("exported_at").desc()])
+
+
 def null_placeholders(tickets: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Null label cells that hold a placeholder such as ``N/A`` or a blank."""
     return tickets.select(*[null_placeholder(c).alias(c) if c in columns else F.col(c) for c in tickets.columns])

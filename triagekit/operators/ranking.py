@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.operators.dims import bounded_broadcast
+from triagekit.session import work_root
 
 # Inputs with at most this many rows are numbered with a plain window.
 SMALL_INPUT_ROWS = 1_000_000
@@ -34,6 +35,7 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
         w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
         return df.withColumn(out, F.row_number().over(w).cast("long"))
     spark = df.sparkSession
+    work_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     ranged = (

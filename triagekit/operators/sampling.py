@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triagekit.session import work_root
+
 DEFAULT_SEED = 42
 DEFAULT_TARGET = 3000
 
@@ -116,8 +118,11 @@ def balanced_sample(eligible: DataFrame, target: int = DEFAULT_TARGET, seed: int
     """Stratified draw plus uniform top-up: ``min(target, rows)`` distinct
     tickets with ``drawn`` set to ``stratified`` or ``topup``.
 
-    Returns the sample and the counts used to draw it.
+    Returns the sample and the counts used to draw it. The eligible rows are
+    checkpointed once, since the counts and both draws read them.
     """
+    work_root(eligible.sparkSession)
+    eligible = eligible.checkpoint(eager=True)
     classes, rows, quota = quota_for(eligible, target, label)
     strat = stratified_sample(eligible, quota or 0, seed, label).drop("rank_in_class")
     drawn = strat.count()

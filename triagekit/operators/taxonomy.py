@@ -109,7 +109,8 @@ def child_candidates(sheet: DataFrame) -> DataFrame:
 
 
 def level1_menu(sheet: DataFrame) -> DataFrame:
-    """The numbered parent menu: ``i. LABEL:description`` and a blank line each."""
+    """The numbered parent menu: ``i. LABEL:description`` and a blank line
+    each; also the option labels in menu order."""
     lvl1 = label_descriptions(sheet).where(F.col("level") == 1)
     items = F.sort_array(F.collect_list(F.struct("ordinal", "label", "description")))
     text = F.array_join(
@@ -117,14 +118,8 @@ def level1_menu(sheet: DataFrame) -> DataFrame:
                                               x["description"], F.lit("\n\n"))),
         "",
     )
-    return lvl1.agg(text.alias("menu"), F.count(F.lit(1)).cast("int").alias("option_count"))
-
-
-def level1_options(sheet: DataFrame) -> DataFrame:
-    """The parent labels as an ordered array, one row: ``options``."""
-    lvl1 = label_descriptions(sheet).where(F.col("level") == 1)
-    items = F.sort_array(F.collect_list(F.struct("ordinal", "label")))
-    return lvl1.agg(F.transform(items, lambda x: x["label"]).alias("options"))
+    return lvl1.agg(text.alias("menu"), F.count(F.lit(1)).cast("int").alias("option_count"),
+                    F.transform(items, lambda x: x["label"]).alias("options"))
 
 
 def level2_menus(sheet: DataFrame) -> DataFrame:

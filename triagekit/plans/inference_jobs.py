@@ -17,11 +17,11 @@ from triagekit.functions.text import is_blank, percent
 from triagekit.operators import evaluation as ev
 from triagekit.operators import inference as inf
 from triagekit.operators import prepare as pp
-from triagekit.operators import sampling as sm
 from triagekit.operators.lookups import with_business_parent
 from triagekit.operators.predictions import match_expr, scored_runs, with_alias
 from triagekit.operators.ranking import rank_within
 from triagekit.plans.common import Tables
+from triagekit.plans.ticket_jobs import draw_balanced_sample
 from triagekit.session import new_run_dir
 from triagekit.sources.sinks import append_rows, write_predictions, write_report_tables
 
@@ -116,7 +116,7 @@ def run_classification(spark: SparkSession, sample: DataFrame, sheet: DataFrame,
 def classify_tickets(spark: SparkSession, root: str, factory: BackendFactory | None = None) -> DataFrame:
     """Draw the balanced sample, summarize and classify it, and count tokens."""
     t = Tables(spark, root)
-    sample, _ = sm.balanced_sample(pp.eligible_tickets(t.tickets, t.crosswalk))
+    sample = draw_balanced_sample(t.tickets, t.crosswalk)
     out = new_run_dir(spark, "classify_tickets")
     sample = sample.select("ticket_id", "text", "category_1", "category_2", "department")
     sample.write.parquet(f"{out}/sample")
@@ -248,7 +248,7 @@ def classify_and_score(spark: SparkSession, root: str, factory: BackendFactory |
     the enriched predictions; returns the pair reports."""
     t = Tables(spark, root)
     out = new_run_dir(spark, "classify_and_score")
-    sample, _ = sm.balanced_sample(pp.eligible_tickets(t.tickets, t.crosswalk))
+    sample = draw_balanced_sample(t.tickets, t.crosswalk)
     sample.select("ticket_id", "text", "category_1", "category_2", "department").write.parquet(f"{out}/sample")
     predictions, _ = run_classification(spark, spark.read.parquet(f"{out}/sample"), t.taxonomy_sheet, t.crosswalk,
                                         _factory(factory), out)

@@ -41,7 +41,16 @@ topup AS (
 
 
 def _eligible(t: Tables) -> DataFrame:
-    return pp.eligible_tickets(t.tickets, t.crosswalk)
+    """Eligible ticket keys; transcripts never take part in the draw."""
+    return pp.eligible_keys(t.tickets, t.crosswalk)
+
+
+def draw_balanced_sample(tickets: DataFrame, crosswalk: DataFrame, target: int = sm.DEFAULT_TARGET,
+                         seed: int = sm.DEFAULT_SEED) -> DataFrame:
+    """The balanced sample with full ticket rows and ``drawn``: drawn on keys,
+    then joined to the tickets by a broadcast of at most ``target`` keys."""
+    sample, _ = sm.balanced_sample(pp.eligible_keys(tickets, crosswalk), target, seed)
+    return pp.attach_tickets(tickets, sample, target)
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
@@ -139,8 +148,8 @@ TOPUP_SAMPLE_SQL = CURRENT_TICKETS_SQL + "SELECT ticket_id, category_2, topup_ra
 def balanced_eval_set(spark: SparkSession, root: str, target: int = sm.DEFAULT_TARGET,
                       seed: int = sm.DEFAULT_SEED) -> DataFrame:
     """The seeded class-balanced sample; publishes it and its class counts."""
-    eligible = _eligible(Tables(spark, root))
-    sample, _ = sm.balanced_sample(eligible, target, seed)
+    t = Tables(spark, root)
+    sample = draw_balanced_sample(t.tickets, t.crosswalk, target, seed)
     out = new_run_dir(spark, "balanced_eval_set")
     cols = ["ticket_id", "text", "category_1", "category_2", "department", "drawn"]
     sample.select(*cols).write.parquet(f"{out}/sample")
