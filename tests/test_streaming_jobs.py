@@ -44,7 +44,8 @@ def test_ticket_intake_survives_restart(spark, sf001, scratch):
     for i, name in enumerate(files):
         os.link(f"{staged}/{name}", f"{landing}/{name}")
         if i in (1, 3):
-            jobs.start_ticket_intake(spark, landing, table, ck, files_per_trigger=1).awaitTermination()
+            jobs.start_ticket_intake(spark, landing, table, ck, files_per_trigger=1,
+                                     compact_every=3).awaitTermination()
     current, _ = jobs.read_intake(spark, table)
     assert_matches_sql(current, jobs.STREAM_TICKET_INTAKE_SQL, sf001)
 
@@ -64,3 +65,16 @@ def test_run_accuracy_survives_restart(spark, sf001, scratch):
     want = {r.run_id: (r.total_records, r.total_matches)
             for r in evaluation_jobs.accuracy_summary(spark, sf001).collect()}
     assert got == want
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch):
+    from triagekit.streaming.changes import compact, read_current, write_batch
+
+    table = f"{scratch}/log"
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k BIGINT, v STRING"), 0, table)
+    write_batch(spark.createDataFrame([(1, "c")], "k BIGINT, v STRING"), 1, table)
+    assert compact(spark, table, ["k"]) == 1
+    write_batch(spark.createDataFrame([(2, "d"), (3, "e")], "k BIGINT, v STRING"), 2, table)
+    write_batch(spark.createDataFrame([(2, "d"), (3, "e")], "k BIGINT, v STRING"), 2, table)
+    got = sorted(tuple(r) for r in read_current(spark, table, ["k"]).collect())
+    assert got == [(1, "c"), (2, "d"), (3, "e")]

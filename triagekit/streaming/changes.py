@@ -3,6 +3,11 @@
 Each micro-batch writes its changed rows as one partition named by the batch
 id. A batch replayed after a restart overwrites its own partition, so it is
 never counted twice. Readers take the newest version of each key.
+
+Compaction writes the current rows up to some batch as a snapshot beside the
+table; readers then take the newest complete snapshot plus only the batch
+partitions after it (pruned by partition filter), so reads stay bounded by
+the live keys and recent batches rather than by the whole history.
 """
 
 from __future__ import annotations
@@ -26,12 +31,57 @@ def write_batch(df: DataFrame, batch_id: int, table_dir: str) -> None:
     )
 
 
+def _snapshot_root(table_dir: str) -> str:
+    return table_dir.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """``(upto, path)`` of the newest complete snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(table_dir))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto = int(name.split("=", 1)[1])
+            if best is None or upto > best[0]:
+                best = (upto, status.getPath().toString())
+    return best
+
+
+def _log(spark: SparkSession, table_dir: str) -> DataFrame:
+    snap = _latest_snapshot(spark, table_dir)
+    log = spark.read.parquet(table_dir)
+    if snap is None:
+        return log
+    upto, path = snap
+    newer = log.where(F.col(BATCH_COL) > F.lit(upto))
+    return spark.read.parquet(path).unionByName(newer)
+
+
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
                  newest_first: Sequence[Column] | None = None) -> DataFrame:
     """The newest row per key (by batch id unless an order is given)."""
-    log = spark.read.parquet(table_dir)
     order = list(newest_first) if newest_first else [F.col(BATCH_COL).desc()]
-    return latest_per_key(log, list(keys), order).drop(BATCH_COL)
+    return latest_per_key(_log(spark, table_dir), list(keys), order).drop(BATCH_COL)
+
+
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
+            newest_first: Sequence[Column] | None = None) -> int | None:
+    """Write the current rows (with their batch ids) as a snapshot up to the
+    newest batch; returns that batch id, or None for an empty table."""
+    log = _log(spark, table_dir)
+    upto = log.agg(F.max(BATCH_COL)).first()[0]
+    if upto is None:
+        return None
+    order = list(newest_first) if newest_first else [F.col(BATCH_COL).desc()]
+    current = latest_per_key(log.where(F.col(BATCH_COL) <= F.lit(upto)), list(keys), order)
+    current.write.mode("overwrite").parquet(f"{_snapshot_root(table_dir)}/upto={int(upto)}")
+    return int(upto)
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,

@@ -17,7 +17,7 @@ from triagekit.operators.predictions import scored_runs
 from triagekit.plans.common import Tables
 from triagekit.session import new_run_dir
 from triagekit.sources.tables import table_schema
-from triagekit.streaming.changes import file_stream, read_current, write_batch
+from triagekit.streaming.changes import compact, file_stream, read_current, write_batch
 
 INTAKE_COLUMNS = ["ticket_id", "exported_at", "text", "category_1", "category_2", "department"]
 
@@ -110,16 +110,19 @@ def stream_usage_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def start_ticket_intake(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                         file_glob: str | None = None, files_per_trigger: int | None = None,
-                        once: bool = True) -> StreamingQuery:
+                        once: bool = True, compact_every: int | None = None) -> StreamingQuery:
     """Take in ticket exports as they land. Each batch keeps its newest row
     per ticket; the current table resolves versions by ``exported_at``, so a
-    late, older export never replaces a newer one."""
+    late, older export never replaces a newer one. With ``compact_every``,
+    every n-th batch also writes a snapshot of the current rows."""
     from triagekit.operators.prepare import current_tickets
 
     exports = file_stream(spark, source_dir, table_schema("tickets"), file_glob, files_per_trigger)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(current_tickets(df).select(*INTAKE_COLUMNS), batch_id, table_dir)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(df.sparkSession, table_dir, ["ticket_id"], [F.col("exported_at").desc()])
 
     return _run(exports, sink, checkpoint, mode="append", once=once)
 
