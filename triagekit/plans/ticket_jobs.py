@@ -246,8 +246,12 @@ def ingest_tickets(spark: SparkSession, root: str) -> DataFrame:
     staged = ingest_batch(t.tickets)
     staged.write.partitionBy("reason").parquet(f"{out}/staged")
     staged = spark.read.parquet(f"{out}/staged")
-    counts = staged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    counts.write.parquet(f"{out}/counts")
+    read_rows = t.tickets.count()
+    by_reason = {r.reason: r.rows for r in staged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    clean_rows = by_reason.pop(None, 0)
+    counts = [("read", read_rows), ("clean", clean_rows), ("quarantined", sum(by_reason.values()))]
+    counts += [(f"quarantined:{reason}", n) for reason, n in sorted(by_reason.items())]
+    spark.createDataFrame(counts, "stage STRING, rows BIGINT").write.parquet(f"{out}/counts")
     quarantine = staged.where(F.col("reason").isNotNull())
     quarantine.select(*TICKET_COLUMNS, "reason").write.parquet(f"{out}/quarantine")
     clean = staged.where(F.col("reason").isNull()).select(*TICKET_COLUMNS)
