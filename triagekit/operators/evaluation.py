@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import pair_key, percent, percent_text
-from triagekit.operators.dims import bounded_broadcast, broadcast_known_small
+from triagekit.operators.dims import broadcast_known_small
 from triagekit.operators.predictions import match_expr
 from triagekit.operators.ranking import rank_within
 
@@ -44,7 +44,9 @@ def pair_report(totals: DataFrame, by: Sequence[str] = (), ranked: bool = True)
     pairs = pairs.withColumn(
         "report", F.when(F.col("truth") == F.col("prediction"), "match").otherwise("mismatch")
     )
-    sums = bounded_broadcast(pairs.groupBy(*by, "report").agg(F.sum("occurrence").alias("_report_total")))
+    # The totals come from the large run table, so their size is checked at
+    # run time by adaptive execution, which broadcasts them when small.
+    sums = pairs.groupBy(*by, "report").agg(F.sum("occurrence").alias("_report_total"))
     out = pairs.join(sums, [*by, "report"], "inner").withColumn("pair", pair_key("truth", "prediction")).withColumn(
         "percentage", percent("occurrence", "_report_total"))
     cols = [*by, "report", "truth", "prediction", "pair", "occurrence", "percentage"]

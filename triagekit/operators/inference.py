@@ -36,11 +36,12 @@ class Menus:
     level1_text: str
     level1_options: list[str]
     level2: DataFrame
+    sheet: DataFrame
 
 
 def compile_menus(sheet: DataFrame) -> Menus:
     row = tx.level1_menu(sheet).first()
-    return Menus(row.menu or "", list(row.options or []), tx.level2_menus(sheet))
+    return Menus(row.menu or "", list(row.options or []), tx.level2_menus(sheet), sheet)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -108,7 +109,8 @@ def cascade(rows: DataFrame, factory: BackendFactory, menus: Menus, crosswalk: D
         F.col("prompt_tokens").alias("prompt_1"), F.col("completion_tokens").alias("completion_1"),
         F.col("total_tokens").alias("total_1"), F.col("error").alias("error_1")), f"{out_dir}/level_1")
     level2 = bounded_broadcast(menus.level2.select(
-        F.col("parent").alias("_parent"), F.col("menu").alias("_menu"), F.col("options").alias("_options")))
+        F.col("parent").alias("_parent"), F.col("menu").alias("_menu"), F.col("options").alias("_options")),
+        source=menus.sheet)
     routed = first.join(level2, F.col("level_1") == F.col("_parent"), "left")
     system2 = F.replace(F.lit(CLASSIFIER_PROMPT), F.lit("{context}"), F.coalesce("_menu", F.lit("")))
     stage1_cols = ["level_1", "called_1", "model_1", "created_1", "received_1", "prompt_1", "completion_1",

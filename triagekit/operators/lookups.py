@@ -20,7 +20,7 @@ def parent_by_clean_child(business_tree: DataFrame) -> DataFrame:
     dim = business_tree.groupBy(clean_label("child").alias("_bt_key")).agg(
         F.min_by("parent", "ordinal").alias("_bt_parent")
     )
-    return bounded_broadcast(dim)
+    return bounded_broadcast(dim, source=business_tree)
 
 
 def division_by_leaf(business_tree: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def division_by_leaf(business_tree: DataFrame) -> DataFrame:
     dim = business_tree.groupBy(F.lower("child").alias("_leaf")).agg(
         F.lower(F.max_by("division", "ordinal")).alias("_division")
     )
-    return bounded_broadcast(dim)
+    return bounded_broadcast(dim, source=business_tree)
 
 
 def with_business_parent(df: DataFrame, business_tree: DataFrame, label: str = "prediction",

@@ -26,12 +26,12 @@ def crosswalk_lookup(crosswalk: DataFrame) -> DataFrame:
     dim = crosswalk.groupBy(F.col("model_label").alias("_cw_key")).agg(
         F.min("reporting_label").alias("_cw_value")
     )
-    return bounded_broadcast(dim)
+    return bounded_broadcast(dim, source=crosswalk)
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
     dim = aliases.groupBy(F.col("alias").alias("_al_key")).agg(F.min("label").alias("_al_value"))
-    return bounded_broadcast(dim)
+    return bounded_broadcast(dim, source=aliases)
 
 
 def with_mapped(df: DataFrame, crosswalk: DataFrame, reply: Column, out: str = "mapped",

@@ -30,7 +30,7 @@ def current_tickets(tickets: DataFrame) -> DataFrame:
 
 def known_labels(crosswalk: DataFrame) -> DataFrame:
     """The reporting labels the crosswalk can produce, as ``_label``."""
-    return bounded_broadcast(crosswalk.select(F.col("reporting_label").alias("_label")).distinct())
+    return bounded_broadcast(crosswalk.select(F.col("reporting_label").alias("_label")).distinct(), source=crosswalk)
 
 
 def filter_known_labels(tickets: DataFrame, crosswalk: DataFrame, label: str = "category_2") -> DataFrame:

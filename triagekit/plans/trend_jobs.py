@@ -9,7 +9,7 @@ from triagekit.functions.text import percent
 from triagekit.operators import evaluation as ev
 from triagekit.operators import prepare as pp
 from triagekit.operators import usage as us
-from triagekit.operators.dims import bounded_broadcast
+from triagekit.operators.dims import broadcast_known_small
 from triagekit.operators.predictions import scored_runs
 from triagekit.plans.common import SCORED_RUNS_SQL, Tables
 from triagekit.plans.evaluation_jobs import REVIEW_DEPTH
@@ -21,7 +21,8 @@ def label_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     cur = pp.current_tickets(Tables(spark, root).tickets).select(
         F.date_format("exported_at", "yyyy-MM").alias("month"), "category_2")
     counts = cur.groupBy("month", "category_2").agg(F.count(F.lit(1)).alias("tickets"))
-    totals = bounded_broadcast(counts.groupBy("month").agg(F.sum("tickets").alias("_month_total")))
+    # Month totals derive from the ticket table; adaptive execution broadcasts them when small.
+    totals = counts.groupBy("month").agg(F.sum("tickets").alias("_month_total"))
     return counts.join(totals, "month").select(
         "month", "category_2", "tickets", percent("tickets", "_month_total").alias("share"))
 
@@ -43,7 +44,7 @@ def confusion_trend(spark: SparkSession, root: str) -> DataFrame:
     pooled = per_run.groupBy("truth", "prediction").agg(F.sum("n").alias("n"))
     top = ev.top_pairs(pooled, REVIEW_DEPTH).select("pair_rank", "pair", F.col("truth").alias("_t"),
                                                     F.col("prediction").alias("_p"))
-    keyed = per_run.join(bounded_broadcast(top), (F.col("_t") == F.col("truth")) & (F.col("_p") == F.col("prediction")))
+    keyed = per_run.join(broadcast_known_small(top), (F.col("_t") == F.col("truth")) & (F.col("_p") == F.col("prediction")))
     return keyed.select("pair_rank", "pair", "run_id", F.col("n").alias("occurrence"))
 
 
