@@ -97,3 +97,16 @@ def test_rewriting_a_version_replaces_only_it(spark, scratch):
     got = sorted(tuple(r) for r in read_versions(spark, f"{scratch}/v").select("run_id", "v").collect())
     assert got == [("r1", 9), ("r2", 3)]
     assert read_versions(spark, f"{scratch}/v").where(F.col("run_id") == "r2").count() == 1
+
+
+def test_dotted_headers_and_placeholders(spark, scratch):
+    # An invented spreadsheet export with a dotted header and an N/A cell.
+    folder = f"{scratch}/export"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/july.csv", "w", encoding="utf-8") as fh:
+        fh.write('"ticket.id","new-category-2"\n"7","N/A"\n"8","Refund - Status Check"\n')
+    schema = spark.createDataFrame([], "ticket_id BIGINT, new_category_2 STRING").schema
+    got = sorted(tuple(r)[1:] for r in read_csv_folder(spark, folder, schema, placeholders=True).collect())
+    assert got == [(7, None), (8, "Refund - Status Check")]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,12 @@ _COMMON = {
 }
 
 
+def snake_case(name: str) -> str:
+    """``ticket.id`` -> ``ticket_id``, ``Level 2 (MH)`` -> ``level_2_mh``: runs of
+    anything but letters and digits become one underscore, lower case."""
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
 def sanitize_strings(df: DataFrame) -> DataFrame:
     """Apply the line-end rule to every string column."""
     return df.select(
@@ -117,12 +124,14 @@ def read_header(spark: SparkSession, file_path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(line))))
 
 
-def read_csv_folder(spark: SparkSession, folder: str, schema: StructType, batch_col: str = "batch") -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, schema: StructType, batch_col: str = "batch",
+                    placeholders: bool = False) -> DataFrame:
     """Read every ``.csv`` file directly in ``folder``, aligning columns by name.
 
     Files are grouped by header; each group is one scan whose schema follows
-    that header's order. Columns a file lacks are null; unknown columns are
-    dropped. ``batch_col`` holds the file name.
+    that header's order. Header names are matched in snake case, so
+    ``ticket.id`` fills ``ticket_id``. Columns a file lacks are null; unknown
+    columns are dropped. ``batch_col`` holds the file name.
     """
     files = list_csv_files(spark, folder)
     if not files:
@@ -130,13 +139,13 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType, batch_
     by_type = {f.name: f for f in schema.fields}
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in files:
-        groups.setdefault(read_header(spark, path), []).append(path)
+        groups.setdefault(tuple(snake_case(h) for h in read_header(spark, path)), []).append(path)
     parts = []
     for header, paths in sorted(groups.items()):
         file_schema = StructType(
             [by_type[name] if name in by_type else StructField(name, StringType()) for name in header]
         )
-        df = read_csv(spark, paths, file_schema).withColumn(batch_col, F.col("_metadata.file_name"))
+        df = read_csv(spark, paths, file_schema, placeholders).withColumn(batch_col, F.col("_metadata.file_name"))
         parts.append(
             df.select(
                 batch_col,
