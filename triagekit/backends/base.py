@@ -44,3 +44,14 @@ def reply_frame(rows: list[dict]) -> pd.DataFrame:
     for c in ("prompt_tokens", "completion_tokens", "total_tokens", "created", "received"):
         frame[c] = frame[c].astype("Int64")
     return frame
+
+
+class Factory:
+    """A picklable backend factory: ``Factory(cls, **kwargs)()`` builds ``cls(**kwargs)``."""
+
+    def __init__(self, cls, **kwargs):
+        self.cls = cls
+        self.kwargs = kwargs
+
+    def __call__(self):
+        return self.cls(**self.kwargs)

@@ -14,7 +14,7 @@ import re
 
 import pandas as pd
 
-from triagekit.backends.base import count_tokens, reply_frame
+from triagekit.backends.base import Factory, count_tokens, reply_frame
 
 _WORD = re.compile(r"[^\W_]+", re.UNICODE)
 UNKNOWN = "UNKNOWN"
@@ -97,17 +97,8 @@ class ScriptedBackend:
 
 def keyword_factory(model: str = "chat-small", reply_format: str = "label"):
     """A picklable factory for :class:`KeywordBackend`."""
-    return _Factory(KeywordBackend, model=model, reply_format=reply_format)
-
-
-class _Factory:
-    def __init__(self, cls, **kwargs):
-        self.cls = cls
-        self.kwargs = kwargs
-
-    def __call__(self):
-        return self.cls(**self.kwargs)
+    return Factory(KeywordBackend, model=model, reply_format=reply_format)
 
 
 def scripted_factory(replies: dict[str, str], **kwargs):
-    return _Factory(ScriptedBackend, replies=replies, **kwargs)
+    return Factory(ScriptedBackend, replies=replies, **kwargs)
