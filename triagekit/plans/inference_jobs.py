@@ -23,7 +23,7 @@ from triagekit.operators.ranking import rank_within
 from triagekit.plans.common import Tables
 from triagekit.plans.ticket_jobs import draw_balanced_sample
 from triagekit.session import new_run_dir
-from triagekit.sources.sinks import append_rows, write_predictions, write_report_tables
+from triagekit.sources.sinks import append_rows, path_exists, write_predictions, write_report_tables
 
 DEFAULT_MODEL = "chat-small"
 RERUN_PROMPT_VERSION = "sum-v3"
@@ -188,14 +188,11 @@ def resume_summaries(spark: SparkSession, targets: DataFrame, finished: DataFram
     running again after success adds nothing; failed calls are appended with
     a null summary and stay unfinished."""
     done_before = finished
-    try:
+    if path_exists(spark, store):
         stored = spark.read.parquet(store).where(
             (F.col("prompt_version") == prompt_version) & (F.col("model") == model) & F.col("summary").isNotNull()
         ).select("ticket_id")
         done_before = done_before.unionByName(stored)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     pending = targets.join(done_before.distinct(), "ticket_id", "left_anti")
     new = inf.summarize(pending, factory, run_dir, prompt=prompt).select(
         "ticket_id", F.lit(prompt_version).alias("prompt_version"), F.lit(model).alias("model"), "summary",
