@@ -97,3 +97,28 @@ def test_resume_from_offset_small_offset(spark, sf001):
         "run_id = 'r20260706_sum1_cls1' AND summary IS NOT NULL").select("row_no").collect()
     ordered = sorted(r.row_no for r in runs)
     assert sorted((r.position, r.row_no) for r in got) == [(i + 1, x) for i, x in enumerate(ordered)][100:]
+
+
+def test_interrupted_stage_resumes_without_repeating_calls(spark, scratch):
+    from triagekit.backends.stage import call_model
+
+    rows = spark.createDataFrame([(i, f"row {i}") for i in range(40)], "ticket_id BIGINT, text STRING")
+    journal = f"{scratch}/journal"
+
+    def run(factory):
+        out = call_model(rows, factory, keys=["ticket_id"], system=F.lit("s"), user=F.col("text"), max_tokens=10,
+                         journal=journal, num_partitions=4)
+        return out.collect()
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        with pytest.raises(Exception):
+            run(scripted_factory({}, crash=("row 37",)))
+        answered_before = spark.read.parquet(f"{journal}/*/*.parquet").count()
+        assert 0 < answered_before < 40
+        got = run(scripted_factory({}))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    journal_rows = spark.read.parquet(f"{journal}/*/*.parquet")
+    assert journal_rows.count() == 40 and journal_rows.select("request_key").distinct().count() == 40
+    assert sorted(r.ticket_id for r in got) == list(range(40)) and all(r.reply == "UNKNOWN" for r in got)

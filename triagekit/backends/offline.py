@@ -69,20 +69,24 @@ class KeywordBackend:
 class ScriptedBackend:
     """Replies looked up by ``"user|first option"`` (so a child call can be
     scripted apart from its parent call), then by user text; ``fail`` lists
-    user texts whose call fails. Unscripted texts get ``default``. Used to
-    exercise off-menu, malformed and failing replies."""
+    user texts whose call fails and ``crash`` those that make the whole task
+    fail. Unscripted texts get ``default``. Used to exercise off-menu,
+    malformed and failing replies and interrupted runs."""
 
     def __init__(self, replies: dict[str, str], default: str = UNKNOWN, fail: tuple[str, ...] = (),
-                 model: str = "scripted"):
+                 model: str = "scripted", crash: tuple[str, ...] = ()):
         self.replies = replies
         self.default = default
         self.fail = set(fail)
+        self.crash = set(crash)
         self.model = model
 
     def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for system, user, options in zip(requests["system"], requests["user"], requests["options"]):
             first = options[0] if options is not None and len(options) else ""
+            if user in self.crash:
+                raise RuntimeError(f"backend crashed on {user!r}")
             if user in self.fail:
                 rows.append({"text": None, "model": self.model, "prompt_tokens": None, "completion_tokens": None,
                              "total_tokens": None, "created": 0, "received": None, "error": "scripted failure"})
