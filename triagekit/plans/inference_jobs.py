@@ -263,14 +263,25 @@ def classify_and_score(spark: SparkSession, root: str, factory: BackendFactory |
     return spark.read.parquet(paths["pair_report"])
 
 
-def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED_RUN, max_rounds: int = 3,
+ROUND_PROMPT_VERSIONS = ("sum-v3", "sum-v4", "sum-v5")
+
+
+def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED_RUN,
+                            prompt_versions: tuple[str, ...] = ROUND_PROMPT_VERSIONS, model: str = DEFAULT_MODEL,
                             factory: BackendFactory | None = None) -> DataFrame:
     """Resummarize and retest the remaining failures round after round until
-    accuracy stops improving or ``max_rounds`` is reached. Returns one row per
-    round with the accuracy over the run's tickets after that round."""
+    accuracy stops improving or the prompt versions run out.
+
+    Each round takes the run's still-wrong, undisputed tickets, reuses a
+    stored summary for the round's prompt version where one exists, makes
+    (and appends) the missing ones, and classifies them again through the
+    cascade. Returns one row per round with the accuracy over the run's
+    tickets after that round (round 0 is the run as recorded).
+    """
     t = Tables(spark, root)
     out = new_run_dir(spark, "prompt_iteration_rounds")
-    factory = _factory(factory)
+    store = f"{out}/summary_table"
+    factory = _factory(factory, model)
     runs = t.run_results.where(F.col("run_id") == run_id)
     last = pp.latest_per_key(scored_runs(runs, t.crosswalk, t.aliases), ["ticket_id"], [F.col("row_no").desc()])
     current = last.select("ticket_id", "gt_category_1", "gt_category_2", "gt_department", "prediction", "match")
@@ -285,13 +296,18 @@ def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED
         return int(row.n), int(row.m)
 
     n, m = accuracy(current)
-    rounds = [(0, None, 0, n, m)]
-    for r in range(1, max_rounds + 1):
+    rounds = [(0, None, 0, 0, n, m)]
+    for r, version in enumerate(prompt_versions, start=1):
         round_dir = f"{out}/round_{r}_work"
-        failing = current.where(~F.col("match")).join(disputed, "ticket_id", "left_anti").join(texts, "ticket_id")
-        version = f"iter-{r}"
-        summaries = inf.summarize(failing.select("ticket_id", "text"), factory, round_dir, prompt=SUMMARY_PROMPT_V3)
-        result, _ = inf.cascade(summaries.select("ticket_id", "summary"), factory, menus, t.crosswalk, round_dir)
+        failing = current.where(~F.col("match")).join(disputed, "ticket_id", "left_anti").select("ticket_id")
+        stored = pp.latest_summaries(t.summaries.where(F.col("prompt_version") == version), ["ticket_id"])
+        reused = failing.join(stored.select("ticket_id", "summary"), "ticket_id")
+        targets = failing.join(texts, "ticket_id")
+        made = resume_summaries(spark, targets, stored.select("ticket_id"), factory, version, model, store,
+                                round_dir)
+        fresh = made.where(F.col("summary").isNotNull()).select("ticket_id", "summary")
+        round_summaries = reused.unionByName(fresh)
+        result, _ = inf.cascade(round_summaries, factory, menus, t.crosswalk, round_dir)
         retested = with_alias(result, t.aliases, "level_2_category_2", "new_prediction").select(
             "ticket_id", "new_prediction")
         merged = current.join(retested, "ticket_id", "left").withColumn(
@@ -299,13 +315,14 @@ def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED
         merged = merged.withColumn("match", match_expr("gt_category_2", "prediction"))
         merged.write.parquet(f"{out}/round_{r}")
         merged = spark.read.parquet(f"{out}/round_{r}")
-        retested_n = retested.count()
+        reused_n, made_n = reused.count(), fresh.count()
         n_r, m_r = accuracy(merged)
-        rounds.append((r, version, retested_n, n_r, m_r))
+        rounds.append((r, version, reused_n, made_n, n_r, m_r))
         if m_r <= m:
             break
         current, m = merged, m_r
-    result = spark.createDataFrame(rounds, "round INT, prompt_version STRING, retested BIGINT, tickets BIGINT, "
-                                           "matches BIGINT")
+    result = spark.createDataFrame(
+        rounds, "round INT, prompt_version STRING, reused_summaries BIGINT, new_summaries BIGINT, tickets BIGINT, "
+                "matches BIGINT")
     return result.withColumn("accuracy", percent("matches", "tickets")).withColumn(
         "improved", F.col("matches") > F.lag("matches").over(Window.orderBy("round")))
