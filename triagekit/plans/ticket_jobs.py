@@ -288,7 +288,9 @@ def upsert_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Merge the monthly exports into one current table keyed by ticket_id."""
     tickets = Tables(spark, root).tickets
     target = f"{new_run_dir(spark, 'upsert_tickets')}/tickets"
-    batches = tickets.withColumn("export_batch", F.date_format("exported_at", "yyyyMMddHHmmssSSSSSS"))
+    # A letter prefix keeps the version names strings when partitions are read back.
+    batches = tickets.withColumn("export_batch",
+                                 F.concat(F.lit("b"), F.date_format("exported_at", "yyyyMMddHHmmssSSSSSS")))
     merge_latest(batches, target, "ticket_id", "export_batch")
     return pp.current_tickets(read_versions(spark, target)).select(*TICKET_COLUMNS)
 
