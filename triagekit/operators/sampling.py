@@ -113,16 +113,23 @@ def topup_sample(eligible: DataFrame, sample: DataFrame, remaining: int, seed: i
     return top_n(exclude_sampled(eligible, sample), remaining, draw_key(seed, "topup"), out)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, for inputs that
+    several draws and counts read."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def balanced_sample(eligible: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED,
-                    label: str = "category_2") -> tuple[DataFrame, dict]:
+                    label: str = "category_2", checkpoint: bool = True) -> tuple[DataFrame, dict]:
     """Stratified draw plus uniform top-up: ``min(target, rows)`` distinct
     tickets with ``drawn`` set to ``stratified`` or ``topup``.
 
     Returns the sample and the counts used to draw it. The eligible rows are
     checkpointed once, since the counts and both draws read them.
     """
-    work_root(eligible.sparkSession)
-    eligible = eligible.checkpoint(eager=True)
+    if checkpoint:
+        eligible = checkpointed(eligible)
     classes, rows, quota = quota_for(eligible, target, label)
     strat = stratified_sample(eligible, quota or 0, seed, label).drop("rank_in_class")
     drawn = strat.count()

@@ -41,8 +41,9 @@ topup AS (
 
 
 def _eligible(t: Tables) -> DataFrame:
-    """Eligible ticket keys; transcripts never take part in the draw."""
-    return pp.eligible_keys(t.tickets, t.crosswalk)
+    """Eligible ticket keys, checkpointed once because the quota, the draws
+    and the exclusions all read them; transcripts never take part."""
+    return sm.checkpointed(pp.eligible_keys(t.tickets, t.crosswalk))
 
 
 def draw_balanced_sample(tickets: DataFrame, crosswalk: DataFrame, target: int = sm.DEFAULT_TARGET,
@@ -196,7 +197,7 @@ FROM cur WHERE text IS NOT NULL QUALIFY draw_rank <= 3000
 
 def seeded_shuffle(spark: SparkSession, root: str, seed: int = sm.DEFAULT_SEED) -> DataFrame:
     """The balanced sample in a repeatable random order."""
-    sample, _ = sm.balanced_sample(_eligible(Tables(spark, root)), seed=seed)
+    sample, _ = sm.balanced_sample(_eligible(Tables(spark, root)), seed=seed, checkpoint=False)
     return sm.shuffled(sample.select("ticket_id"), seed)
 
 
