@@ -31,6 +31,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
