@@ -211,8 +211,12 @@ ACCURACY_OVERALL_SQL = _accuracy_sql("")
 # ---------------------------------------------------------------- confusions
 
 def top_confusions(spark: SparkSession, root: str, k: int = REVIEW_DEPTH) -> DataFrame:
-    """The k most frequent mismatch pairs over all runs, ranked deterministically."""
-    return ev.top_confusions(ev.pair_totals(_scored(spark, root)), k)
+    """The k most frequent mismatch pairs over all runs, ranked deterministically.
+
+    The small pair aggregate is written once, so the run table is scanned once
+    for both the share denominator and the list."""
+    totals = materialize(ev.pair_totals(_scored(spark, root)), f"{new_run_dir(spark, 'top_confusions')}/pair_totals")
+    return ev.top_confusions(totals, k)
 
 
 _TOP_PAIRS = f""",
