@@ -63,6 +63,18 @@ def ship_package(spark) -> None:
     _SHIPPED.add(app)
 
 
+_INT_COLUMNS = ("prompt_tokens", "completion_tokens", "total_tokens", "created", "received")
+
+
+def _plain(v):
+    """None for any missing value (None, NaN, pd.NA), the value otherwise."""
+    if v is None or v is pd.NA:
+        return None
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
 def _request_key(keys: list, system, user, options, cap) -> str:
     h = hashlib.sha1()
     for part in (*keys, system, user, None if options is None else "\x1f".join(options), cap):
@@ -141,35 +153,30 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
         book = _Journal(journal, ctx.partitionId() if ctx else 0)
         for batch in batches:
             batch = batch.reset_index(drop=True)
-            rkeys = [
-                _request_key([batch.at[i, k] for k in key_names], batch.at[i, "system"], batch.at[i, "user"],
-                             None if batch.at[i, "options"] is None else list(batch.at[i, "options"]),
-                             batch.at[i, "max_tokens"])
-                for i in range(len(batch))
-            ]
-            needs_mask = batch["_needs"].fillna(False).astype(bool)
-            replies = pd.DataFrame({c: [None] * len(batch) for c in REPLY_COLUMNS})
-            todo = [i for i in range(len(batch)) if needs_mask[i] and rkeys[i] not in book.known]
+            n = len(batch)
+            keys_by_row = list(zip(*[batch[k].tolist() for k in key_names]))
+            systems, users, caps = batch["system"].tolist(), batch["user"].tolist(), batch["max_tokens"].tolist()
+            options = [None if o is None else list(o) for o in batch["options"].tolist()]
+            rkeys = [_request_key(list(keys_by_row[i]), systems[i], users[i], options[i], caps[i]) for i in range(n)]
+            needs = batch["_needs"].fillna(False).astype(bool).tolist()
+            todo = [i for i in range(n) if needs[i] and rkeys[i] not in book.known]
             if todo:
-                got = backend.complete(batch.loc[todo, ["system", "user", "options", "max_tokens"]].reset_index(drop=True))
-                got = got.reset_index(drop=True)
-                fresh = got.copy()
-                fresh.insert(0, "request_key", [rkeys[i] for i in todo])
-                book.record(fresh.astype(object).where(fresh.notna(), None))
-                for j, i in enumerate(todo):
-                    book.known[rkeys[i]] = {c: got.at[j, c] for c in REPLY_COLUMNS}
-            for i in range(len(batch)):
-                if needs_mask[i]:
-                    rec = book.known[rkeys[i]]
-                    for c in REPLY_COLUMNS:
-                        v = rec.get(c)
-                        replies.at[i, c] = None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
+                request = pd.DataFrame({
+                    "system": [systems[i] for i in todo], "user": [users[i] for i in todo],
+                    "options": [options[i] for i in todo], "max_tokens": [caps[i] for i in todo],
+                })
+                got = backend.complete(request).reset_index(drop=True)
+                records = [{c: _plain(v) for c, v in rec.items()} for rec in got[list(REPLY_COLUMNS)].to_dict("records")]
+                book.record(pd.DataFrame([{"request_key": rkeys[i], **rec} for i, rec in zip(todo, records)]))
+                for i, rec in zip(todo, records):
+                    book.known[rkeys[i]] = rec
             out = batch[passed].copy()
-            out["called"] = needs_mask.values
+            out["called"] = needs
             for c in REPLY_COLUMNS:
-                out["reply" if c == "text" else c] = replies[c].values
-            for c in ("prompt_tokens", "completion_tokens", "total_tokens", "created", "received"):
-                out[c] = pd.array([None if v is None else int(v) for v in out[c]], dtype="Int64")
+                values = [_plain(book.known[rkeys[i]].get(c)) if needs[i] else None for i in range(n)]
+                if c in _INT_COLUMNS:
+                    values = pd.array([None if v is None else int(v) for v in values], dtype="Int64")
+                out["reply" if c == "text" else c] = values
             yield out
 
     return requests.mapInPandas(run, schema=out_schema)
