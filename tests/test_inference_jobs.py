@@ -122,3 +122,16 @@ def test_interrupted_stage_resumes_without_repeating_calls(spark, scratch):
     journal_rows = spark.read.parquet(f"{journal}/*/*.parquet")
     assert journal_rows.count() == 40 and journal_rows.select("request_key").distinct().count() == 40
     assert sorted(r.ticket_id for r in got) == list(range(40)) and all(r.reply == "UNKNOWN" for r in got)
+
+
+def test_model_partitions_follow_the_session_setting(spark):
+    from triagekit.backends.stage import PARTITIONS_KEY, call_model
+
+    rows = spark.createDataFrame([(i, f"t{i}") for i in range(12)], "ticket_id BIGINT, text STRING")
+    spark.conf.set(PARTITIONS_KEY, "3")
+    try:
+        out = call_model(rows, scripted_factory({}), keys=["ticket_id"], system=F.lit("s"), user=F.col("text"),
+                         max_tokens=5)
+        assert out.rdd.getNumPartitions() == 3 and out.count() == 12
+    finally:
+        spark.conf.unset(PARTITIONS_KEY)

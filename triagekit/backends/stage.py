@@ -31,6 +31,10 @@ from triagekit.backends.base import REPLY_COLUMNS, REPLY_DDL, BackendFactory
 
 _SHIPPED: set[str] = set()
 
+# Session setting for the number of partitions that make model calls; with a
+# backend's per-task concurrency it sets the request rate against a service.
+PARTITIONS_KEY = "triagekit.model.partitions"
+
 
 def ship_package(spark) -> None:
     """Make the package importable by Python workers on every executor.
@@ -122,13 +126,17 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
                num_partitions: int | None = None) -> DataFrame:
     """Run one model call per row that needs one.
 
+    Calls run in ``num_partitions`` tasks (default: the session setting
+    ``triagekit.model.partitions``, else the default parallelism).
+
     Returns the key columns, the ``carry`` columns unchanged, ``called`` and
     the reply columns (reply, model, token counts, created, received, error);
     rows without a call have null replies and ``called = false``.
     """
     spark = df.sparkSession
     ship_package(spark)
-    n = num_partitions or spark.sparkContext.defaultParallelism
+    configured = spark.conf.get(PARTITIONS_KEY, None)
+    n = num_partitions or (int(configured) if configured else spark.sparkContext.defaultParallelism)
     needs = needs_call if needs_call is not None else F.lit(True)
     opts = options if options is not None else F.lit(None).cast("array<string>")
     carry = [c for c in carry if c not in keys]
