@@ -115,3 +115,12 @@ def test_parse_scored_reply_cases(spark):
     assert got == [("A", 85.0, True), ("A", 85.0, True), ("A", 85.5, True), ("B", 20.0, True),
                    (None, None, False), ("A", None, True)]
     assert re.fullmatch(r"\d+", "1")
+
+
+def test_unicode_white_space_is_trimmed_and_kept_by_cleaning(spark):
+    # Invented cells with no-break space, next-line and vertical tab around text.
+    df = spark.createDataFrame([("  a b\u0085\x0b",), ("\u0085",)], "s STRING")
+    rows = df.select(tf.trim_space("s").alias("t"), tf.is_blank("s").alias("b"),
+                     tf.clean_label("s").alias("c")).collect()
+    assert (rows[0].t, rows[0].b, rows[0].c) == ("a b", False, "  a b\u0085\x0b")
+    assert (rows[1].t, rows[1].b) == ("", True)

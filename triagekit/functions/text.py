@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters kept by clean_label: Unicode letters, digits, underscore and white space.
-_NOT_LABEL_CHAR = r"[^\p{L}\p{N}_\s\p{Z}]"
+_NOT_LABEL_CHAR = r"[^\p{L}\p{N}_\s\p{Z}\x{0B}\x{85}]"
 # Leading or trailing white space, Unicode-aware (Spark's trim only removes spaces).
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+_EDGE_SPACE = r"^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$"
 # Any character that is not white space.
-_NON_SPACE = r"[^\s\p{Z}]"
+_NON_SPACE = r"[^\s\p{Z}\x{0B}\x{85}]"
 
 
 def _col(c: Column | str) -> Column:

@@ -27,7 +27,7 @@ def enrich_predictions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-_CLEAN = "regexp_replace(lower({x}), '[^\\p{{L}}\\p{{N}}_\\s\\p{{Z}}]', '', 'g')"
+_CLEAN = "regexp_replace(lower({x}), '[^\\p{{L}}\\p{{N}}_\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]', '', 'g')"
 
 _BUSINESS_PARENT = f""",
 bt AS (SELECT {_CLEAN.format(x='child')} AS k, arg_min(parent, ordinal) AS parent FROM business_tree GROUP BY 1),

@@ -22,7 +22,7 @@ def clean_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 CLEAN_TEXT_SQL = """
-SELECT value, regexp_replace(lower(value), '[^\\p{L}\\p{N}_\\s\\p{Z}]', '', 'g') AS cleaned
+SELECT value, regexp_replace(lower(value), '[^\\p{L}\\p{N}_\\s\\p{Z}\\x{0B}\\x{85}]', '', 'g') AS cleaned
 FROM (SELECT category_2 AS value FROM tickets UNION SELECT child FROM business_tree)
 """
 
@@ -63,7 +63,7 @@ SELECT ticket_id, exported_at,
   array_to_string(list_transform(
     string_split(regexp_replace(replace(replace(text, chr(13) || chr(10), chr(10)), chr(13), chr(10)),
                                 chr(10) || '+', chr(10), 'g'), chr(10)),
-    lambda x: regexp_replace(x, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')), chr(10)) AS text_tidy
+    lambda x: regexp_replace(x, '^[\\s\\p{Z}\\x{0B}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{85}]+$', '', 'g')), chr(10)) AS text_tidy
 FROM tickets
 """
 

@@ -259,7 +259,7 @@ def ingest_tickets(spark: SparkSession, root: str) -> DataFrame:
     return clean
 
 
-_PLACEHOLDER = ("CASE WHEN lower(regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) "
+_PLACEHOLDER = ("CASE WHEN lower(regexp_replace({c}, '^[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+$', '', 'g')) "
                 "IN ('', 'n/a', 'na', 'null', 'none') THEN NULL ELSE {c} END AS {c}")
 
 INGEST_TICKETS_SQL = f"""
@@ -270,7 +270,7 @@ WITH staged AS (
   FROM tickets
 )
 SELECT * FROM staged
-WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\p{{Z}}]') AND category_2 IS NOT NULL
+WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]') AND category_2 IS NOT NULL
 """
 
 

@@ -170,5 +170,5 @@ FROM (SELECT DISTINCT * FROM model_calls) GROUP BY run_id, ticket_id
 STREAM_TICKET_INTAKE_SQL = """
 SELECT ticket_id, exported_at, text, category_1, category_2, department
 FROM (SELECT * FROM tickets QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY exported_at DESC) = 1)
-WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\p{Z}]') AND category_2 IS NOT NULL
+WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\p{Z}\\x{0B}\\x{85}]') AND category_2 IS NOT NULL
 """
