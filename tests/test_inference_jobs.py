@@ -135,3 +135,25 @@ def test_model_partitions_follow_the_session_setting(spark):
         assert out.rdd.getNumPartitions() == 3 and out.count() == 12
     finally:
         spark.conf.unset(PARTITIONS_KEY)
+
+
+def test_resume_summarizes_only_the_unfinished_half(spark, scratch):
+    targets = spark.createDataFrame([(i, f"chat {i}") for i in range(10)], "ticket_id BIGINT, text STRING")
+    finished = spark.createDataFrame([(i,) for i in range(0, 10, 2)], "ticket_id BIGINT")
+    new = jobs.resume_summaries(spark, targets, finished, scripted_factory({}), "v", "m", f"{scratch}/store",
+                                f"{scratch}/run1")
+    assert sorted(r.ticket_id for r in new.collect()) == [1, 3, 5, 7, 9]
+    again = jobs.resume_summaries(spark, targets, finished, scripted_factory({}), "v", "m", f"{scratch}/store",
+                                  f"{scratch}/run2")
+    assert again.count() == 0
+
+
+def test_failed_summary_is_not_finished(spark, scratch):
+    targets = spark.createDataFrame([(1, "good"), (2, "bad")], "ticket_id BIGINT, text STRING")
+    none = spark.createDataFrame([], "ticket_id BIGINT")
+    first = jobs.resume_summaries(spark, targets, none, scripted_factory({}, fail=("bad",)), "v", "m",
+                                  f"{scratch}/store", f"{scratch}/r1")
+    assert {r.ticket_id: r.summary is None for r in first.collect()} == {1: False, 2: True}
+    second = jobs.resume_summaries(spark, targets, none, scripted_factory({}), "v", "m", f"{scratch}/store",
+                                   f"{scratch}/r2")
+    assert [r.ticket_id for r in second.collect()] == [2]

@@ -78,3 +78,15 @@ def test_compaction_keeps_the_current_rows(spark, scratch):
     write_batch(spark.createDataFrame([(2, "d"), (3, "e")], "k BIGINT, v STRING"), 2, table)
     got = sorted(tuple(r) for r in read_current(spark, table, ["k"]).collect())
     assert got == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_usage_rollup_survives_restart(spark, sf001, scratch):
+    landing, staged = f"{scratch}/landing", f"{scratch}/staged"
+    files = _split_into_files(spark, sf001, "model_calls", staged, 4)
+    os.makedirs(landing)
+    table, ck = f"{scratch}/table", f"{scratch}/ck"
+    for i, name in enumerate(files):
+        os.link(f"{staged}/{name}", f"{landing}/{name}")
+        if i in (0, 3):
+            jobs.start_usage_rollup(spark, landing, table, ck, files_per_trigger=1).awaitTermination()
+    assert_matches_sql(jobs.read_usage_rollup(spark, table), jobs.STREAM_USAGE_ROLLUP_SQL, sf001)

@@ -58,3 +58,15 @@ def test_level2_menu_text(spark):
     row = tx.level2_menus(sheet).collect()[0]
     assert row.menu == "1. A\n\tda\n\n2. B\n\tdb\n\n"
     assert row.option_count == 2
+
+
+def test_lookups_keep_order_and_non_ascii_text(spark, scratch):
+    sheet = _sheet(spark, [(1, "Café", "Boissons chaudes ☕", "crème_brûlée", "dessert froid"),
+                           (2, "ZED", "z", "b", "db"), (3, None, None, "a", "da")])
+    paths = jobs.publish_lookups(sheet, scratch)
+    got = [tuple(r) for r in jobs.load_lookups(spark, paths).orderBy("lookup", "position", "item").collect()]
+    assert got == [
+        ("level_1", "CAFÉ", 1, 0, "Boissons chaudes ☕"), ("level_1", "ZED", 2, 0, "z"),
+        ("level_2", "A", 1, 0, "da"), ("level_2", "B", 2, 0, "db"), ("level_2", "CRÈME BRÛLÉE", 3, 0, "dessert froid"),
+        ("routing", "CAFÉ", 1, 1, "CRÈME BRÛLÉE"), ("routing", "ZED", 2, 1, "B"), ("routing", "ZED", 2, 2, "A"),
+    ]

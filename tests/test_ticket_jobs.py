@@ -98,3 +98,17 @@ def test_prefiltered_draw_equals_plain_draw(spark):
     assert sorted(plain.select("ticket_id", "rank_in_class").collect()) == \
         sorted(cut.select("ticket_id", "rank_in_class").collect())
     assert cut.count() == 700 + 700 + 3
+
+
+def test_ingest_quarantines_with_reasons(spark):
+    # Invented exports: a blank transcript, a placeholder label and a clean row, one repeated.
+    rows = [(1, "2026-02-01 00:00:00", "chat", "   ", "A", "Cls", "D", None),
+            (2, "2026-02-01 00:00:00", "chat", "user: hi", "A", " n/a ", "D", None),
+            (3, "2026-02-01 00:00:00", "chat", "user: hi", "N/A", "Cls", "D", None),
+            (3, "2026-02-01 00:00:00", "chat", "user: hi", "N/A", "Cls", "D", None)]
+    df = spark.createDataFrame(rows, "ticket_id BIGINT, e STRING, channel STRING, text STRING, category_1 STRING, "
+                                     "category_2 STRING, department STRING, old_category_2 STRING")
+    df = df.selectExpr("ticket_id", "CAST(e AS TIMESTAMP_NTZ) AS opened_at", "CAST(e AS TIMESTAMP_NTZ) AS exported_at",
+                       "channel", "text", "category_1", "category_2", "department", "old_category_2")
+    got = sorted((r.ticket_id, r.reason, r.category_1) for r in jobs.ingest_batch(df).collect())
+    assert got == [(1, "no_text", "A"), (2, "no_label", "A"), (3, None, None)]
