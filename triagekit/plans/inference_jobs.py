@@ -306,8 +306,9 @@ def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED
         made = resume_summaries(spark, targets, stored.select("ticket_id"), factory, version, model, store,
                                 round_dir)
         fresh = made.where(F.col("summary").isNotNull()).select("ticket_id", "summary")
-        round_summaries = reused.unionByName(fresh)
-        result, _ = inf.cascade(round_summaries, factory, menus, t.crosswalk, round_dir)
+        round_summaries = reused.withColumn("_reused", F.lit(True)).unionByName(
+            fresh.withColumn("_reused", F.lit(False)))
+        result, _ = inf.cascade(round_summaries, factory, menus, t.crosswalk, round_dir, carry=["_reused"])
         retested = with_alias(result, t.aliases, "level_2_category_2", "new_prediction").select(
             "ticket_id", "new_prediction")
         merged = current.join(retested, "ticket_id", "left").withColumn(
@@ -315,7 +316,8 @@ def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED
         merged = merged.withColumn("match", match_expr("gt_category_2", "prediction"))
         merged.write.parquet(f"{out}/round_{r}")
         merged = spark.read.parquet(f"{out}/round_{r}")
-        reused_n, made_n = reused.count(), fresh.count()
+        used = result.agg(F.count_if("_reused").alias("reused"), F.count_if(~F.col("_reused")).alias("made")).first()
+        reused_n, made_n = int(used.reused), int(used.made)
         n_r, m_r = accuracy(merged)
         rounds.append((r, version, reused_n, made_n, n_r, m_r))
         if m_r <= m:
