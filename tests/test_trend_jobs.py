@@ -11,6 +11,7 @@ CASES = [
     (jobs.label_drift_by_month, jobs.LABEL_DRIFT_BY_MONTH_SQL),
     (jobs.confusion_trend, jobs.CONFUSION_TREND_SQL),
     (jobs.cost_per_correct_ticket, jobs.COST_PER_CORRECT_TICKET_SQL),
+    (jobs.accuracy_by_channel, jobs.ACCURACY_BY_CHANNEL_SQL),
 ]
 
 

@@ -81,3 +81,25 @@ SELECT mt.run_id, mt.rows, mt.matches, tk.calls, tk.total_tokens,
        CASE WHEN mt.matches > 0 THEN tk.total_tokens::DOUBLE / mt.matches END AS tokens_per_match
 FROM mt LEFT JOIN tk ON tk.run_id = mt.run_id
 """
+
+
+def accuracy_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and ticket channel (chat, whatsapp, app, email; null when the
+    ticket is unknown): rows, matches and accuracy, to see whether some
+    transcript formats classify worse."""
+    t = Tables(spark, root)
+    channels = pp.current_tickets(t.tickets).select("ticket_id", "channel")
+    scored = scored_runs(t.run_results, t.crosswalk, t.aliases).select("run_id", "ticket_id", "match")
+    joined = scored.join(channels, "ticket_id", "left")
+    agg = joined.groupBy("run_id", "channel").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("match").alias("matches"))
+    return agg.select("run_id", "channel", "rows", "matches", percent("matches", "rows").alias("accuracy"))
+
+
+ACCURACY_BY_CHANNEL_SQL = SCORED_RUNS_SQL + """,
+ch AS (SELECT ticket_id, channel FROM tickets
+       QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY exported_at DESC) = 1)
+SELECT s.run_id, ch.channel, count(*)::BIGINT AS rows, count(*) FILTER (WHERE s.match)::BIGINT AS matches,
+       100.0::DOUBLE * count(*) FILTER (WHERE s.match) / count(*) AS accuracy
+FROM scored s LEFT JOIN ch ON ch.ticket_id = s.ticket_id GROUP BY s.run_id, ch.channel
+"""
