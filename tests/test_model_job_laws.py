@@ -56,28 +56,32 @@ def test_approx_distinct_within_five_percent(spark, request, tables):
             assert r.rows == rows[r.run_id]
 
 
-def test_summarize_laws(spark, sf001):
-    want = {t for (t,) in _q(sf001, """
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_summarize_laws(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    want = {t for (t,) in _q(root, """
         SELECT ticket_id FROM tickets
         QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY exported_at DESC) = 1
         AND text IS NOT NULL AND text <> ''""")}
-    got = inference_jobs.summarize(spark, sf001).collect()
+    got = inference_jobs.summarize(spark, root).collect()
     assert [r.ticket_id for r in got if r.ticket_id in want] and {r.ticket_id for r in got} == want
     assert len(got) == len(want)
     for r in got:
         assert r.completion_tokens <= 400 and r.total_tokens == r.prompt_tokens + r.completion_tokens
 
 
-def test_classify_and_scored_follow_the_reply(spark, sf001):
-    menu = taxonomy_jobs.level1_menu(spark, sf001).first()
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_classify_and_scored_follow_the_reply(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    menu = taxonomy_jobs.level1_menu(spark, root).first()
     options = [line.split(". ", 1)[1].split(":", 1)[0] for line in menu.menu.split("\n\n") if line]
-    summaries = _latest_summaries(sf001)
-    labels = {(r.ticket_id, r.prompt_version): r for r in inference_jobs.classify(spark, sf001).collect()}
+    summaries = _latest_summaries(root)
+    labels = {(r.ticket_id, r.prompt_version): r for r in inference_jobs.classify(spark, root).collect()}
     assert set(labels) == set(summaries)
     for key, r in labels.items():
         assert r.label == _keyword_choice(summaries[key], options)
         assert r.on_menu == (r.label in options)
-    scored = inference_jobs.classify_scored(spark, sf001).collect()
+    scored = inference_jobs.classify_scored(spark, root).collect()
     assert {(r.ticket_id, r.prompt_version) for r in scored} == set(summaries)
     for r in scored:
         body = json.loads(r.reply)
@@ -86,12 +90,14 @@ def test_classify_and_scored_follow_the_reply(spark, sf001):
         assert r.confidence == (conf if 1 <= conf <= 100 else None)
 
 
-def test_cascade_routing_and_translation(spark, sf001):
-    sheet = spark.read.parquet(f"{sf001}/taxonomy_sheet.parquet")
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_cascade_routing_and_translation(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    sheet = spark.read.parquet(f"{root}/taxonomy_sheet.parquet")
     parents = {r.parent: list(r.options) for r in tx.level2_menus(sheet).collect()}
-    crosswalk = dict(_q(sf001, "SELECT model_label, reporting_label FROM crosswalk"))
-    summaries = _latest_summaries(sf001)
-    got = inference_jobs.classify_cascade(spark, sf001).collect()
+    crosswalk = dict(_q(root, "SELECT model_label, reporting_label FROM crosswalk"))
+    summaries = _latest_summaries(root)
+    got = inference_jobs.classify_cascade(spark, root).collect()
     assert {(r.ticket_id, r.prompt_version) for r in got} == set(summaries)
     for r in got:
         if r.level_1 in parents:
@@ -103,11 +109,13 @@ def test_cascade_routing_and_translation(spark, sf001):
         assert r.tokens > 0
 
 
-def test_retest_leaves_out_disputed_tickets(spark, sf001):
-    disputed = {t for (t,) in _q(sf001, "SELECT DISTINCT ticket_id FROM reviews WHERE wrong_gt IS NOT NULL")}
-    with_summary = {t for (t,) in _q(sf001, """
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_retest_leaves_out_disputed_tickets(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    disputed = {t for (t,) in _q(root, "SELECT DISTINCT ticket_id FROM reviews WHERE wrong_gt IS NOT NULL")}
+    with_summary = {t for (t,) in _q(root, """
         SELECT DISTINCT ticket_id FROM summaries WHERE prompt_version = 'sum-v3' AND summary IS NOT NULL""")}
-    got = inference_jobs.retest_trusted(spark, sf001).collect()
+    got = inference_jobs.retest_trusted(spark, root).collect()
     ids = [r.ticket_id for r in got]
     assert len(ids) == len(set(ids)) and set(ids) == with_summary - disputed
 
