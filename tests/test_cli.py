@@ -26,3 +26,15 @@ def test_list_prints_every_job(capsys):
 
 def test_unknown_job_is_refused(capsys):
     assert main(["run", "no_such_job", "/nowhere"]) == 2
+
+
+def test_params_take_the_type_of_the_default():
+    from triagekit.__main__ import job_params
+    from triagekit.plans import inference_jobs
+
+    got = job_params(inference_jobs.resume_from_offset, ["run_id=r1", "offset=5"])
+    assert got == {"run_id": "r1", "offset": 5}
+    import pytest
+
+    with pytest.raises(ValueError):
+        job_params(inference_jobs.resume_from_offset, ["nope=1"])
