@@ -6,7 +6,9 @@ is filed under an anchor: the 64-byte string in it with the smallest hash. Equal
 passages have equal anchors, and neighbouring passages mostly share one, so runs
 of them are filed as one stretch of text. Stretches that occur as a whole more
 than once are repeated throughout. Where stretches share an anchor but differ,
-near the edges of copied text, suffix sorting decides passage by passage.
+near the edges of copied text, suffix sorting decides passage by passage. Anchors
+that very many different stretches share, as at the ends of a popular passage,
+are resolved by filing those stretches again under longer anchors.
 """
 
 from __future__ import annotations
@@ -22,14 +24,13 @@ from triagekit.llm.suffixes import suffix_array
 from triagekit.llm.tables import prepare, read, staged
 
 PASSAGE_BYTES = 200
-ANCHOR_BYTES = 64
-# Anchors per passage, and the most passages of a stretch.
-WINDOW = PASSAGE_BYTES - ANCHOR_BYTES + 1
+# Lengths of the anchors in each filing; the last makes every passage its own anchor.
+ANCHOR_BYTES = (64, 184, PASSAGE_BYTES)
 # Text that is hashed at once; longer texts are cut with an overlap.
 CHUNK_BYTES = 1 << 20
 # Text that is suffix-sorted together.
 SORTED_BYTES = 200_000
-# Anchors with more differing stretches than this file their passages one by one, which spreads them over all tasks.
+# Differing stretches of one anchor that are sorted together; those of more common anchors are filed again.
 CROWD = 200
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 22) - 1)  # more than two chunks
@@ -44,34 +45,44 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def passage_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passage_hashes(data: np.ndarray, anchor_bytes: int = ANCHOR_BYTES[0]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each passage of ``data`` (bytes), its anchor's position and hash, and a hash of the passage."""
     level, size, levels = _mixed(data.astype(np.uint64) + np.uint64(1)), 1, {}
     while size < 128:
         level = level[:-size] * _power(size) + level[size:]
         size *= 2
-        levels[size] = level if size in (8, 64, 128) else None
-    n = len(data) - PASSAGE_BYTES + 1
-    passage = (levels[128][:n] * _power(64) + levels[64][128 : 128 + n]) * _power(8) + levels[8][192 : 192 + n]
-    anchors = _mixed(levels[64])
+        levels[size] = level if size >= 8 else None
+
+    def strings(length: int) -> np.ndarray:
+        """Hash of every string of ``length`` bytes, joined from strings whose lengths are powers of two."""
+        found, at = None, 0
+        for part in (128, 64, 32, 16, 8):
+            if length & part:
+                piece = levels[part][at : at + len(data) - length + 1]
+                found = piece if found is None else found * _power(part) + piece
+                at += part
+        return _mixed(found)
+
+    n, window = len(data) - PASSAGE_BYTES + 1, PASSAGE_BYTES - anchor_bytes + 1
+    anchors = strings(anchor_bytes)
     # The position in the low bits lets the leftmost of equal anchors win.
     lowest, reach = anchors & ~_PLACE | np.arange(len(anchors), dtype=np.uint64), 1
-    while 2 * reach <= WINDOW:
+    while 2 * reach <= window:
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
         reach *= 2
-    at = (np.minimum(lowest[:n], lowest[WINDOW - reach : WINDOW - reach + n]) & _PLACE).view(np.int64)
-    return at, anchors[at], _mixed(passage)
+    at = (np.minimum(lowest[:n], lowest[window - reach : window - reach + n]) & _PLACE).view(np.int64)
+    return at, anchors[at], strings(PASSAGE_BYTES)
 
 
-def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, ends: np.ndarray, anchor_bytes: int = ANCHOR_BYTES[0]) -> tuple[np.ndarray, ...]:
     """Cut the passages of joined texts, which end at ``ends``, into stretches with one anchor.
 
     Returns each stretch's anchor hash, text hash, first passage and number of passages.
     """
     if len(data) < PASSAGE_BYTES:
         return (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    at, anchor, passage = passage_hashes(data)
-    n = len(anchor)
+    at, anchor, passage = passage_hashes(data, anchor_bytes)
+    n, window = len(anchor), PASSAGE_BYTES - anchor_bytes + 1
     crossing = np.zeros(n + 1, np.int64)  # passages that begin in one text and end in the next
     np.add.at(crossing, np.clip(ends - PASSAGE_BYTES + 1, 0, n), 1)
     np.add.at(crossing, np.minimum(ends, n), -1)
@@ -79,10 +90,10 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     run = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1])])
     length = np.diff(np.r_[run, n])[inside[run]]
     run = run[inside[run]]
-    parts = -(-length // WINDOW)
+    parts = -(-length // window)
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    first = np.repeat(run, parts) + part * WINDOW
-    count = np.minimum(WINDOW, np.repeat(run + length, parts) - first)
+    first = np.repeat(run, parts) + part * window
+    count = np.minimum(window, np.repeat(run + length, parts) - first)
     # The first and the last passage cover the stretch, so their hashes and its length stand for its text.
     text = _mixed(passage[first] * _BASE + passage[first + count - 1] + count.astype(np.uint64))
     # In periodic text a stretch can repeat itself. What repeats is filed twice under a name of its own.
@@ -118,19 +129,24 @@ def _chunks(ids: list, texts: list[bytes]):
         yield held
 
 
-def _file_stretches(batches):
-    """Rows of anchor, text hash, document, first passage and number of passages."""
-    for batch in batches:
-        for held in _chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            data = np.frombuffer(b"".join(part for _, _, part in held), np.uint8)
-            ends = np.cumsum([len(part) for _, _, part in held])
-            anchor, text, first, count = stretches(data, ends)
-            which = np.searchsorted(ends, first, side="right")
-            start = first - np.r_[0, ends[:-1]][which] + np.array([at for _, at, _ in held])[which]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(text.view(np.int64)),
-                 pa.array(np.array([i for i, _, _ in held], np.int64)[which]), pa.array(start, pa.int64()), pa.array(count, pa.int32())],
-                ["anchor", "digest", "row", "start", "passages"])
+def _file_stretches(anchor_bytes: int):
+    """Rows of anchor, text hash, text, first passage and number of passages, from rows of text, offset and bytes."""
+
+    def run(batches):
+        for batch in batches:
+            rows = list(zip(*(batch.column(c).to_pylist() for c in (0, 1))))
+            for held in _chunks(rows, batch.column(2).to_pylist()):
+                data = np.frombuffer(b"".join(part for _, _, part in held), np.uint8)
+                ends = np.cumsum([len(part) for _, _, part in held])
+                anchor, text, first, count = stretches(data, ends, anchor_bytes)
+                which = np.searchsorted(ends, first, side="right")
+                start = first - np.r_[0, ends[:-1]][which] + np.array([offset + at for (_, offset), at, _ in held])[which]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor.view(np.int64)), pa.array(text.view(np.int64)),
+                     pa.array(np.array([row for (row, _), _, _ in held], np.int64)[which]), pa.array(start, pa.int64()),
+                     pa.array(count, pa.int32())], ["anchor", "digest", "row", "start", "passages"])
+
+    return run
 
 
 def repeated_in(pieces: list[bytes]) -> list[np.ndarray]:
@@ -158,49 +174,53 @@ def _runs(flags: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _sort_shard(table: pa.Table) -> pa.Table:
-    rows, starts, pieces = table["row"].to_pylist(), table["start"].to_pylist(), table["piece"].to_pylist()
-    out = [(row, start + a, start + b - 1 + PASSAGE_BYTES)
-           for row, start, flags in zip(rows, starts, repeated_in(pieces)) for a, b in zip(*_runs(flags))]
+    """Spans of the repeated passages among the pieces of a shard.
+
+    Only text around passages whose hash recurs in the shard needs sorting.
+    """
+    hashes = [passage_hashes(np.frombuffer(p, np.uint8))[2] for p in table["piece"].to_pylist()]
+    recurring = np.split(_recurring(np.concatenate(hashes)), np.cumsum([len(h) for h in hashes])[:-1])
+    parts = [(row, start + a, piece[a : b - 1 + PASSAGE_BYTES])
+             for row, start, piece, flags in zip(*(table[c].to_pylist() for c in ("row", "start", "piece")), recurring)
+             for a, b in zip(*_runs(flags))]
+    flags = repeated_in([piece for _, _, piece in parts])
+    out = [(row, start + a, start + b - 1 + PASSAGE_BYTES) for (row, start, _), found in zip(parts, flags) for a, b in zip(*_runs(found))]
     columns = zip(*out) if out else ([], [], [])
     return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "first", "last"])
 
 
-def _single_passages(batches):
-    for batch in batches:
-        for row, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes = passage_hashes(np.frombuffer(piece, np.uint8))[2].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), pa.array(np.full(len(hashes), row)), pa.array(start + np.arange(len(hashes)))], ["digest", "row", "at"])
-
-
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Where the texts of ``texts(row, data)`` hold passages that occur more than once, anywhere.
+def repeated_spans(texts: DataFrame, filing: int = 0) -> DataFrame:
+    """Where ``texts(row, start, data)`` hold passages that occur more than once, anywhere.
 
-    ``row`` is a long that only equal texts may share. Returns ``row``, ``first`` and ``last``, byte
-    positions from and up to; spans of a text may overlap.
+    ``row`` is a long that only equal texts may share, and ``start`` the place of
+    ``data`` in that text. Returns ``row``, ``first`` and ``last``, byte positions
+    from and up to; spans of a text may overlap.
     """
-    filed = texts.mapInArrow(_file_stretches, "anchor long, digest long, row long, start long, passages int")
+    filed = staged(texts.select("row", "start", "data").mapInArrow(
+        _file_stretches(ANCHOR_BYTES[filing]), "anchor long, digest long, row long, start long, passages int"), "filed")
     anchors = filed.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ")).where("n > 1").drop("n")
-    shared = staged(filed.join(anchors.hint("shuffle_hash"), "anchor"), "stretches")
-    span = [F.col("start").alias("first"), (F.col("start") + F.col("passages") + PASSAGE_BYTES - 1).alias("last")]
-    distinct = shared.where("differ").groupBy("anchor", "digest").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "start", "passages")).alias("at"))
-    distinct = staged(distinct, "differing")
+    shared = filed.join(anchors.hint("shuffle_hash"), "anchor")
+    span = ["row", F.col("start").alias("first"), (F.col("start") + F.col("passages") + PASSAGE_BYTES - 1).alias("last")]
+    if ANCHOR_BYTES[filing] == PASSAGE_BYTES:
+        return shared.select(*span)
+    shared = staged(shared, "shared")
+    distinct = staged(shared.where("differ").groupBy("anchor", "digest").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "start", "passages")).alias("at")), "differing")
     copied = shared.where("differ").join(distinct.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
-    crowds = distinct.groupBy("anchor").agg(F.count("*").alias("stretches"))
-    wanted = distinct.join(crowds, "anchor").select("anchor", "stretches", "at.*")
-    pieces = staged(texts.join(wanted, "row").select(
-        "row", "start", "anchor", "stretches", F.expr(f"substring(data, int(start) + 1, passages + {PASSAGE_BYTES - 1})").alias("piece")), "pieces")
-    size = pieces.where(F.col("stretches") <= CROWD).agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    wanted = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("stretches")), "anchor").select(
+        "anchor", "stretches", "at.row", F.col("at.start").alias("from"), "at.passages")
+    piece = F.expr(f"substring(data, int(from - start) + 1, passages + {PASSAGE_BYTES - 1})")
+    pieces = staged(texts.join(wanted, "row").where(f"from >= start AND from - start + passages + {PASSAGE_BYTES - 1} <= octet_length(data)").select(
+        "row", F.col("from").alias("start"), "anchor", "stretches", piece.alias("piece")), "pieces")
+    few, crowded = pieces.where(F.col("stretches") <= CROWD), pieces.where(F.col("stretches") > CROWD)
+    size = few.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // SORTED_BYTES) or 1))
-    compared = pieces.where(F.col("stretches") <= CROWD).groupBy(shard.alias("shard")).applyInArrow(
-        _sort_shard, "row long, first long, last long")
-    single = pieces.where(F.col("stretches") > CROWD).select("row", "start", "piece").mapInArrow(
-        _single_passages, "digest long, row long, at long")
-    again = single.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    crowded = single.join(again, "digest").select("row", F.col("at").alias("first"), (F.col("at") + PASSAGE_BYTES).alias("last"))
-    return shared.where("NOT differ").select("row", *span).union(copied.select("row", *span)).union(compared).union(crowded)
+    compared = few.groupBy(shard.alias("shard")).applyInArrow(_sort_shard, "row long, first long, last long")
+    found = shared.where("NOT differ").select(*span).union(copied.select(*span)).union(compared)
+    if crowded.isEmpty():
+        return found
+    return found.union(repeated_spans(crowded.select("row", "start", F.col("piece").alias("data")), filing + 1))
 
 
 def _strip(with_text: bool):
@@ -245,7 +265,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), with_text: bool
     """
     prepare(docs.sparkSession)
     data = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
-    texts = docs.select(F.xxhash64("doc_id", data).alias("row"), data.alias("data"))
+    texts = docs.select(F.xxhash64("doc_id", data).alias("row"), F.lit(0).cast("long").alias("start"), data.alias("data"))
     spans = repeated_spans(texts).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
     kept = ["doc_id", *carry]
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
