@@ -5,17 +5,18 @@ near a split go to both sides, so close vectors rarely part, and several trees
 make up for those that do. Vectors are compared only within leaves. Leaves
 yield just enough links to connect what belongs together; the links of each
 vector are then counted within its group, so no list of pairs is ever made.
+Equal vectors go through all of this as one, which counts for as many as it is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.llm.components import connected_components
-from triagekit.llm.tables import read
+from triagekit.llm.tables import read, staged
 from triagekit.llm.vectors import matrix, packed_vectors, sample, unit
 
 SIMILARITY = 0.9
@@ -73,16 +74,11 @@ def linking_edges(ids: np.ndarray, rows: np.ndarray, similarity: float = SIMILAR
     return ids[label != ids], label[label != ids]
 
 
-def _block_pairs(group: list, blocks) -> list:
-    """Columns that send a row to every pair of blocks that its own block is in; ``blocks`` is their number."""
-    own = F.pmod(F.xxhash64("vec_id"), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)).alias("other")
-    return [*group, "vec_id", "vector", own.alias("own"), other]
-
-
-def _paired(rows: DataFrame, group: list, blocks) -> DataFrame:
-    return rows.select(*_block_pairs(group, blocks)).withColumn("one", F.least("own", "other")).withColumn(
-        "two", F.greatest("own", "other"))
+def _paired(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Deal rows into ``blocks`` and send each to every pair of blocks, ``one`` and ``two``, that its own is in."""
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
+    return rows.withColumn("own", F.pmod(F.xxhash64("vec_id"), blocks)).withColumn("other", other).withColumns(
+        {"one": F.least("own", "other"), "two": F.greatest("own", "other")})
 
 
 def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -93,7 +89,9 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
     whether that is the row's own id. Vectors that :func:`packed_vectors` leaves
     out have no links. Rows that repeat an id share one result.
     """
-    packed = packed_vectors(vectors)
+    every = packed_vectors(vectors).withColumn("same", F.md5("vector"))
+    copies = staged(every.groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "copies")
+    packed = staged(every.join(copies, "same").where("vec_id = first").select("vec_id", "vector", "copies"), "distinct")
     total, fitted = packed.count(), sample(packed, SAMPLE_ROWS)
     margin = OVERLAP * np.sqrt(2 * (1 - similarity) / fitted.shape[1])
     leaf_rows = max(8, LEAF_ROWS * len(fitted) / max(1, total))
@@ -119,22 +117,25 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
         np.fill_diagonal(close, False)
         if key[1].as_py() != key[2].as_py():  # pairs within a block are counted when it meets itself
             close &= own[:, None] != own
-        return pa.table({"vec_id": ids, "links": pa.array(close.sum(axis=1), pa.int64())})
+        return pa.table({"vec_id": ids, "links": pa.array(close @ table["copies"].to_numpy(), pa.int64())})
 
-    routed = packed.mapInArrow(route, "leaf long, vec_id long, vector binary")
+    routed = packed.select("vec_id", "vector").mapInArrow(route, "leaf long, vec_id long, vector binary")
     sizes = {row.leaf: row["count"] for row in routed.groupBy("leaf").count().collect()}  # as many as the trees have leaves
     large = F.create_map(*(F.lit(x) for leaf, n in sizes.items() if n > 2 * BLOCK_ROWS for x in (leaf, -(-n // BLOCK_ROWS))))
     blocks = F.coalesce(F.try_element_at(large, "leaf"), F.lit(1)) if any(n > 2 * BLOCK_ROWS for n in sizes.values()) else F.lit(1)
-    edges = _paired(routed, ["leaf"], blocks).groupBy("leaf", "one", "two").applyInArrow(connect, "a long, b long")
+    edges = _paired(routed, blocks).groupBy("leaf", "one", "two").applyInArrow(connect, "a long, b long")
     groups = connected_components(edges.distinct()).withColumnRenamed("node", "vec_id")
     members = groups.union(groups.select("component", "component").distinct())
     grouped = members.join(members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")), "component")
-    counts = _paired(packed.join(grouped, "vec_id"), ["component"], F.col("blocks")).groupBy("component", "one", "two").applyInArrow(
-        count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    own = F.col("vec_id").cast("long")
+    counts = _paired(packed.join(grouped, "vec_id"), F.col("blocks")).groupBy("component", "one", "two").applyInArrow(
+        count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
+    classes = copies.withColumnRenamed("first", "vec_id").join(members, "vec_id", "left").join(counts, "vec_id", "left").select(
+        "same", F.coalesce("component", "vec_id").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    linked = every.select("vec_id", "same").join(classes, "same").drop("same")
     return (
-        vectors.select(own.alias("vec_id")).join(members, "vec_id", "left").join(counts, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        vectors.select(F.col("vec_id").cast("long")).join(linked, "vec_id", "left")
+        .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
 
