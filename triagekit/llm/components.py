@@ -15,11 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger neighbours to its smallest neighbour, then its smaller neighbours.
     Paths shorten geometrically, each round is two aggregations with map-side
     minima and two joins that adaptive execution may split, and edges are
-    checkpointed after each round. Nodes without an edge to another node are
+    checkpointed before the first and after each round. Nodes without an edge to another node are
     not returned. Returns ``node`` and ``component``.
     """
     work_root(edges.sparkSession)
-    current = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    current = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).checkpoint()
     before = None
     while True:
         current = _small_star(_large_star(current)).checkpoint()
