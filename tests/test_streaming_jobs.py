@@ -90,3 +90,12 @@ def test_usage_rollup_survives_restart(spark, sf001, scratch):
         if i in (0, 3):
             jobs.start_usage_rollup(spark, landing, table, ck, files_per_trigger=1).awaitTermination()
     assert_matches_sql(jobs.read_usage_rollup(spark, table), jobs.STREAM_USAGE_ROLLUP_SQL, sf001)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_run_accuracy, jobs.stream_usage_rollup, jobs.stream_ticket_intake])
+def test_tables_stored_as_folders_give_the_same_result(spark, sf0001, scratch, job):
+    for name in ("run_results", "model_calls", "tickets", "crosswalk", "aliases"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    one, many = job(spark, sf0001), job(spark, scratch)
+    assert one.count() == many.count() > 0
+    assert one.exceptAll(many).count() == 0

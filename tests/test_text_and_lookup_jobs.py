@@ -53,7 +53,7 @@ def _sections_by_scanning(summary):
         for h in _HEADINGS:
             if low.startswith(h + ":", i):
                 if h == "sentiment" and low[max(0, i - 9):i].rstrip().endswith("customer") and i >= 9 \
-                        and summary[i - 1].isspace() and low[i - 9:i - 1] == "customer":
+                        and summary[i - 1] == " " and low[i - 9:i - 1] == "customer":
                     continue
                 hits.append((i, h))
                 break
@@ -124,3 +124,30 @@ def test_unicode_white_space_is_trimmed_and_kept_by_cleaning(spark):
                      tf.clean_label("s").alias("c")).collect()
     assert (rows[0].t, rows[0].b, rows[0].c) == ("a b", False, "  a b\u0085\x0b")
     assert (rows[1].t, rows[1].b) == ("", True)
+
+
+def test_only_one_json_object_is_a_scored_reply(spark):
+    from triagekit.functions import replies
+
+    # Replies made up for the test.
+    cases = {'{"category": "A", "confidence": "85"}': ("A", 85.0, True), "{'category': 'A'}": (None, None, False),
+             '{"category": "A"} I am sure.': (None, None, False), '{"category": "A"}, {"category": "B"}': (None, None, False),
+             '{"category": "A", "confidence": "85f"}': ("A", None, True), '["A"]': (None, None, False),
+             '```json\n{"category": "A", "confidence": 7.5}\n```': ("A", 7.5, True), "": (None, None, False)}
+    rows = spark.createDataFrame([(c,) for c in cases], "reply string").select("reply", replies.parse_scored_reply("reply").alias("p"))
+    assert {r.reply: tuple(r.p) for r in rows.collect()} == cases
+
+
+def test_heading_on_the_line_after_customer(spark):
+    from triagekit.functions import replies
+
+    rows = spark.createDataFrame([("Concern: refund for the customer\nSentiment: negative",),
+                                  ("Customer sentiment: calm Problem: late",)], "s string")
+    assert [r[0] for r in rows.select(replies.summary_section("s", "sentiment")).collect()] == ["negative", "calm"]
+
+
+def test_offline_summaries_read_the_whole_transcript():
+    from triagekit.backends.offline import KeywordBackend
+
+    long = "the agent said that this and " * 200
+    assert "reimbursement" in KeywordBackend()._summary(long + "reimbursement", 5).split()

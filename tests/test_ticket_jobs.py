@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,19 +79,19 @@ def test_sample_does_not_depend_on_partitioning(spark):
     assert sorted(one.select("ticket_id", "drawn").collect()) == sorted(many.select("ticket_id", "drawn").collect())
 
 
-def test_upsert_is_idempotent_and_order_free(spark, scratch):
-    rows = [(1, "2026-02-01", "old"), (1, "2026-03-01", "new"), (2, "2026-02-01", "only")]
-    df = spark.createDataFrame(rows, "ticket_id BIGINT, day STRING, v STRING")
-    target = f"{scratch}/t"
-    jobs.merge_latest(df.where("day = '2026-03-01'"), target, "ticket_id", "day")
-    jobs.merge_latest(df.where("day = '2026-02-01'"), target, "ticket_id", "day")
-    jobs.merge_latest(df.where("day = '2026-02-01'"), target, "ticket_id", "day")
-    stored = spark.read.parquet(target)
-    from triagekit.operators.prepare import latest_per_key
-
-    cur = latest_per_key(stored, ["ticket_id"], [F.col("day").desc()])
-    assert sorted((r.ticket_id, r.v) for r in cur.collect()) == [(1, "new"), (2, "only")]
-    assert stored.count() == 3
+def test_merged_reviews_hold_one_row_per_ticket(spark, scratch):
+    schema = "ticket_id BIGINT, wrong_gt STRING, reviewer STRING, reviewed_at TIMESTAMP"
+    day = lambda *rows: spark.createDataFrame(
+        [(i, mark, "x", datetime(2026, 7, 1, hour)) for i, mark, hour in rows], schema)
+    first, second = day((1, "1", 9), (2, None, 9)), day((1, None, 15), (3, "1", 8))
+    late = day((1, "0", 7), (4, None, 7))
+    held = lambda df: sorted((r.ticket_id, r.wrong_gt) for r in df.collect())
+    assert held(jobs.merge_reviews(first, f"{scratch}/t")) == [(1, "1"), (2, None)]
+    merged = [(1, None), (2, None), (3, "1")]
+    assert held(jobs.merge_reviews(second, f"{scratch}/t")) == merged
+    assert held(jobs.merge_reviews(first, f"{scratch}/t")) == merged
+    os.makedirs(f"{scratch}/t/v000000003")  # a merge that was stopped
+    assert held(jobs.merge_reviews(late, f"{scratch}/t")) == [*merged, (4, None)]
 
 
 def test_prefiltered_draw_equals_plain_draw(spark):

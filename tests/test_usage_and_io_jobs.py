@@ -110,3 +110,23 @@ def test_dotted_headers_and_placeholders(spark, scratch):
     schema = spark.createDataFrame([], "ticket_id BIGINT, new_category_2 STRING").schema
     got = sorted(tuple(r)[1:] for r in read_csv_folder(spark, folder, schema, placeholders=True).collect())
     assert got == [(7, None), (8, "Refund - Status Check")]
+
+
+def test_run_ids_stay_strings(spark, scratch):
+    from triagekit.sources.sinks import read_versions, write_run_version
+
+    write_run_version(spark.createDataFrame([("007", 1), ("12", 2)], "run_id STRING, v BIGINT"), f"{scratch}/v")
+    assert sorted(r.run_id for r in read_versions(spark, f"{scratch}/v").collect()) == ["007", "12"]
+
+
+def test_named_columns_of_a_folder_with_an_empty_file(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from triagekit.sources.csv_io import read_csv_columns, read_csv_folder
+
+    schema = StructType([StructField(c, StringType()) for c in ("a", "b", "c")])
+    for name, text in (("1.csv", '"a","b","c"\n"1","x\ny","3"\n'), ("2.csv", "")):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    assert [r.b for r in read_csv_folder(spark, scratch, schema).collect()] == ["x\ny"]
+    assert [tuple(r) for r in read_csv_columns(spark, f"{scratch}/1.csv", schema, ["c", "a"]).collect()] == [("3", "1")]

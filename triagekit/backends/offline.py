@@ -1,7 +1,7 @@
 """Offline backends: a deterministic keyword model and a scripted one.
 
-The keyword backend needs no network. It summarizes by keeping the first
-words of the transcript and classifies by counting how many words of each
+The keyword backend needs no network. It summarizes by keeping the longest
+words of the whole transcript and classifies by counting how many words of each
 option label occur in the text, so runs are repeatable and exercise the same
 routing, accounting and resume paths as a remote model. Its clock is
 logical: every call is stamped with a fixed time.
@@ -21,20 +21,22 @@ UNKNOWN = "UNKNOWN"
 
 
 class KeywordBackend:
-    """Summaries are the first ``summary_words`` words; a classification picks
+    """Summaries are the longest different words, in the order of the text and as
+    many as the request allows; a classification picks
     the option with the most label-word hits (earliest wins a tie) or
     ``UNKNOWN``. With ``reply_format='json'`` the label comes as
     ``{"category": ..., "confidence": ...}``."""
 
-    def __init__(self, model: str = "chat-small", summary_words: int = 40, reply_format: str = "label",
+    def __init__(self, model: str = "chat-small", reply_format: str = "label",
                  clock: int = 0):
         self.model = model
-        self.summary_words = summary_words
         self.reply_format = reply_format
         self.clock = clock
 
     def _summary(self, user: str, cap: int) -> str:
-        return " ".join(user.split()[: min(self.summary_words, cap)])
+        words = list(dict.fromkeys(user.split()))
+        kept = set(sorted(words, key=len, reverse=True)[:cap])
+        return " ".join(w for w in words if w in kept)
 
     def _label(self, user: str, options) -> tuple[str, int]:
         words = {w.lower() for w in _WORD.findall(user or "")}
@@ -59,7 +61,7 @@ class KeywordBackend:
                 else:
                     text = label
             prompt = count_tokens(system) + count_tokens(user)
-            completion = min(count_tokens(text), int(cap))
+            completion = count_tokens(text)
             rows.append({"text": text, "model": self.model, "prompt_tokens": prompt, "completion_tokens": completion,
                          "total_tokens": prompt + completion, "created": self.clock, "received": self.clock,
                          "error": None})

@@ -14,6 +14,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def strip_fence(c: Column | str) -> Column:
     """Trim white space and remove one enclosing code fence."""
     trimmed = F.trim(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
@@ -23,13 +26,17 @@ def strip_fence(c: Column | str) -> Column:
 def parse_scored_reply(c: Column | str) -> Column:
     """Struct ``(category, confidence, valid)`` of a JSON reply.
 
-    The reply is valid when, after removing a fence, it is a JSON object.
+    The reply is valid when, after removing a fence, it is one JSON object and nothing else.
     ``confidence`` accepts numbers and numeric strings and is null outside
     1..100. An invalid reply yields nulls and ``valid = false``.
     """
     body = strip_fence(c)
-    valid = F.json_object_keys(body).isNotNull()
-    raw_conf = F.get_json_object(body, "$.confidence").try_cast("double")
+    # Inside an array, the strict parser also rejects whatever follows the object.
+    alone = F.concat(F.lit("["), body, F.lit("]"))
+    valid = (F.json_object_keys(body).isNotNull() & F.try_parse_json(alone).isNotNull()
+             & F.coalesce(F.json_array_length(alone) == 1, F.lit(False)))
+    stated = F.get_json_object(body, "$.confidence")
+    raw_conf = F.when(stated.rlike(_NUMBER), stated.try_cast("double"))
     conf = F.when((raw_conf >= 1) & (raw_conf <= 100), raw_conf)
     return F.when(
         _col(c).isNotNull(),
@@ -73,7 +80,7 @@ _ALL_HEADINGS = "customer sentiment|sentiment|cause of issue|problem|primary iss
 
 
 def _section(summary: Column, heading: str, exclude_prefix: str | None) -> Column:
-    guard = rf"(?<!{exclude_prefix}\s)" if exclude_prefix else ""
+    guard = rf"(?<!{exclude_prefix} )" if exclude_prefix else ""
     pattern = (
         rf"(?is)(?:^|(?<=\s)){guard}{heading}:(.*?)"
         rf"(?=(?:(?<=\s)(?:{_ALL_HEADINGS}):)|$)"

@@ -58,11 +58,11 @@ def eligible_keys(tickets: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return filter_known_labels(cur, crosswalk)
 
 
-def attach_tickets(tickets: DataFrame, keys: DataFrame, bound: int) -> DataFrame:
-    """Full ticket rows for a key set of at most ``bound`` rows (a sample):
+def attach_tickets(tickets: DataFrame, keys: DataFrame) -> DataFrame:
+    """Full ticket rows for the keys of a sample, whose size its target bounds:
     one broadcast join on ``(ticket_id, exported_at)``, copies dropped."""
     extra = [c for c in keys.columns if c not in ("ticket_id", "exported_at", "category_2")]
-    picked = keys.select("ticket_id", "exported_at", *extra).limit(int(bound))
+    picked = keys.select("ticket_id", "exported_at", *extra)
     rows = tickets.join(F.broadcast(picked), ["ticket_id", "exported_at"], "inner")
     return latest_per_key(rows, ["ticket_id"], [F.col("exported_at").desc()])
 

@@ -10,7 +10,7 @@ from triagekit.operators import prepare as pp
 from triagekit.operators import sampling as sm
 from triagekit.plans.common import Tables
 from triagekit.session import new_run_dir
-from triagekit.sources.sinks import read_versions, write_run_version
+from triagekit.sources.sinks import merge_rows
 from triagekit.sources.tables import table_columns
 
 TICKET_COLUMNS = table_columns("tickets")
@@ -51,7 +51,7 @@ def draw_balanced_sample(tickets: DataFrame, crosswalk: DataFrame, target: int =
     """The balanced sample with full ticket rows and ``drawn``: drawn on keys,
     then joined to the tickets by a broadcast of at most ``target`` keys."""
     sample, _ = sm.balanced_sample(pp.eligible_keys(tickets, crosswalk), target, seed)
-    return pp.attach_tickets(tickets, sample, target)
+    return pp.attach_tickets(tickets, sample)
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
@@ -274,26 +274,14 @@ WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\p{{Z}}\\x{{0B}}\\x{{85}}
 """
 
 
-def merge_latest(batches: DataFrame, target_dir: str, key: str, version_col: str) -> None:
-    """Merge batches into a stored table keyed by ``key``.
-
-    Each batch is stored as its own version (``version_col``); rewriting a
-    batch replaces only that version, so applying a batch twice changes
-    nothing, and the current table is the latest version of each key
-    whatever order the batches arrived in.
-    """
-    write_run_version(batches, target_dir, version_col)
+def upsert_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the monthly exports into one stored table with a row per ticket_id."""
+    return merge_tickets(Tables(spark, root).tickets, f"{new_run_dir(spark, 'upsert_tickets')}/tickets")
 
 
-def upsert_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the monthly exports into one current table keyed by ticket_id."""
-    tickets = Tables(spark, root).tickets
-    target = f"{new_run_dir(spark, 'upsert_tickets')}/tickets"
-    # A letter prefix keeps the version names strings when partitions are read back.
-    batches = tickets.withColumn("export_batch",
-                                 F.concat(F.lit("b"), F.date_format("exported_at", "yyyyMMddHHmmssSSSSSS")))
-    merge_latest(batches, target, "ticket_id", "export_batch")
-    return pp.current_tickets(read_versions(spark, target)).select(*TICKET_COLUMNS)
+def merge_tickets(exports: DataFrame, table_dir: str) -> DataFrame:
+    """Merge exports into the ticket table in ``table_dir``; the latest export of a ticket wins."""
+    return merge_rows(exports.select(*TICKET_COLUMNS), table_dir, pp.current_tickets)
 
 
 UPSERT_TICKETS_SQL = CURRENT_TICKETS_SQL + "SELECT * FROM cur"
@@ -301,14 +289,15 @@ UPSERT_TICKETS_SQL = CURRENT_TICKETS_SQL + "SELECT * FROM cur"
 
 def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Each ticket's current review mark, merged into a stored review table."""
-    reviews = Tables(spark, root).reviews
-    target = f"{new_run_dir(spark, 'upsert_reviews')}/reviews"
-    merge_latest(reviews.withColumn("review_day", F.to_date("reviewed_at").cast("string")), target, "ticket_id",
-                 "review_day")
-    stored = read_versions(spark, target).drop("review_day")
+    stored = merge_reviews(Tables(spark, root).reviews, f"{new_run_dir(spark, 'upsert_reviews')}/reviews")
     return pp.current_reviews(stored).select("ticket_id", "wrong_gt", "reviewer", "reviewed_at", "disputed")
 
 
+def merge_reviews(marks: DataFrame, table_dir: str) -> DataFrame:
+    """Merge review marks into the table in ``table_dir``; the latest mark of a ticket wins."""
+    return merge_rows(marks, table_dir, pp.current_reviews)
+
+
 CURRENT_REVIEWS_SQL = """
 WITH rv AS (
   SELECT *, wrong_gt IS NOT NULL AS disputed FROM reviews

@@ -96,7 +96,8 @@ def read_csv_columns(spark: SparkSession, path: str, schema: StructType, columns
     return read_csv(spark, path, schema).select(*columns)
 
 
-def _hadoop_fs(spark: SparkSession, folder: str):
+def hadoop_fs(spark: SparkSession, folder: str):
+    """The JVM, the file system of ``folder`` and its path there."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(folder)
     return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -104,7 +105,7 @@ def _hadoop_fs(spark: SparkSession, folder: str):
 
 def list_csv_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[str]:
     """Files directly in ``folder`` (not subfolders) whose name ends in ``suffix``."""
-    _, fs, jpath = _hadoop_fs(spark, folder)
+    _, fs, jpath = hadoop_fs(spark, folder)
     return sorted(
         st.getPath().toString()
         for st in fs.listStatus(jpath)
@@ -113,15 +114,15 @@ def list_csv_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> li
 
 
 def read_header(spark: SparkSession, file_path: str) -> tuple[str, ...]:
-    """Column names on the first line of a CSV file."""
-    jvm, fs, _ = _hadoop_fs(spark, file_path)
+    """Column names on the first line of a CSV file; none if the file is empty."""
+    jvm, fs, _ = hadoop_fs(spark, file_path)
     stream = fs.open(jvm.org.apache.hadoop.fs.Path(file_path))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         line = reader.readLine() or ""
     finally:
         stream.close()
-    return tuple(next(csv.reader(io.StringIO(line))))
+    return tuple(next(csv.reader(io.StringIO(line)), ()))
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType, batch_col: str = "batch",
@@ -131,7 +132,7 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType, batch_
     Files are grouped by header; each group is one scan whose schema follows
     that header's order. Header names are matched in snake case, so
     ``ticket.id`` fills ``ticket_id``. Columns a file lacks are null; unknown
-    columns are dropped. ``batch_col`` holds the file name.
+    columns are dropped, and so are empty files. ``batch_col`` holds the file name.
     """
     files = list_csv_files(spark, folder)
     if not files:
@@ -139,7 +140,10 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType, batch_
     by_type = {f.name: f for f in schema.fields}
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in files:
-        groups.setdefault(tuple(snake_case(h) for h in read_header(spark, path)), []).append(path)
+        if header := read_header(spark, path):
+            groups.setdefault(tuple(snake_case(h) for h in header), []).append(path)
+    if not groups:
+        raise ValueError(f"all .csv files in {folder} are empty")
     parts = []
     for header, paths in sorted(groups.items()):
         file_schema = StructType(

@@ -6,8 +6,13 @@ Stage outputs are written once and read back, so that expensive upstream work
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from triagekit.sources.csv_io import hadoop_fs
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -70,12 +75,31 @@ def write_run_version(df: DataFrame, table_dir: str, version_col: str = "run_id"
     )
 
 
-def read_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_versions(spark: SparkSession, table_dir: str, version_col: str = "run_id") -> DataFrame:
     """Read all versions of a versioned table; a filter on the version column
-    prunes to that version's files."""
-    return spark.read.parquet(table_dir)
+    prunes to that version's files. Versions are strings, whatever they look like."""
+    stored = spark.read.parquet(table_dir).schema
+    fields = [StructField(f.name, StringType()) if f.name == version_col else f for f in stored]
+    return spark.read.schema(StructType(fields)).parquet(table_dir)
+
+
+def merge_rows(batch: DataFrame, table_dir: str, winners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``batch`` into the table in ``table_dir`` and return the stored result.
+
+    ``winners`` keeps one row per key. Each merge writes the whole table as a
+    new numbered version, and only versions that were written to the end are
+    read, so a stopped merge leaves the table as it was. Merging a batch again,
+    or an older one late, changes nothing. One merge runs at a time.
+    """
+    spark = batch.sparkSession
+    _, fs, folder = hadoop_fs(spark, table_dir)
+    versions = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    done = [v for v in versions if fs.exists(folder.suffix(f"/{v}/_SUCCESS"))]
+    rows = spark.read.schema(batch.schema).parquet(f"{table_dir}/{done[-1]}").unionByName(batch) if done else batch
+    path = f"{table_dir}/v{int(versions[-1][1:]) + 1 if versions else 0:09d}"
+    return materialize(winners(rows).select(*batch.columns), path)
 
 
 def write_partitioned_by_rank(df: DataFrame, path: str, rank_col: str = "pair_rank") -> None:
-    """One folder of rows per top pair, the rows of each sorted within files."""
-    df.repartition(rank_col).write.mode("errorifexists").partitionBy(rank_col).parquet(path)
+    """One folder of rows per top pair; a pair with many rows is written by several tasks."""
+    df.hint("rebalance", F.col(rank_col)).write.mode("errorifexists").partitionBy(rank_col).parquet(path)

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.operators.prepare import latest_per_key
+from triagekit.sources.csv_io import hadoop_fs
+from triagekit.sources.tables import table_path
 
 BATCH_COL = "batch_id"
 
@@ -84,6 +86,13 @@ def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
     return int(upto)
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern under which a stored table streams: the table's own folder, or its one file."""
+    path = table_path(root, name)
+    _, fs, location = hadoop_fs(spark, path)
+    return (path, None) if fs.getFileStatus(location).isDirectory() else (root, f"{name}.parquet")
+
+
 def file_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
                 files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``source_dir`` as a stream."""

@@ -17,7 +17,7 @@ from triagekit.operators.predictions import scored_runs
 from triagekit.plans.common import Tables
 from triagekit.session import new_run_dir
 from triagekit.sources.tables import table_schema
-from triagekit.streaming.changes import compact, file_stream, read_current, write_batch
+from triagekit.streaming.changes import compact, file_stream, read_current, table_files, write_batch
 
 INTAKE_COLUMNS = ["ticket_id", "exported_at", "text", "category_1", "category_2", "department"]
 
@@ -54,8 +54,9 @@ def stream_run_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Per-run accuracy maintained by a stream over the run rows."""
     t = Tables(spark, root)
     out = new_run_dir(spark, "stream_run_accuracy")
-    q = start_run_accuracy(spark, root, t.crosswalk, t.aliases, f"{out}/totals", f"{out}/checkpoint",
-                           file_glob="run_results.parquet")
+    source, glob = table_files(spark, root, "run_results")
+    q = start_run_accuracy(spark, source, t.crosswalk, t.aliases, f"{out}/totals", f"{out}/checkpoint",
+                           file_glob=glob)
     q.awaitTermination()
     return read_run_accuracy(spark, f"{out}/totals")
 
@@ -101,7 +102,8 @@ def read_usage_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_usage_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per ticket and run usage maintained by a stream over the call log."""
     out = new_run_dir(spark, "stream_usage_rollup")
-    q = start_usage_rollup(spark, root, f"{out}/rollup", f"{out}/checkpoint", file_glob="model_calls.parquet")
+    source, glob = table_files(spark, root, "model_calls")
+    q = start_usage_rollup(spark, source, f"{out}/rollup", f"{out}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return read_usage_rollup(spark, f"{out}/rollup")
 
@@ -137,7 +139,8 @@ def read_intake(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFra
 def stream_ticket_intake(spark: SparkSession, root: str) -> DataFrame:
     """The current usable version of every ticket, maintained by a stream."""
     out = new_run_dir(spark, "stream_ticket_intake")
-    q = start_ticket_intake(spark, root, f"{out}/tickets", f"{out}/checkpoint", file_glob="tickets.parquet")
+    source, glob = table_files(spark, root, "tickets")
+    q = start_ticket_intake(spark, source, f"{out}/tickets", f"{out}/checkpoint", file_glob=glob)
     q.awaitTermination()
     current, quarantine = read_intake(spark, f"{out}/tickets")
     quarantine.write.parquet(f"{out}/quarantine")
