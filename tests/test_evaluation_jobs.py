@@ -24,6 +24,7 @@ CASES = [
     (jobs.class_precision_recall, jobs.CLASS_PRECISION_RECALL_SQL),
     (jobs.accuracy_by_confidence_band, jobs.ACCURACY_BY_CONFIDENCE_BAND_SQL),
     (jobs.compare_runs, jobs.COMPARE_RUNS_SQL),
+    (jobs.pair_fix_rate, jobs.PAIR_FIX_RATE_SQL),
 ]
 
 

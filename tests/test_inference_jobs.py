@@ -49,7 +49,7 @@ def test_retried_stage_reuses_journal(spark, scratch):
     from triagekit.backends.stage import call_model
 
     again = call_model(rows, scripted_factory({}, default="DIFFERENT"), keys=["ticket_id"],
-                       system=F.lit(inf.SUMMARY_PROMPT), user=F.col("text"), max_tokens=inf.SUMMARY_CAP,
+                       system=inf.SUMMARY_PROMPT, user="text", max_tokens=inf.SUMMARY_CAP,
                        journal=f"{scratch}/a/journal_summarize")
     assert {r.reply for r in again.collect()} == {"UNKNOWN"}
 
@@ -106,7 +106,7 @@ def test_interrupted_stage_resumes_without_repeating_calls(spark, scratch):
     journal = f"{scratch}/journal"
 
     def run(factory):
-        out = call_model(rows, factory, keys=["ticket_id"], system=F.lit("s"), user=F.col("text"), max_tokens=10,
+        out = call_model(rows, factory, keys=["ticket_id"], system="s", user="text", max_tokens=10,
                          journal=journal, num_partitions=4)
         return out.collect()
 
@@ -130,30 +130,76 @@ def test_model_partitions_follow_the_session_setting(spark):
     rows = spark.createDataFrame([(i, f"t{i}") for i in range(12)], "ticket_id BIGINT, text STRING")
     spark.conf.set(PARTITIONS_KEY, "3")
     try:
-        out = call_model(rows, scripted_factory({}), keys=["ticket_id"], system=F.lit("s"), user=F.col("text"),
+        out = call_model(rows, scripted_factory({}), keys=["ticket_id"], system="s", user="text",
                          max_tokens=5)
         assert out.rdd.getNumPartitions() == 3 and out.count() == 12
     finally:
         spark.conf.unset(PARTITIONS_KEY)
 
 
+def _chats(spark, texts):
+    """Invented tickets with the given transcripts, and a summary table without rows."""
+    tickets = spark.createDataFrame(list(texts.items()), "ticket_id BIGINT, text STRING").withColumn(
+        "exported_at", F.to_timestamp_ntz(F.lit("2026-01-01 00:00:00")))
+    summaries = spark.createDataFrame([], "ticket_id BIGINT, prompt_version STRING, model STRING, summary STRING")
+    return tickets.select("ticket_id"), tickets, summaries
+
+
 def test_resume_summarizes_only_the_unfinished_half(spark, scratch):
-    targets = spark.createDataFrame([(i, f"chat {i}") for i in range(10)], "ticket_id BIGINT, text STRING")
-    finished = spark.createDataFrame([(i,) for i in range(0, 10, 2)], "ticket_id BIGINT")
-    new = jobs.resume_summaries(spark, targets, finished, scripted_factory({}), "v", "m", f"{scratch}/store",
-                                f"{scratch}/run1")
-    assert sorted(r.ticket_id for r in new.collect()) == [1, 3, 5, 7, 9]
-    again = jobs.resume_summaries(spark, targets, finished, scripted_factory({}), "v", "m", f"{scratch}/store",
-                                  f"{scratch}/run2")
-    assert again.count() == 0
+    ids, tickets, _ = _chats(spark, {i: f"chat {i}" for i in range(10)})
+    finished = spark.createDataFrame([(i, "sum-v3", "m", "s") for i in range(0, 10, 2)],
+                                     "ticket_id BIGINT, prompt_version STRING, model STRING, summary STRING")
+    run = lambda name: jobs.resume_summaries(spark, ids, tickets, finished, scripted_factory({}), "sum-v3", "m",
+                                             f"{scratch}/store", f"{scratch}/{name}")
+    assert sorted(r.ticket_id for r in run("run1").collect()) == [1, 3, 5, 7, 9]
+    assert run("run2").count() == 0
 
 
 def test_failed_summary_is_not_finished(spark, scratch):
-    targets = spark.createDataFrame([(1, "good"), (2, "bad")], "ticket_id BIGINT, text STRING")
-    none = spark.createDataFrame([], "ticket_id BIGINT")
-    first = jobs.resume_summaries(spark, targets, none, scripted_factory({}, fail=("bad",)), "v", "m",
-                                  f"{scratch}/store", f"{scratch}/r1")
-    assert {r.ticket_id: r.summary is None for r in first.collect()} == {1: False, 2: True}
-    second = jobs.resume_summaries(spark, targets, none, scripted_factory({}), "v", "m", f"{scratch}/store",
-                                   f"{scratch}/r2")
-    assert [r.ticket_id for r in second.collect()] == [2]
+    ids, tickets, none = _chats(spark, {1: "good", 2: "bad"})
+    run = lambda name, **kw: jobs.resume_summaries(spark, ids, tickets, none, scripted_factory({}, **kw), "sum-v3", "m",
+                                                   f"{scratch}/store", f"{scratch}/{name}")
+    assert {r.ticket_id: r.summary is None for r in run("r1", fail=("bad",)).collect()} == {1: False, 2: True}
+    assert [r.ticket_id for r in run("r2").collect()] == [2]
+
+
+def test_stopped_run_repeats_no_answered_call(spark, sf001, scratch):
+    pending = jobs.incremental_inference(spark, sf001, store=f"{scratch}/other", factory=scripted_factory({}))
+    one = pending.orderBy("ticket_id").first().ticket_id
+    text = spark.read.parquet(f"{sf001}/tickets.parquet").where(F.col("ticket_id") == one).orderBy(
+        F.desc("exported_at")).first().text
+    with pytest.raises(Exception):
+        jobs.incremental_inference(spark, sf001, store=f"{scratch}/store",
+                                   factory=scripted_factory({}, default="FIRST", crash=(text,)))
+    got = jobs.incremental_inference(spark, sf001, store=f"{scratch}/store",
+                                     factory=scripted_factory({}, default="SECOND"))
+    assert {r.summary for r in got.select("summary").distinct().collect()} == {"FIRST", "SECOND"}
+    calls = spark.read.parquet(f"{scratch}/store_replies/*/*/*/*/*.parquet")
+    assert calls.count() == calls.select("request_key").distinct().count() == got.count() == pending.count()
+
+
+def test_resummarizing_twice_adds_nothing(spark, sf001, scratch):
+    first = jobs.resummarize_failures(spark, sf001, summary_table=f"{scratch}/t").count()
+    assert first > 0
+    assert jobs.resummarize_failures(spark, sf001, summary_table=f"{scratch}/t").count() == 0
+    assert spark.read.parquet(f"{scratch}/t").count() == first
+
+
+def test_tidied_replies_reach_their_child_menu(spark, scratch):
+    rows = spark.createDataFrame([(2, "s2")], "ticket_id BIGINT, summary STRING")
+    factory = scripted_factory({"s2": "food ", "s2|COLD DRINK": " Cold drink"})
+    result, _ = inf.cascade(rows, factory, inf.compile_menus(_menu_sheet(spark)), _crosswalk(spark), scratch,
+                            tidy_replies=True)
+    assert result.first()[1:5] == ("FOOD", "COLD DRINK", "Quality - Temperature", 2)
+
+
+def test_prompts_are_not_shuffled(spark):
+    from triagekit.backends.stage import call_model
+
+    rows = spark.createDataFrame([(1, "t", "FOOD")], "ticket_id BIGINT, text STRING, level_1 STRING")
+    menus = inf.compile_menus(_menu_sheet(spark)).level2
+    out = call_model(rows, scripted_factory({}), keys=["ticket_id"], system="a long prompt {context}", user="text",
+                     max_tokens=5, menus=menus, menu_of="level_1")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "a long prompt" not in plan
+    assert plan.index("Join") < plan.index("RepartitionByExpression")  # menus join rows already spread

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from triagekit.operators import evaluation as ev
 from triagekit.operators.lookups import with_business_parent, with_division
 from triagekit.operators.predictions import match_expr, with_alias
-from triagekit.operators.ranking import rank_within
+from triagekit.operators.ranking import rank_large_groups, rank_rows
 
 
 def _pairs(spark, rows, by=False):
@@ -75,17 +75,16 @@ def test_nested_lookup_takes_last_division(spark):
 
 def test_least_confident_first_with_nulls_last(spark):
     rows = spark.createDataFrame([(1, 1, 90.0), (1, 2, None), (1, 3, 10.0)], "pair_rank INT, row_no BIGINT, c DOUBLE")
-    for small in (0, 100):
-        ranked = rank_within(rows, ["pair_rank"], [F.col("c").asc_nulls_last(), F.col("row_no").asc()], "row_rank",
-                             small_rows=small)
+    for rank in (rank_rows, rank_large_groups):
+        ranked = rank(rows, ["pair_rank"], [F.col("c").asc_nulls_last(), F.col("row_no").asc()], "row_rank")
         assert [r.c for r in ranked.orderBy("row_rank").collect()] == [10.0, 90.0, None]
 
 
-def test_rank_within_spreads_one_large_group(spark):
-    rows = spark.range(5000).select((F.col("id") % 7 == 0).cast("int").alias("g"), F.col("id"))
-    ranked = rank_within(rows, ["g"], [F.col("id").desc()], "r", num_partitions=11, small_rows=0)
+def test_ranking_spreads_one_large_group(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 7 > 0, 0).alias("g"), F.col("id"))
+    ranked = rank_large_groups(rows, ["g"], [F.col("id").desc()], "r", num_partitions=11)
     got = {(r.g, r.id): r.r for r in ranked.collect()}
-    for g in (0, 1):
+    for g in (0, None):
         ids = sorted((i for (gg, i) in got if gg == g), reverse=True)
         assert [got[(g, i)] for i in ids] == list(range(1, len(ids) + 1))
 

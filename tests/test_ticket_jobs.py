@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime
 
@@ -94,13 +95,18 @@ def test_merged_reviews_hold_one_row_per_ticket(spark, scratch):
     assert held(jobs.merge_reviews(late, f"{scratch}/t")) == [*merged, (4, None)]
 
 
-def test_prefiltered_draw_equals_plain_draw(spark):
-    eligible = _tickets(spark, {"big": 4000, "mid": 900, "tiny": 3})
-    plain = sm.stratified_sample(eligible, 700, prefilter=False)
-    cut = sm.stratified_sample(eligible, 700, prefilter=True)
-    assert sorted(plain.select("ticket_id", "rank_in_class").collect()) == \
-        sorted(cut.select("ticket_id", "rank_in_class").collect())
-    assert cut.count() == 700 + 700 + 3
+def test_large_quota_draws_first_rows_of_each_class(spark):
+    eligible = _tickets(spark, {"big": 4000, "mid": 900, "tiny": 3}).withColumn(
+        "category_2", F.when(F.col("category_2") != "mid", F.col("category_2")))
+    drawn = {}
+    for r in sm.stratified_sample(eligible, 1200).collect():
+        drawn.setdefault(r.category_2, []).append((r.rank_in_class, r.ticket_id))
+    held = {}
+    for r in eligible.collect():
+        held.setdefault(r.category_2, []).append(r.ticket_id)
+    for name, ids in held.items():
+        ids.sort(key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+        assert sorted(drawn[name]) == list(enumerate(ids[:1200], start=1))
 
 
 def test_ingest_quarantines_with_reasons(spark):

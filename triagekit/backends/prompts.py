@@ -1,5 +1,7 @@
 """Prompt templates. ``{context}`` marks where a menu is placed."""
 
+from typing import NamedTuple
+
 SUMMARY_PROMPT = (
     "You read a support chat between a customer and an agent of a cafe chain. "
     "Write a short summary with these labelled sections, each on its own line:\n"
@@ -30,3 +32,38 @@ SCORED_CLASSIFIER_PROMPT = (
     'Reply with a JSON object only: {"category": "<NAME IN UPPER CASE>", '
     '"confidence": <integer from 1 to 100>}.'
 )
+
+
+class PromptPair(NamedTuple):
+    """A summary prompt and the classifier prompt that reads its sections."""
+
+    summary: str
+    classifier: str
+
+
+def _classifier_for(sections: str) -> str:
+    return (
+        "You sort customer support conversations into categories. Read the summary, "
+        f"look first at {sections}, and pick the single best category from this numbered list:\n\n{{context}}"
+        "Reply with the category name only, in upper case, without the number."
+    )
+
+
+# Prompts by the version that stored summaries carry.
+PROMPT_VERSIONS = {
+    "sum-v3": PromptPair(SUMMARY_PROMPT_V3, _classifier_for("the problem and then at the concern")),
+    "sum-v4": PromptPair(
+        "Summarize the support chat below for a classifier. Use these sections:\n"
+        "Problem: the fault behind the contact, with the product or service it concerns.\n"
+        "Contributing factors: what made it worse, or none.\n"
+        "Concern: what the customer asks for.\n"
+        "Do not name a category yourself.",
+        _classifier_for("the problem and then at the contributing factors")),
+    "sum-v5": PromptPair(
+        "Summarize the support chat below for a classifier. Use these sections:\n"
+        "Problem: the first fault the customer reports, in the customer's own words.\n"
+        "Relevant department: who has to act on it.\n"
+        "Concern: what the customer asks for.\n"
+        "If the chat holds several faults, keep the one that caused the contact.",
+        _classifier_for("the problem and then at the relevant department")),
+}

@@ -14,6 +14,7 @@ import time
 import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.error import HTTPError
 
 import pandas as pd
 
@@ -68,7 +69,9 @@ class ChatCompletionsBackend:
                     "error": None,
                 }
             except Exception as exc:
-                error = f"{type(exc).__name__}: {exc}"[:500]
+                error = f"{type(exc).__name__}: {exc}"
+                if isinstance(exc, HTTPError) and 400 <= exc.code < 500 and exc.code not in (408, 429):
+                    break  # a refused key or a bad request fails the same way again
                 if attempt < self.max_retries:
                     self.sleep(self.backoff * (2 ** attempt))
         return {"text": None, "model": self.model, "prompt_tokens": None, "completion_tokens": None,

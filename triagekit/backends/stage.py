@@ -4,12 +4,14 @@ Rules the stage follows, because Catalyst does not know a call is expensive:
 
 * Rows are hash-partitioned on their key before the stage, which spreads the
   calls and fixes which partition a key lands in.
+* Prompts and menus are added after that exchange: a constant prompt travels
+  with the function, and child menus are joined to the spread rows.
 * Rows that need no call (no menu to choose from, nothing to summarize) pass
   through inside the function; the stage is never guarded by ``when``.
-* Each task appends its replies to a journal under the run folder, one file
-  per batch. A retried task reads its partition's journal first and makes
-  no call for a request already answered, so task retries do not repeat
-  paid calls.
+* Each task appends its replies to a journal on shared storage, a few at a
+  time. A retried task, or a restarted run given the same journal, reads its
+  partition's journal first and repeats no answered call; failed calls are
+  made again.
 * Callers write the stage output once and read it back before branching.
 """
 
@@ -23,11 +25,12 @@ import zipfile
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagekit.backends.base import REPLY_COLUMNS, REPLY_DDL, BackendFactory
+from triagekit.sources.csv_io import hadoop_fs
 
 _SHIPPED: set[str] = set()
 
@@ -35,6 +38,10 @@ _SHIPPED: set[str] = set()
 # backend's per-task concurrency it sets the request rate against a service.
 PARTITIONS_KEY = "triagekit.model.partitions"
 
+# Calls whose replies are written to the journal together; a lost executor
+# repeats at most this many for each task.
+JOURNAL_ROWS = 16
+
 
 def ship_package(spark) -> None:
     """Make the package importable by Python workers on every executor.
@@ -88,10 +95,9 @@ def _request_key(keys: list, system, user, options, cap) -> str:
 
 
 class _Journal:
-    """Replies already received by earlier attempts of one partition."""
+    """Replies received by earlier attempts of one partition."""
 
-    def __init__(self, root: str | None, partition: int):
-        self.fs = None
+    def __init__(self, root: str | None, partition: int, partitions: int):
         self.dir = None
         self.known: dict[str, dict] = {}
         if not root:
@@ -99,14 +105,14 @@ class _Journal:
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        self.fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
-        self.dir = f"{base}/part-{partition:05d}"
+        self.fs, base = pafs.FileSystem.from_uri(root)
+        self.dir = f"{base}/part-{partition:05d}-of-{partitions:05d}"
         self.fs.create_dir(self.dir, recursive=True)
         for info in self.fs.get_file_info(pafs.FileSelector(self.dir)):
             if info.is_file and info.base_name.endswith(".parquet"):
-                table = pq.read_table(info.path, filesystem=self.fs).to_pandas()
-                for row in table.to_dict("records"):
-                    self.known[row["request_key"]] = row
+                for row in pq.read_table(info.path, filesystem=self.fs).to_pylist():
+                    if row["error"] is None:
+                        self.known[row["request_key"]] = row
 
     def record(self, frame: pd.DataFrame) -> None:
         if self.dir is None or frame.empty:
@@ -120,14 +126,28 @@ class _Journal:
         self.fs.move(tmp, final)
 
 
-def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], system: Column, user: Column,
-               max_tokens: int, options: Column | None = None, needs_call: Column | None = None,
-               carry: Sequence[str] = (), journal: str | None = None,
+def _open_journal(spark, path: str, partitions: int) -> tuple[str, int]:
+    """The journal's address for executors, and the number of partitions to use:
+    that of the unfinished run which began it, so each task finds its replies."""
+    _, fs, folder = hadoop_fs(spark, path)
+    begun = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    uri = fs.makeQualified(folder).toUri()
+    address = f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getRawPath()}"
+    return address, int(begun[0].rsplit("-", 1)[1]) if begun else partitions
+
+
+def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], system: str, user: str,
+               max_tokens: int, options: Sequence[str] | None = None, menus: DataFrame | None = None,
+               menu_of: str | None = None, carry: Sequence[str] = (), journal: str | None = None,
                num_partitions: int | None = None) -> DataFrame:
-    """Run one model call per row that needs one.
+    """Run one model call per row whose ``user`` text is not null.
 
-    Calls run in ``num_partitions`` tasks (default: the session setting
-    ``triagekit.model.partitions``, else the default parallelism).
+    ``options`` are the answers to choose from. Where they depend on the row,
+    ``menus(parent, menu, options)`` holds them: the row whose ``parent``
+    equals the column ``menu_of`` fills ``{context}`` in the prompt, and rows
+    without one make no call. Calls run in ``num_partitions`` tasks (default:
+    the session setting ``triagekit.model.partitions``, else the default
+    parallelism).
 
     Returns the key columns, the ``carry`` columns unchanged, ``called`` and
     the reply columns (reply, model, token counts, created, received, error);
@@ -136,55 +156,64 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
     spark = df.sparkSession
     ship_package(spark)
     configured = spark.conf.get(PARTITIONS_KEY, None)
-    n = num_partitions or (int(configured) if configured else spark.sparkContext.defaultParallelism)
-    needs = needs_call if needs_call is not None else F.lit(True)
-    opts = options if options is not None else F.lit(None).cast("array<string>")
+    tasks = num_partitions or (int(configured) if configured else spark.sparkContext.defaultParallelism)
+    if journal:
+        journal, tasks = _open_journal(spark, journal, tasks)
     carry = [c for c in carry if c not in keys]
-    requests = df.select(
-        *keys, *carry, system.alias("system"), user.alias("user"), opts.alias("options"),
-        F.lit(int(max_tokens)).alias("max_tokens"), needs.alias("_needs"),
-    ).repartition(n, *keys)
-    key_fields = [df.schema[k] for k in list(keys) + carry]
+    passed = [*keys, *carry]
     reply_fields = list(StructType.fromDDL(REPLY_DDL.replace("text STRING", "reply STRING")))
     clash = {f.name for f in reply_fields} & set(carry)
     if clash:
         raise ValueError(f"carried columns clash with reply columns: {sorted(clash)}")
-    out_schema = StructType(key_fields + [StructType.fromDDL("called BOOLEAN")[0]] + reply_fields)
-    key_names = list(keys)
-    passed = key_names + carry
+    out_schema = StructType([df.schema[c] for c in passed] + [StructType.fromDDL("called BOOLEAN")[0]] + reply_fields)
+
+    spread = df.select(*passed, F.col(user).alias("_request"), *([F.col(menu_of).alias("_menu_of")] if menu_of else []))
+    spread = spread.repartition(tasks, *keys)
+    by_row = menus is not None
+    if by_row:
+        # One menu for each parent of the label sheet; the parents themselves fit in a prompt.
+        lookup = menus.select(F.col("parent").alias("_parent"), F.col("menu").alias("_menu"),
+                              F.col("options").alias("_options"))
+        spread = spread.join(F.broadcast(lookup), F.col("_menu_of") == F.col("_parent"), "left")
+    fixed = None if options is None else list(options)
 
     def run(batches):
         from pyspark import TaskContext
 
         backend = factory()
-        ctx = TaskContext.get()
-        book = _Journal(journal, ctx.partitionId() if ctx else 0)
+        book = _Journal(journal, TaskContext.get().partitionId(), tasks)
         for batch in batches:
             batch = batch.reset_index(drop=True)
-            n = len(batch)
-            keys_by_row = list(zip(*[batch[k].tolist() for k in key_names]))
-            systems, users, caps = batch["system"].tolist(), batch["user"].tolist(), batch["max_tokens"].tolist()
-            options = [None if o is None else list(o) for o in batch["options"].tolist()]
-            rkeys = [_request_key(list(keys_by_row[i]), systems[i], users[i], options[i], caps[i]) for i in range(n)]
-            needs = batch["_needs"].fillna(False).astype(bool).tolist()
-            todo = [i for i in range(n) if needs[i] and rkeys[i] not in book.known]
-            if todo:
+            size = len(batch)
+            keys_by_row = list(zip(*[batch[k].tolist() for k in keys]))
+            users = [_plain(u) for u in batch["_request"].tolist()]
+            systems, choices = [system] * size, [fixed] * size
+            needs = [u is not None for u in users]
+            if by_row:
+                systems = [system.replace("{context}", _plain(m) or "") for m in batch["_menu"].tolist()]
+                choices = [None if o is None else list(o) for o in batch["_options"].tolist()]
+                needs = [n and _plain(p) is not None for n, p in zip(needs, batch["_parent"].tolist())]
+            rkeys = [_request_key(list(keys_by_row[i]), systems[i], users[i], choices[i], max_tokens) if needs[i] else None
+                     for i in range(size)]
+            replies = {k: book.known.pop(k) for k in set(rkeys) if k in book.known}
+            waiting = list({k: i for i, k in enumerate(rkeys) if needs[i] and k not in replies}.items())
+            for start in range(0, len(waiting), JOURNAL_ROWS):
+                group = waiting[start:start + JOURNAL_ROWS]
                 request = pd.DataFrame({
-                    "system": [systems[i] for i in todo], "user": [users[i] for i in todo],
-                    "options": [options[i] for i in todo], "max_tokens": [caps[i] for i in todo],
+                    "system": [systems[i] for _, i in group], "user": [users[i] for _, i in group],
+                    "options": [choices[i] for _, i in group], "max_tokens": [max_tokens] * len(group),
                 })
-                got = backend.complete(request).reset_index(drop=True)
-                records = [{c: _plain(v) for c, v in rec.items()} for rec in got[list(REPLY_COLUMNS)].to_dict("records")]
-                book.record(pd.DataFrame([{"request_key": rkeys[i], **rec} for i, rec in zip(todo, records)]))
-                for i, rec in zip(todo, records):
-                    book.known[rkeys[i]] = rec
+                got = backend.complete(request)[list(REPLY_COLUMNS)].to_dict("records")
+                records = [{c: _plain(v) for c, v in rec.items()} for rec in got]
+                book.record(pd.DataFrame([{"request_key": k, **rec} for (k, _), rec in zip(group, records)]))
+                replies.update((k, rec) for (k, _), rec in zip(group, records))
             out = batch[passed].copy()
             out["called"] = needs
             for c in REPLY_COLUMNS:
-                values = [_plain(book.known[rkeys[i]].get(c)) if needs[i] else None for i in range(n)]
+                values = [_plain(replies[k].get(c)) if k is not None else None for k in rkeys]
                 if c in _INT_COLUMNS:
                     values = pd.array([None if v is None else int(v) for v in values], dtype="Int64")
                 out["reply" if c == "text" else c] = values
             yield out
 
-    return requests.mapInPandas(run, schema=out_schema)
+    return spread.mapInPandas(run, schema=out_schema)

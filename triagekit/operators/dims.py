@@ -1,12 +1,7 @@
-"""Joins against small dimension tables.
+"""Broadcast joins against sides whose size is bounded by construction.
 
-Lookup tables read from the small dimension tables (crosswalk, aliases,
-business tree, menus) have their row count checked before they are
-broadcast: a dimension above the row bound is joined with an ordinary shuffle
-join instead of being shipped to every executor. Lookups derived from the
-large tables are joined plainly, and adaptive execution broadcasts them at
-run time when their measured shuffle output is small, so checking them costs
-no extra pass. Top-k lists and samples are broadcast by their stated bound.
+Lookup tables read from files are joined plainly: Spark knows their size in
+bytes and broadcasts them below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -14,23 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      source: DataFrame | None = None) -> DataFrame:
-    """Return ``dim`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    ``source`` is a table that ``dim`` is a projection, filter or aggregation
-    of, so its row count bounds ``dim``'s; counting it is a single scan stage
-    (footers only for Parquet), where counting an aggregated ``dim`` would
-    need a shuffle. The count reads at most ``max_rows + 1`` rows, so checking
-    a large table is cheap too.
-    """
-    n = (source if source is not None else dim).limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def broadcast_known_small(dim: DataFrame) -> DataFrame:
     """Broadcast a side whose row count is bounded by construction (a top-k,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.text import pair_key, percent, percent_text
 from triagekit.operators.dims import broadcast_known_small
 from triagekit.operators.predictions import match_expr
-from triagekit.operators.ranking import rank_within
+from triagekit.operators.ranking import rank_rows
 
 MATCH_MODES = ("match", "mismatch")
 
@@ -36,8 +36,8 @@ def pair_report(totals: DataFrame, by: Sequence[str] = (), ranked: bool = True)
     Pairs with a null side are left out. ``percentage`` is the pair's share of
     its own report within the group; ``pair_rank`` orders by occurrence
     descending, then truth and prediction ascending. Report totals come from
-    a small aggregate joined back, and ranks from range-partitioned ranking,
-    so a report with very many distinct pairs is never gathered in one task.
+    a small aggregate joined back; pairs of labels are few, so a report is
+    ranked in one task.
     """
     pairs = totals.where(F.col("truth").isNotNull() & F.col("prediction").isNotNull())
     pairs = pairs.groupBy(*by, "truth", "prediction").agg(F.sum("n").alias("occurrence"))
@@ -51,8 +51,8 @@ def pair_report(totals: DataFrame, by: Sequence[str] = (), ranked: bool = True)
         "percentage", percent("occurrence", "_report_total"))
     cols = [*by, "report", "truth", "prediction", "pair", "occurrence", "percentage"]
     if ranked:
-        out = rank_within(out, [*by, "report"], [F.desc("occurrence"), F.asc("truth"), F.asc("prediction")],
-                          out="pair_rank").withColumn("pair_rank", F.col("pair_rank").cast("int"))
+        out = rank_rows(out, [*by, "report"], [F.desc("occurrence"), F.asc("truth"), F.asc("prediction")],
+                        out="pair_rank").withColumn("pair_rank", F.col("pair_rank").cast("int"))
         cols.append("pair_rank")
     return out.select(*cols)
 

@@ -17,8 +17,8 @@ from triagekit.backends.base import BackendFactory
 from triagekit.backends.prompts import CLASSIFIER_PROMPT, SCORED_CLASSIFIER_PROMPT, SUMMARY_PROMPT
 from triagekit.backends.stage import call_model
 from triagekit.functions.replies import confidence_band, parse_scored_reply
+from triagekit.functions.text import trim_space
 from triagekit.operators import taxonomy as tx
-from triagekit.operators.dims import bounded_broadcast
 from triagekit.operators.predictions import with_mapped
 
 SUMMARY_CAP = 400
@@ -31,17 +31,16 @@ CALL_LOG_COLUMNS = ["ticket_id", "call_no", "stage", "model", "created", "receiv
 @dataclass(frozen=True)
 class Menus:
     """The compiled menus a cascade needs: the parent menu text and labels,
-    and one child menu per parent (a small broadcast table)."""
+    and one child menu per parent (a small table)."""
 
     level1_text: str
     level1_options: list[str]
     level2: DataFrame
-    sheet: DataFrame
 
 
 def compile_menus(sheet: DataFrame) -> Menus:
     row = tx.level1_menu(sheet).first()
-    return Menus(row.menu or "", list(row.options or []), tx.level2_menus(sheet), sheet)
+    return Menus(row.menu or "", list(row.options or []), tx.level2_menus(sheet))
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -50,11 +49,14 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def summarize(tickets: DataFrame, factory: BackendFactory, out_dir: str, prompt: str = SUMMARY_PROMPT,
-              cap: int = SUMMARY_CAP, keys=("ticket_id",), text: str = "text", carry=()) -> DataFrame:
-    """One summary call per row; failed calls give a null summary and an error."""
+              cap: int = SUMMARY_CAP, keys=("ticket_id",), text: str = "text", carry=(), journal: str | None = None) -> DataFrame:
+    """One summary call per row; failed calls give a null summary and an error.
+
+    A ``journal`` that outlives the run lets a restarted one reuse its replies.
+    """
     replies = call_model(
-        tickets, factory, keys=list(keys), system=F.lit(prompt), user=F.col(text), max_tokens=cap,
-        carry=list(carry), journal=f"{out_dir}/journal_summarize",
+        tickets, factory, keys=list(keys), system=prompt, user=text, max_tokens=cap,
+        carry=list(carry), journal=journal or f"{out_dir}/journal_summarize",
     )
     return _write(replies.withColumnRenamed("reply", "summary"), f"{out_dir}/summaries")
 
@@ -64,9 +66,8 @@ def classify(rows: DataFrame, factory: BackendFactory, menus: Menus, out_dir: st
     """One level-1 call per row with the parent menu; replies kept verbatim."""
     system = prompt.replace("{context}", menus.level1_text)
     replies = call_model(
-        rows, factory, keys=list(keys), system=F.lit(system), user=F.col(user), max_tokens=LABEL_CAP,
-        options=F.array(*[F.lit(o) for o in menus.level1_options]).cast("array<string>"),
-        journal=f"{out_dir}/journal_{name}",
+        rows, factory, keys=list(keys), system=system, user=user, max_tokens=LABEL_CAP,
+        options=menus.level1_options, journal=f"{out_dir}/journal_{name}",
     )
     return _write(replies.withColumnRenamed("reply", "label"), f"{out_dir}/{name}")
 
@@ -85,7 +86,8 @@ def classify_scored(rows: DataFrame, factory: BackendFactory, menus: Menus, out_
 
 
 def cascade(rows: DataFrame, factory: BackendFactory, menus: Menus, crosswalk: DataFrame, out_dir: str,
-            keys=("ticket_id",), user: str = "summary", carry=()) -> tuple[DataFrame, DataFrame]:
+            keys=("ticket_id",), user: str = "summary", carry=(), prompt: str = CLASSIFIER_PROMPT,
+            tidy_replies: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parent first, then a child from that parent's menu, then the crosswalk.
 
     A level-1 reply equal to a parent gets a second call with its child menu
@@ -93,35 +95,35 @@ def cascade(rows: DataFrame, factory: BackendFactory, menus: Menus, crosswalk: D
     ``user`` (the summary). Returns the cascade rows (keys, ``level_1``,
     ``level_2``, ``level_2_category_2``, ``calls``, ``tokens`` and the
     ``carry`` columns) and the call log of both stages. Rows whose ``user``
-    text is null (a failed summary) make no call.
+    text is null (a failed summary) make no call. ``tidy_replies`` trims
+    replies and puts them in upper case before they are looked up; otherwise
+    they are taken as they came.
     """
     carry = [c for c in carry if c not in keys]
     keys = list(keys)
-    system1 = CLASSIFIER_PROMPT.replace("{context}", menus.level1_text)
+
+    def label(reply):
+        return F.upper(trim_space(reply)) if tidy_replies else F.col(reply)
+
     first = call_model(
-        rows.withColumn("_user", F.col(user)), factory, keys=keys, system=F.lit(system1), user=F.col(user),
-        max_tokens=LABEL_CAP, options=F.array(*[F.lit(o) for o in menus.level1_options]).cast("array<string>"),
-        needs_call=F.col(user).isNotNull(), carry=["_user", *carry], journal=f"{out_dir}/journal_level_1",
+        rows.withColumn("_user", F.col(user)), factory, keys=keys,
+        system=prompt.replace("{context}", menus.level1_text), user=user, max_tokens=LABEL_CAP,
+        options=menus.level1_options, carry=["_user", *carry], journal=f"{out_dir}/journal_level_1",
     )
     first = _write(first.select(
-        *keys, "_user", *carry, F.col("reply").alias("level_1"), F.col("called").alias("called_1"),
+        *keys, "_user", *carry, label("reply").alias("level_1"), F.col("called").alias("called_1"),
         F.col("model").alias("model_1"), F.col("created").alias("created_1"), F.col("received").alias("received_1"),
         F.col("prompt_tokens").alias("prompt_1"), F.col("completion_tokens").alias("completion_1"),
         F.col("total_tokens").alias("total_1"), F.col("error").alias("error_1")), f"{out_dir}/level_1")
-    level2 = bounded_broadcast(menus.level2.select(
-        F.col("parent").alias("_parent"), F.col("menu").alias("_menu"), F.col("options").alias("_options")),
-        source=menus.sheet)
-    routed = first.join(level2, F.col("level_1") == F.col("_parent"), "left")
-    system2 = F.replace(F.lit(CLASSIFIER_PROMPT), F.lit("{context}"), F.coalesce("_menu", F.lit("")))
     stage1_cols = ["level_1", "called_1", "model_1", "created_1", "received_1", "prompt_1", "completion_1",
                    "total_1", "error_1"]
     second = call_model(
-        routed, factory, keys=keys, system=system2, user=F.col("_user"), max_tokens=LABEL_CAP,
-        options=F.col("_options"), needs_call=F.col("_parent").isNotNull(), carry=stage1_cols + carry,
+        first, factory, keys=keys, system=prompt, user="_user", max_tokens=LABEL_CAP, menus=menus.level2,
+        menu_of="level_1", carry=stage1_cols + carry,
         journal=f"{out_dir}/journal_level_2",
     )
     joined = _write(second, f"{out_dir}/level_2")
-    effective = F.when(F.col("called"), F.col("reply")).otherwise(F.col("level_1"))
+    effective = F.when(F.col("called"), label("reply")).otherwise(F.col("level_1"))
     result = with_mapped(joined.withColumn("level_2", effective), crosswalk, F.col("level_2"),
                          out="level_2_category_2")
     calls = F.col("called_1").cast("int") + F.col("called").cast("int")

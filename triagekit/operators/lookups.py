@@ -12,24 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import clean_label
-from triagekit.operators.dims import bounded_broadcast
 
 
 def parent_by_clean_child(business_tree: DataFrame) -> DataFrame:
     """``(_bt_key, _bt_parent)``: the first parent, by ordinal, of each cleaned child."""
-    dim = business_tree.groupBy(clean_label("child").alias("_bt_key")).agg(
+    return business_tree.groupBy(clean_label("child").alias("_bt_key")).agg(
         F.min_by("parent", "ordinal").alias("_bt_parent")
     )
-    return bounded_broadcast(dim, source=business_tree)
 
 
 def division_by_leaf(business_tree: DataFrame) -> DataFrame:
     """``(_leaf, _division)``: the lower-cased division of the last row, by
     ordinal, holding each lower-cased child."""
-    dim = business_tree.groupBy(F.lower("child").alias("_leaf")).agg(
+    return business_tree.groupBy(F.lower("child").alias("_leaf")).agg(
         F.lower(F.max_by("division", "ordinal")).alias("_division")
     )
-    return bounded_broadcast(dim, source=business_tree)
 
 
 def with_business_parent(df: DataFrame, business_tree: DataFrame, label: str = "prediction",

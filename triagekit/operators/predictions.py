@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.operators.dims import bounded_broadcast
-
 
 def reply_of(level_2: str = "level_2", level_1: str = "level_1") -> Column:
     """The reply that stands for level 2."""
@@ -23,15 +21,13 @@ def reply_of(level_2: str = "level_2", level_1: str = "level_1") -> Column:
 
 def crosswalk_lookup(crosswalk: DataFrame) -> DataFrame:
     """Crosswalk as a uniquely keyed lookup ``(_cw_key, _cw_value)``."""
-    dim = crosswalk.groupBy(F.col("model_label").alias("_cw_key")).agg(
+    return crosswalk.groupBy(F.col("model_label").alias("_cw_key")).agg(
         F.min("reporting_label").alias("_cw_value")
     )
-    return bounded_broadcast(dim, source=crosswalk)
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
-    dim = aliases.groupBy(F.col("alias").alias("_al_key")).agg(F.min("label").alias("_al_value"))
-    return bounded_broadcast(dim, source=aliases)
+    return aliases.groupBy(F.col("alias").alias("_al_key")).agg(F.min("label").alias("_al_value"))
 
 
 def with_mapped(df: DataFrame, crosswalk: DataFrame, reply: Column, out: str = "mapped",

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import is_blank, null_placeholder
-from triagekit.operators.dims import bounded_broadcast
 
 LABEL_COLUMNS = ("category_1", "category_2", "department", "old_category_2")
 
@@ -30,7 +29,7 @@ def current_tickets(tickets: DataFrame) -> DataFrame:
 
 def known_labels(crosswalk: DataFrame) -> DataFrame:
     """The reporting labels the crosswalk can produce, as ``_label``."""
-    return bounded_broadcast(crosswalk.select(F.col("reporting_label").alias("_label")).distinct(), source=crosswalk)
+    return crosswalk.select(F.col("reporting_label").alias("_label")).distinct()
 
 
 def filter_known_labels(tickets: DataFrame, crosswalk: DataFrame, label: str = "category_2") -> DataFrame:
@@ -38,17 +37,11 @@ def filter_known_labels(tickets: DataFrame, crosswalk: DataFrame, label: str = "
     return tickets.join(known_labels(crosswalk), F.col(label) == F.col("_label"), "left_semi")
 
 
-def eligible_tickets(tickets: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Tickets a balanced sample may draw: current version, no null in any
-    column, class reportable through the crosswalk."""
-    return filter_known_labels(current_tickets(tickets).dropna("any"), crosswalk)
-
-
 def eligible_keys(tickets: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """``(ticket_id, exported_at, category_2)`` of the eligible tickets.
-
-    The same rows as :func:`eligible_tickets`, but the version shuffle moves
-    only keys and a completeness flag, never the transcripts.
+    """``(ticket_id, exported_at, category_2)`` of tickets a balanced sample may
+    draw: current version, no null in any column, class reportable through the
+    crosswalk. The version shuffle moves only keys and a completeness flag,
+    never the transcripts.
     """
     complete = F.lit(True)
     for c in tickets.columns:
@@ -67,6 +60,19 @@ def attach_tickets(tickets: DataFrame, keys: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["ticket_id"], [F.col("exported_at").desc()])
 
 
+def transcribed_keys(tickets: DataFrame) -> DataFrame:
+    """``(ticket_id, exported_at)`` of current tickets whose transcript is not
+    null or empty, found without moving any transcript."""
+    narrow = tickets.select("ticket_id", "exported_at", F.coalesce(F.col("text") != "", F.lit(False)).alias("_has_text"))
+    return current_tickets(narrow).where("_has_text").drop("_has_text")
+
+
+def attach_text(tickets: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keys`` with the transcript of each ``(ticket_id, exported_at)``, once per key."""
+    texts = tickets.select("ticket_id", "exported_at", "text")
+    return keys.join(texts, ["ticket_id", "exported_at"]).dropDuplicates(["ticket_id", "exported_at"])
+
+
 def null_placeholders(tickets: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Null label cells that hold a placeholder such as ``N/A`` or a blank."""
     return tickets.select(*[null_placeholder(c).alias(c) if c in columns else F.col(c) for c in tickets.columns])

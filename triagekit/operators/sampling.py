@@ -2,11 +2,7 @@
 
 Every draw orders tickets by an MD5 digest of ``seed:ticket_id`` (ties by
 ticket id), so a sample depends only on the seed and the ids, never on
-partitioning, and is reproducible in any engine with MD5. Per-class quotas
-are collected as a scalar first and used as a literal limit, which lets Spark
-keep only the first ``quota`` rows of each class in every map task before the
-shuffle: a class holding a large share of all rows still sends at most
-``quota`` rows per task.
+partitioning, and is reproducible in any engine with MD5.
 """
 
 from __future__ import annotations
@@ -18,6 +14,7 @@ from triagekit.session import work_root
 
 DEFAULT_SEED = 42
 DEFAULT_TARGET = 3000
+DRAW_BUCKETS = 32
 
 
 def draw_key(seed: int | str, salt: str = "", id_col: str = "ticket_id") -> Column:
@@ -39,55 +36,21 @@ def quota_for(eligible: DataFrame, target: int = DEFAULT_TARGET, label: str = "c
     return classes, rows, (target // classes if classes else None)
 
 
-def _group_limit_threshold(spark) -> int:
-    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-
-
-def _ranked(rows: DataFrame, quota: int, seed: int, label: str, out: str) -> DataFrame:
-    w = Window.partitionBy(label).orderBy(draw_key(seed), F.col("ticket_id"))
-    return rows.withColumn(out, F.row_number().over(w)).where(F.col(out) <= F.lit(int(quota)))
-
-
-def _prefix_value(seed: int) -> Column:
-    """The first 32 bits of the draw key as a number; rows with a smaller
-    prefix come first in draw order."""
-    return F.conv(F.substring(draw_key(seed), 1, 8), 16, 10).cast("long")
-
-
 def stratified_sample(eligible: DataFrame, quota: int, seed: int = DEFAULT_SEED,
-                      label: str = "category_2", out: str = "rank_in_class",
-                      prefilter: bool | None = None) -> DataFrame:
+                      label: str = "category_2", out: str = "rank_in_class") -> DataFrame:
     """The first ``min(size, quota)`` rows of each class in draw order.
 
-    For a quota within Spark's window group limit the ranking window itself
-    keeps at most ``quota`` rows per class in each map task. For a larger
-    quota, each class is first cut to the rows whose draw-key prefix lies
-    below a per-class threshold sized to hold about 1.2 times the quota (the
-    class counts are a small table); a class left with fewer rows than it
-    needs is drawn again without the cut, so the result stays exact.
+    Each class is first cut to the first ``quota`` rows of each of its id
+    buckets, side by side, so the task that ranks a class gets at most
+    ``DRAW_BUCKETS * quota`` rows however large the class is. Rows without a
+    class are a class of their own.
     """
-    spark = eligible.sparkSession
-    if prefilter is None:
-        prefilter = quota > _group_limit_threshold(spark)
-    if not prefilter or quota <= 0:
-        return _ranked(eligible, quota, seed, label, out)
-    cut = F.least(F.lit(1.0), (F.lit(1.2 * quota) + F.lit(64.0)) / F.col("tickets"))
-    limits = class_counts(eligible, label).select(
-        F.col(label).alias("_cls"), F.col("tickets").alias("_size"),
-        (cut * F.lit(float(2 ** 32))).cast("long").alias("_below"),
-    )
-    limits = F.broadcast(limits)
-    kept = eligible.join(limits, eligible[label].eqNullSafe(F.col("_cls")), "inner").where(
-        _prefix_value(seed) < F.col("_below"))
-    got = kept.groupBy("_cls").agg(F.count(F.lit(1)).alias("_kept"))
-    checked = limits.join(got, "_cls", "left")
-    short = [r._cls for r in checked.where(
-        F.coalesce("_kept", F.lit(0)) < F.least(F.col("_size"), F.lit(int(quota)))).select("_cls").collect()]
-    candidates = kept.drop("_cls", "_size", "_below")
-    if short:
-        redo = eligible.where(F.col(label).isin(short))
-        candidates = candidates.where(~F.col(label).isin(short)).unionByName(redo)
-    return _ranked(candidates, quota, seed, label, out)
+    order = [draw_key(seed), F.col("ticket_id")]
+    bucketed = eligible.withColumn("_bucket", F.pmod(F.hash("ticket_id"), F.lit(DRAW_BUCKETS)))
+    in_bucket = Window.partitionBy(label, "_bucket").orderBy(*order)
+    first = bucketed.withColumn(out, F.row_number().over(in_bucket)).where(F.col(out) <= quota).drop("_bucket", out)
+    in_class = Window.partitionBy(label).orderBy(*order)
+    return first.withColumn(out, F.row_number().over(in_class)).where(F.col(out) <= quota)
 
 
 def exclude_sampled(eligible: DataFrame, sample: DataFrame) -> DataFrame:

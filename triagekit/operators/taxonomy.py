@@ -181,7 +181,7 @@ def validation_problems(sheet: DataFrame, crosswalk: DataFrame) -> DataFrame:
     keys = crosswalk.select(F.col("model_label").alias("_key")).distinct()
     r = (
         rows.join(child_parents, "child", "left").join(child_descs, "child", "left")
-        .join(F.broadcast(keys), F.col("child") == F.col("_key"), "left")
+        .join(keys, F.col("child") == F.col("_key"), "left")
     )
     checks = [
         ("no_parent", F.col("parent").isNull()),

@@ -18,9 +18,9 @@ from triagekit.streaming import jobs as streaming_jobs
 _MODULES = (evaluation_jobs, inference_jobs, io_jobs, lookup_jobs, taxonomy_jobs, text_jobs, ticket_jobs,
             trend_jobs, usage_jobs, streaming_jobs)
 
-_HELPERS = {"run_classification", "failing_tickets", "resume_summaries", "score_predictions", "ingest_batch",
+_HELPERS = {"run_classification", "failing_tickets", "resume_summaries", "finished_tickets", "score_predictions", "ingest_batch",
             "merge_tickets", "merge_reviews", "draw_balanced_sample", "lookup_entries", "publish_lookups", "load_lookups",
-            "level1_menu_text", "render_prompt_sql", "export_run_rows", "start_run_accuracy", "read_run_accuracy",
+            "level1_menu_text", "render_prompt_sql", "start_run_accuracy", "read_run_accuracy",
             "start_usage_rollup", "read_usage_rollup", "start_ticket_intake", "read_intake", "rollup_from_calls"}
 
 

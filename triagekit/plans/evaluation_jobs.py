@@ -19,7 +19,7 @@ from triagekit.operators.predictions import (
     with_alias,
     with_mapped,
 )
-from triagekit.operators.ranking import rank_within
+from triagekit.operators.ranking import rank_large_groups, rank_rows
 from triagekit.plans.common import SCORED_RUNS_SQL, Tables, sql_percent, sql_percent_text
 from triagekit.session import new_run_dir
 from triagekit.sources.csv_io import write_csv_quoted
@@ -166,7 +166,7 @@ def evaluate_runs(spark: SparkSession, root: str) -> DataFrame:
         match_report=report.where(F.col("report") == "match"),
         mismatch_report=report.where(F.col("report") == "mismatch"),
     )
-    write_csv_quoted(t.run_results, f"{out}/combined_csv", sanitize=True)
+    write_csv_quoted(t.run_results, f"{out}/combined_csv", sanitize=True, null_value="")
     return spark.read.parquet(paths["match_report"]).unionByName(spark.read.parquet(paths["mismatch_report"]))
 
 
@@ -268,7 +268,7 @@ def confusion_review(spark: SparkSession, root: str) -> DataFrame:
         confidence_of("level_1_scored").alias("level_1_confidence"),
         confidence_of("level_2_scored").alias("level_2_confidence"),
     ), f"{out}/pair_rows_unranked")
-    ranked = rank_within(
+    ranked = rank_large_groups(
         rows,
         ["pair_rank"],
         [F.col("level_2_confidence").asc_nulls_last(), F.col("level_1_confidence").asc_nulls_last(),
@@ -421,9 +421,48 @@ def approx_distinct_tickets(spark: SparkSession, root: str, rsd: float = 0.01) -
     return agg.select("run_id", "rows", "approx_tickets")
 
 
-def export_run_rows(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write every run row as CSV, every field quoted, text sanitized."""
-    runs = Tables(spark, root).run_results
-    write_csv_quoted(runs, out_dir, sanitize=True)
-    return out_dir
-
+def pair_fix_rate(spark: SparkSession, root: str) -> DataFrame:
+    """For each confusion pair, the share of its tickets that a later run
+    classified right, best repaired pairs first."""
+    scored = _scored(spark, root)
+    last = scored.groupBy("run_id", "ticket_id").agg(
+        F.max_by(F.struct(F.col("gt_category_2").alias("truth"), "prediction", "match"), "row_no").alias("last")
+    ).select("run_id", "ticket_id", "last.*")
+    wrong = last.where(~F.col("match") & F.col("truth").isNotNull() & F.col("prediction").isNotNull())
+    shown = wrong.groupBy("ticket_id", "truth", "prediction").agg(F.min("run_id").alias("first_run"))
+    # A ticket was retried, or right, after a run if its last such run is later.
+    outcome = last.groupBy("ticket_id").agg(
+        F.max("run_id").alias("last_run"), F.max(F.when(F.col("match"), F.col("run_id"))).alias("last_right_run"))
+    judged = shown.join(outcome, "ticket_id")
+    pairs = judged.groupBy("truth", "prediction").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("last_run") > F.col("first_run")).alias("retried"),
+        F.count_if(F.col("last_right_run") > F.col("first_run")).alias("fixed"))
+    rated = pairs.withColumn("fix_rate", percent("fixed", "tickets")).withColumn(
+        "retried_fix_rate", percent("fixed", "retried"))
+    ranked = rank_rows(rated, [], [F.desc("fix_rate"), F.desc("tickets"), F.asc("truth"), F.asc("prediction")], "fix_rank")
+    return ranked.withColumn("fix_rank", F.col("fix_rank").cast("int"))
+
+
+PAIR_FIX_RATE_SQL = SCORED_RUNS_SQL + f""",
+last AS (
+  SELECT run_id, ticket_id, gt_category_2 AS truth, prediction, match FROM scored
+  QUALIFY row_number() OVER (PARTITION BY run_id, ticket_id ORDER BY row_no DESC) = 1
+),
+shown AS (
+  SELECT ticket_id, truth, prediction, min(run_id) AS first_run FROM last WHERE truth <> prediction GROUP BY ALL
+),
+judged AS (
+  SELECT s.*, EXISTS (FROM last l WHERE l.ticket_id = s.ticket_id AND l.run_id > s.first_run) AS retried,
+         EXISTS (FROM last l WHERE l.ticket_id = s.ticket_id AND l.run_id > s.first_run AND l.match) AS fixed
+  FROM shown s
+),
+pairs AS (
+  SELECT truth, prediction, count(*)::BIGINT AS tickets, count(*) FILTER (WHERE retried)::BIGINT AS retried,
+         count(*) FILTER (WHERE fixed)::BIGINT AS fixed
+  FROM judged GROUP BY truth, prediction
+)
+SELECT *, {sql_percent('fixed', 'tickets')} AS fix_rate, {sql_percent('fixed', 'retried')} AS retried_fix_rate,
+       (row_number() OVER (ORDER BY {sql_percent('fixed', 'tickets')} DESC, tickets DESC, truth, prediction))::INTEGER
+         AS fix_rank
+FROM pairs
+"""

@@ -7,23 +7,26 @@ without model latency. A remote model plugs in through the same interface.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triagekit.backends.base import BackendFactory
 from triagekit.backends.offline import keyword_factory
-from triagekit.backends.prompts import SUMMARY_PROMPT_V3
-from triagekit.functions.text import is_blank, percent
+from triagekit.backends.prompts import PROMPT_VERSIONS, PromptPair
+from triagekit.functions.text import percent
 from triagekit.operators import evaluation as ev
 from triagekit.operators import inference as inf
 from triagekit.operators import prepare as pp
 from triagekit.operators.lookups import with_business_parent
 from triagekit.operators.predictions import match_expr, scored_runs, with_alias
-from triagekit.operators.ranking import rank_within
+from triagekit.operators.ranking import rank_large_groups
 from triagekit.plans.common import Tables
 from triagekit.plans.ticket_jobs import draw_balanced_sample
 from triagekit.session import new_run_dir
-from triagekit.sources.sinks import append_rows, path_exists, write_predictions, write_report_tables
+from triagekit.sources.csv_io import hadoop_fs
+from triagekit.sources.sinks import append_rows, materialize, path_exists, write_predictions, write_report_tables
 
 DEFAULT_MODEL = "chat-small"
 RERUN_PROMPT_VERSION = "sum-v3"
@@ -38,12 +41,6 @@ def _factory(factory: BackendFactory | None, model: str = DEFAULT_MODEL, reply_f
     return factory or keyword_factory(model, reply_format)
 
 
-def _transcribed(tickets: DataFrame) -> DataFrame:
-    """Current tickets whose transcript is non-null and non-empty."""
-    cur = pp.current_tickets(tickets)
-    return cur.where(F.col("text").isNotNull() & (F.col("text") != ""))
-
-
 def _latest_summaries(t: Tables) -> DataFrame:
     return pp.latest_summaries(t.summaries, ["ticket_id", "prompt_version"])
 
@@ -52,7 +49,7 @@ def summarize(spark: SparkSession, root: str, factory: BackendFactory | None = N
     """One summary per current ticket with a transcript; publishes the call log."""
     t = Tables(spark, root)
     out = new_run_dir(spark, "summarize")
-    done = inf.summarize(_transcribed(t.tickets).select("ticket_id", "text"), _factory(factory), out)
+    done = inf.summarize(pp.attach_text(t.tickets, pp.transcribed_keys(t.tickets)), _factory(factory), out)
     inf.number_calls(inf.summary_call_log(done)).write.parquet(f"{out}/call_log")
     return done.select("ticket_id", "summary", "model", "prompt_tokens", "completion_tokens", "total_tokens", "error")
 
@@ -93,7 +90,7 @@ def classify_cascade(spark: SparkSession, root: str, factory: BackendFactory | N
 
 
 def run_classification(spark: SparkSession, sample: DataFrame, sheet: DataFrame, crosswalk: DataFrame,
-                       factory: BackendFactory, out: str) -> tuple[DataFrame, DataFrame]:
+                       aliases: DataFrame, factory: BackendFactory, out: str) -> tuple[DataFrame, DataFrame]:
     """Summarize and classify sampled tickets; write predictions, the
     mismatching rows and the call log once. At most three calls per ticket."""
     tickets = sample.select(
@@ -107,7 +104,7 @@ def run_classification(spark: SparkSession, sample: DataFrame, sheet: DataFrame,
     predictions = result.select(
         *PREDICTION_COLUMNS[:-1],
         (F.coalesce("summary_tokens", F.lit(0)) + F.col("tokens")).cast("long").alias("token_count"))
-    written, _ = write_predictions(predictions, out)
+    written, _ = write_predictions(predictions, out, aliases)
     calls = inf.number_calls(inf.summary_call_log(summaries).unionByName(log))
     calls.write.parquet(f"{out}/call_log")
     return written, spark.read.parquet(f"{out}/call_log")
@@ -121,7 +118,7 @@ def classify_tickets(spark: SparkSession, root: str, factory: BackendFactory | N
     sample = sample.select("ticket_id", "text", "category_1", "category_2", "department")
     sample.write.parquet(f"{out}/sample")
     predictions, _ = run_classification(spark, spark.read.parquet(f"{out}/sample"), t.taxonomy_sheet, t.crosswalk,
-                                        _factory(factory), out)
+                                        t.aliases, _factory(factory), out)
     return predictions
 
 
@@ -139,10 +136,10 @@ def retest_trusted(spark: SparkSession, root: str, prompt_version: str = RERUN_P
     out = new_run_dir(spark, "retest_trusted")
     carry = ["gt_category_1", "gt_category_2", "gt_department", "summary"]
     result, log = inf.cascade(rows, _factory(factory), inf.compile_menus(t.taxonomy_sheet), t.crosswalk, out,
-                              carry=carry)
+                              carry=carry, prompt=PROMPT_VERSIONS[prompt_version].classifier)
     predictions = result.select("ticket_id", *carry[:3], "summary", "level_1", "level_2", "level_2_category_2",
                                 F.col("tokens").alias("token_count"))
-    written, _ = write_predictions(predictions, out)
+    written, _ = write_predictions(predictions, out, t.aliases)
     inf.number_calls(log).write.parquet(f"{out}/call_log")
     return written
 
@@ -165,63 +162,70 @@ def resummarize_failures(spark: SparkSession, root: str, run_id: str = FAILED_RU
     append the new rows to the summary table."""
     t = Tables(spark, root)
     failing = failing_tickets(t.run_results.where(F.col("run_id") == run_id), t.crosswalk, t.aliases)
-    texts = pp.current_tickets(t.tickets).where(F.col("text").isNotNull()).select("ticket_id", "text")
-    finished = t.summaries.where(
-        (F.col("prompt_version") == prompt_version) & (F.col("model") == model) & F.col("summary").isNotNull()
-    ).select("ticket_id")
-    pending = failing.join(texts, "ticket_id").join(finished, "ticket_id", "left_anti")
+    gt = ["gt_category_1", "gt_department", "gt_category_2"]
     out = new_run_dir(spark, "resummarize_failures")
-    gt = ["gt_category_1", "gt_department", "gt_category_2", "text"]
-    done = inf.summarize(pending, _factory(factory, model), out, prompt=SUMMARY_PROMPT_V3, carry=gt)
-    append_rows(
-        done.select("ticket_id", F.lit(prompt_version).alias("prompt_version"), F.lit(model).alias("model"),
-                    "summary", "prompt_tokens", "completion_tokens", "total_tokens",
-                    F.localtimestamp().alias("written_at")),
-        summary_table or f"{out}/summary_table")
-    return done.select("ticket_id", *gt, "summary", F.col("total_tokens").alias("token_count"))
-
-
-def resume_summaries(spark: SparkSession, targets: DataFrame, finished: DataFrame, factory: BackendFactory,
-                     prompt_version: str, model: str, store: str, run_dir: str, prompt: str = SUMMARY_PROMPT_V3):
-    """Summarize only targets with no finished summary and append them to
-    ``store``. Rows already in ``store`` with a summary count as finished, so
-    running again after success adds nothing; failed calls are appended with
-    a null summary and stay unfinished."""
-    done_before = finished
+    done = resume_summaries(spark, failing, t.tickets, t.summaries, _factory(factory, model), prompt_version, model,
+                            summary_table or f"{out}/summary_table", out, carry=[*gt, "text"])
+    return done.select("ticket_id", *gt, "text", "summary", F.col("total_tokens").alias("token_count"))
+
+
+def finished_tickets(summaries: DataFrame, prompt_version: str, model: str) -> DataFrame:
+    """Tickets with a summary by this prompt version and model."""
+    return summaries.where((F.col("prompt_version") == prompt_version) & (F.col("model") == model)
+                           & F.col("summary").isNotNull()).select("ticket_id")
+
+
+def _journal_of(spark: SparkSession, store: str, prompt_version: str, model: str) -> str:
+    """The journal of the next append to ``store``, beside it. A run that stopped
+    before appending left the store as it was, so its restart gets the same one."""
+    _, fs, folder = hadoop_fs(spark, store)
+    parts = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return f"{store}_replies/{prompt_version}/{model}/after-{sum(p.startswith('part-') for p in parts)}-files"
+
+
+def resume_summaries(spark: SparkSession, targets: DataFrame, tickets: DataFrame, summaries: DataFrame,
+                     factory: BackendFactory, prompt_version: str, model: str, store: str, run_dir: str,
+                     prompts: PromptPair | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Summarize those ``targets`` (ticket ids) that have no summary yet in
+    ``summaries`` or ``store``, and append the new rows to ``store``.
+
+    Pending tickets are settled on ids before any transcript moves. A run that
+    stopped midway reuses the replies it received; running again after success
+    adds nothing. Failed calls are appended with a null summary and stay
+    unfinished. ``carry`` names columns of ``targets``, or ``text``, to return.
+    """
+    done_before = finished_tickets(summaries, prompt_version, model)
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).where(
-            (F.col("prompt_version") == prompt_version) & (F.col("model") == model) & F.col("summary").isNotNull()
-        ).select("ticket_id")
-        done_before = done_before.unionByName(stored)
-    pending = targets.join(done_before.distinct(), "ticket_id", "left_anti")
-    new = inf.summarize(pending, factory, run_dir, prompt=prompt).select(
-        "ticket_id", F.lit(prompt_version).alias("prompt_version"), F.lit(model).alias("model"), "summary",
-        "prompt_tokens", "completion_tokens", "total_tokens", "error", F.localtimestamp().alias("written_at"))
-    append_rows(new, store)
+        done_before = done_before.unionByName(finished_tickets(spark.read.parquet(store), prompt_version, model))
+    pending = materialize(
+        targets.join(pp.transcribed_keys(tickets), "ticket_id").join(done_before, "ticket_id", "left_anti"),
+        f"{run_dir}/pending")
+    prompt = (prompts or PROMPT_VERSIONS[prompt_version]).summary
+    done = inf.summarize(pp.attach_text(tickets, pending), factory, run_dir, prompt=prompt, carry=carry,
+                         journal=_journal_of(spark, store, prompt_version, model))
+    new = done.select("ticket_id", *carry, F.lit(prompt_version).alias("prompt_version"), F.lit(model).alias("model"),
+                      "summary", "prompt_tokens", "completion_tokens", "total_tokens", "error")
+    append_rows(new.drop(*carry).withColumn("written_at", F.localtimestamp()), store)
     return new
 
 
 def incremental_inference(spark: SparkSession, root: str, prompt_version: str = RERUN_PROMPT_VERSION,
                           model: str = DEFAULT_MODEL, factory: BackendFactory | None = None,
                           store: str | None = None) -> DataFrame:
-    """Restart a stopped summarization run: summarize only targets not yet
+    """Restart a stopped summarization run: summarize only tickets not yet
     finished for this prompt version and model, and append them."""
     t = Tables(spark, root)
-    targets = _transcribed(t.tickets).select("ticket_id", "text")
-    finished = t.summaries.where(
-        (F.col("prompt_version") == prompt_version) & (F.col("model") == model) & F.col("summary").isNotNull()
-    ).select("ticket_id")
     run_dir = new_run_dir(spark, "incremental_inference")
-    new = resume_summaries(spark, targets, finished, _factory(factory, model), prompt_version, model,
-                           store or f"{run_dir}/summary_table", run_dir)
+    new = resume_summaries(spark, t.tickets.select("ticket_id").distinct(), t.tickets, t.summaries,
+                           _factory(factory, model), prompt_version, model, store or f"{run_dir}/summary_table", run_dir)
     return new.select("ticket_id", "prompt_version", "model", "summary", "total_tokens")
 
 
 def resume_from_offset(spark: SparkSession, root: str, run_id: str = FAILED_RUN, offset: int = RESUME_OFFSET) -> DataFrame:
     """The rows of a run after the first ``offset`` summarized rows in stored order."""
     runs = Tables(spark, root).run_results.where((F.col("run_id") == run_id) & F.col("summary").isNotNull())
-    ranked = rank_within(runs.select("run_id", "row_no", "ticket_id"), ["run_id"], [F.col("row_no").asc()],
-                         out="position")
+    ranked = rank_large_groups(runs.select("run_id", "row_no", "ticket_id"), ["run_id"], [F.col("row_no").asc()],
+                               out="position")
     return ranked.where(F.col("position") > offset).select("run_id", "row_no", "ticket_id", "position")
 
 
@@ -248,7 +252,7 @@ def classify_and_score(spark: SparkSession, root: str, factory: BackendFactory |
     sample = draw_balanced_sample(t.tickets, t.crosswalk)
     sample.select("ticket_id", "text", "category_1", "category_2", "department").write.parquet(f"{out}/sample")
     predictions, _ = run_classification(spark, spark.read.parquet(f"{out}/sample"), t.taxonomy_sheet, t.crosswalk,
-                                        _factory(factory), out)
+                                        t.aliases, _factory(factory), out)
     scored = score_predictions(predictions, t.aliases)
     totals = ev.pair_totals(scored)
     totals.write.parquet(f"{out}/pair_totals")
@@ -263,14 +267,11 @@ def classify_and_score(spark: SparkSession, root: str, factory: BackendFactory |
     return spark.read.parquet(paths["pair_report"])
 
 
-ROUND_PROMPT_VERSIONS = ("sum-v3", "sum-v4", "sum-v5")
-
-
 def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED_RUN,
-                            prompt_versions: tuple[str, ...] = ROUND_PROMPT_VERSIONS, model: str = DEFAULT_MODEL,
+                            prompts: Mapping[str, PromptPair] = PROMPT_VERSIONS, model: str = DEFAULT_MODEL,
                             factory: BackendFactory | None = None) -> DataFrame:
     """Resummarize and retest the remaining failures round after round until
-    accuracy stops improving or the prompt versions run out.
+    accuracy stops improving or the prompts run out.
 
     Each round takes the run's still-wrong, undisputed tickets, reuses a
     stored summary for the round's prompt version where one exists, makes
@@ -288,7 +289,6 @@ def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED
     current.write.parquet(f"{out}/round_0")
     current = spark.read.parquet(f"{out}/round_0")
     disputed = pp.disputed_tickets(t.reviews)
-    texts = pp.current_tickets(t.tickets).where(~is_blank("text")).select("ticket_id", "text")
     menus = inf.compile_menus(t.taxonomy_sheet)
 
     def accuracy(df):
@@ -297,18 +297,18 @@ def prompt_iteration_rounds(spark: SparkSession, root: str, run_id: str = FAILED
 
     n, m = accuracy(current)
     rounds = [(0, None, 0, 0, n, m)]
-    for r, version in enumerate(prompt_versions, start=1):
+    for r, (version, pair) in enumerate(prompts.items(), start=1):
         round_dir = f"{out}/round_{r}_work"
         failing = current.where(~F.col("match")).join(disputed, "ticket_id", "left_anti").select("ticket_id")
         stored = pp.latest_summaries(t.summaries.where(F.col("prompt_version") == version), ["ticket_id"])
         reused = failing.join(stored.select("ticket_id", "summary"), "ticket_id")
-        targets = failing.join(texts, "ticket_id")
-        made = resume_summaries(spark, targets, stored.select("ticket_id"), factory, version, model, store,
-                                round_dir)
+        missing = failing.join(stored, "ticket_id", "left_anti")
+        made = resume_summaries(spark, missing, t.tickets, t.summaries, factory, version, model, store, round_dir, pair)
         fresh = made.where(F.col("summary").isNotNull()).select("ticket_id", "summary")
         round_summaries = reused.withColumn("_reused", F.lit(True)).unionByName(
             fresh.withColumn("_reused", F.lit(False)))
-        result, _ = inf.cascade(round_summaries, factory, menus, t.crosswalk, round_dir, carry=["_reused"])
+        result, _ = inf.cascade(round_summaries, factory, menus, t.crosswalk, round_dir, carry=["_reused"],
+                                prompt=pair.classifier)
         retested = with_alias(result, t.aliases, "level_2_category_2", "new_prediction").select(
             "ticket_id", "new_prediction")
         merged = current.join(retested, "ticket_id", "left").withColumn(

@@ -99,8 +99,8 @@ FROM cur GROUP BY category_2
 
 def class_quota(spark: SparkSession, root: str, target: int = sm.DEFAULT_TARGET) -> DataFrame:
     """Eligible classes and rows, and the per-class quota of a balanced sample."""
-    eligible = _eligible(Tables(spark, root))
-    agg = eligible.agg(F.count_distinct("category_2").alias("classes"), F.count(F.lit(1)).alias("rows"))
+    t = Tables(spark, root)
+    agg = pp.eligible_keys(t.tickets, t.crosswalk).agg(F.count_distinct("category_2").alias("classes"), F.count(F.lit(1)).alias("rows"))
     return agg.select(
         "classes", "rows",
         F.when(F.col("classes") > 0, F.floor(F.lit(target) / F.col("classes")).cast("long")).alias("quota"),
@@ -185,7 +185,8 @@ FROM eligible QUALIFY rank_in_class <= 1
 
 def sample_exact(spark: SparkSession, root: str, n: int = sm.DEFAULT_TARGET, seed: int = sm.DEFAULT_SEED) -> DataFrame:
     """Exactly n tickets with a transcript, uniformly and repeatably."""
-    cur = pp.current_tickets(Tables(spark, root).tickets).where(F.col("text").isNotNull())
+    narrow = Tables(spark, root).tickets.select("ticket_id", "exported_at", F.col("text").isNotNull().alias("_has_text"))
+    cur = pp.current_tickets(narrow).where("_has_text")
     return sm.top_n(cur.select("ticket_id"), n, sm.draw_key(seed), "draw_rank")
 
 

@@ -24,6 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from triagekit.functions.text import sanitize_text
 
 NULL_MARK = "\u0000"
+# Cells that spreadsheet exports write for a missing value.
+NULL_TOKENS = ("", "N/A", "NA", "n/a", "NULL", "null", "None", "NaN", "nan")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _COMMON = {
@@ -49,17 +51,19 @@ def sanitize_strings(df: DataFrame) -> DataFrame:
     """Apply the line-end rule to every string column."""
     return df.select(
         *[
-            sanitize_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            sanitize_text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
             for f in df.schema.fields
         ]
     )
 
 
-def write_csv_quoted(df: DataFrame, path: str, sanitize: bool = False, mode: str = "errorifexists") -> None:
-    """Write headed CSV files with every field quoted."""
+def write_csv_quoted(df: DataFrame, path: str, sanitize: bool = False, mode: str = "errorifexists",
+                     null_value: str = NULL_MARK) -> None:
+    """Write headed CSV files with every field quoted. Exports for other tools
+    pass an empty ``null_value``; they cannot tell a null from an empty string."""
     if sanitize:
         df = sanitize_strings(df)
-    df.write.mode(mode).options(**_COMMON).option("quoteAll", True).csv(path)
+    df.write.mode(mode).options(**_COMMON).options(quoteAll=True, nullValue=null_value).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType,
@@ -96,6 +100,22 @@ def read_csv_columns(spark: SparkSession, path: str, schema: StructType, columns
     return read_csv(spark, path, schema).select(*columns)
 
 
+def read_named_columns(spark: SparkSession, path: str, columns: dict[str, str],
+                       null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Read the columns named in ``columns`` (header name to type), wherever they stand.
+
+    A cell that is exactly one of ``null_tokens`` is null; other cells stay as
+    they are. A name that the header lacks is an error.
+    """
+    header = spark.read.options(**_COMMON).option("multiLine", True).csv(path)
+    missing = set(columns) - set(header.columns)
+    if missing:
+        raise ValueError(f"{path} has no columns {sorted(missing)}")
+    cells = {name: F.col(f"`{name}`") for name in columns}
+    return header.select(*[
+        F.when(~cell.isin(*null_tokens), cell).cast(columns[name]).alias(name) for name, cell in cells.items()])
+
+
 def hadoop_fs(spark: SparkSession, folder: str):
     """The JVM, the file system of ``folder`` and its path there."""
     jvm = spark.sparkContext._jvm

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from triagekit.operators.predictions import match_expr, with_alias
 from triagekit.sources.csv_io import hadoop_fs
 
 
@@ -36,17 +37,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_predictions(predictions: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def write_predictions(predictions: DataFrame, out_dir: str, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write all predictions once, then the mismatching rows derived from the
-    written table (a null on either side is a mismatch).
+    written table (a null on either side is a mismatch; an alias of the true
+    label is not).
 
     Returns readers for both tables.
     """
     spark = predictions.sparkSession
     all_path, wrong_path = f"{out_dir}/predictions", f"{out_dir}/mismatches"
     written = materialize(predictions, all_path)
-    wrong = written.where(~F.coalesce(F.col("gt_category_2") == F.col("level_2_category_2"), F.lit(False)))
-    write_parquet(wrong, wrong_path)
+    named = with_alias(written, aliases, "level_2_category_2", "_prediction")
+    write_parquet(named.where(~match_expr("gt_category_2", "_prediction")).drop("_prediction"), wrong_path)
     return written, spark.read.parquet(wrong_path)
 
 
