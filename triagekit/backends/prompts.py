@@ -49,6 +49,8 @@ def _classifier_for(sections: str) -> str:
     )
 
 
+DEFAULT_PROMPTS = PromptPair(SUMMARY_PROMPT, CLASSIFIER_PROMPT)
+
 # Prompts by the version that stored summaries carry.
 PROMPT_VERSIONS = {
     "sum-v3": PromptPair(SUMMARY_PROMPT_V3, _classifier_for("the problem and then at the concern")),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from triagekit.backends.base import BackendFactory
 from triagekit.backends.offline import keyword_factory
-from triagekit.backends.prompts import PROMPT_VERSIONS, PromptPair
+from triagekit.backends.prompts import DEFAULT_PROMPTS, PROMPT_VERSIONS, PromptPair
 from triagekit.functions.text import percent
 from triagekit.operators import evaluation as ev
 from triagekit.operators import inference as inf
@@ -136,7 +136,7 @@ def retest_trusted(spark: SparkSession, root: str, prompt_version: str = RERUN_P
     out = new_run_dir(spark, "retest_trusted")
     carry = ["gt_category_1", "gt_category_2", "gt_department", "summary"]
     result, log = inf.cascade(rows, _factory(factory), inf.compile_menus(t.taxonomy_sheet), t.crosswalk, out,
-                              carry=carry, prompt=PROMPT_VERSIONS[prompt_version].classifier)
+                              carry=carry, prompt=PROMPT_VERSIONS.get(prompt_version, DEFAULT_PROMPTS).classifier)
     predictions = result.select("ticket_id", *carry[:3], "summary", "level_1", "level_2", "level_2_category_2",
                                 F.col("tokens").alias("token_count"))
     written, _ = write_predictions(predictions, out, t.aliases)
