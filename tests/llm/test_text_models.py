@@ -59,6 +59,14 @@ def test_perplexity_equals_plain_counts(spark):
             assert got[i] == pytest.approx(want[i])
 
 
+def test_every_trusted_text_counts(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, "en", " ".join(rng.choices(WORDS, k=9))) for i in range(200)], "doc_id long, lang string, text string")
+    few, many = (spark.range(n).selectExpr("id AS doc_id", "1 AS quality") for n in (200, 4_000_000))
+    few, many = (sorted(quality_model.judge_quality(docs, labels).collect()) for labels in (few, many))
+    assert [tuple(r) for r in many] == [pytest.approx(tuple(r)) for r in few]
+
+
 def test_noise_is_rejected_and_good_text_kept(spark):
     rng = random.Random(4)
     rows, labels = [], []

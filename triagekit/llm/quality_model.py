@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from triagekit.llm.tables import prepare, read, staged
 
 ORDER = 4
-# Trusted documents whose ids are sent to every task (8 bytes each) to find their texts.
-TRUSTED_ROWS = 1_000_000
 # Share of a language's trusted documents that lies below its threshold, and the room above it.
 QUANTILE = 0.99
 ROOM = 1.25
@@ -169,10 +167,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE
     """
     prepare(docs.sparkSession)
     texts = docs.select("doc_id", F.col("lang").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    trusted = labels.where("quality > 0").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-    trusted = staged(trusted, "trusted")
+    trusted = staged(labels.where("quality > 0").select("doc_id").distinct(), "trusted")
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(HELD_OUT)) == 0
-    learned = texts.join(F.broadcast(trusted.where(~held_out)), "doc_id", "left_semi")
+    # Hashing the ids spares the texts a sort.
+    learned = texts.join(trusted.where(~held_out).hint("shuffle_hash"), "doc_id", "left_semi")
     counts = staged(count_sequences(learned), "sequences")
     scored = staged(perplexities(texts, counts), "perplexity")
     calibration = scored.join(trusted.where(held_out), "doc_id", "left_semi")
