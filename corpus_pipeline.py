@@ -28,11 +28,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once if its row repeats.
 
-    Rows without an id stay, one for each text.
+    Rows without an id, and rows that share one, stay once for each text.
     """
     copies = near_duplicate_groups(docs, shingle_words=3, max_bits=2).where("doc_id <> component_id").select("doc_id")
-    own = docs.withColumn("_own", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256))))
-    return own.join(copies, "doc_id", "left_anti").dropDuplicates(["_own"]).select(*docs.columns)
+    own = docs.withColumn("_text", F.sha2("text", 256))
+    return own.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,8 +45,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Bring sources to their target weights: documents beyond a budget go, those that it needs again repeat."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    mixed = mix_sources(docs, with_rows=True).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

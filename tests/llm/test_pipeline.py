@@ -25,6 +25,19 @@ def test_odd_rows_pass_and_copies_go(spark, scratch):
     kept = {p.doc_id for p in pieces}
     assert 100 not in kept
     assert len(kept & set(range(40))) > 30
+    assert None in kept
+
+
+def test_rows_with_one_id_or_none_keep_their_texts(spark, scratch):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(60)) for _ in range(6)]
+    rows = [(doc_id, t, "en", "web", len(t), "x") for doc_id, t in zip((1, 1, 2, None, None, 3), texts)]
+    docs = spark.createDataFrame(rows + rows[:1] + rows[3:4], DOCS)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(rows, DOCS).collect()))
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, scratch)  # a lone source is taken one and a half times
+    assert mixed.columns == kept.columns
+    assert {(r.doc_id, r.text) for r in mixed.collect()} == {row[:2] for row in rows}
 
 
 def test_empty_table(spark, scratch):

@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
-                most_passes: float = MOST_PASSES, seed: int = SEED) -> DataFrame:
+                most_passes: float = MOST_PASSES, seed: int = SEED, with_rows: bool = False) -> DataFrame:
     """Decide how many words of each document of ``docs(doc_id, source, text)`` the mix takes.
 
     Returns ``doc_id``, ``size`` (words of the text, 0 for null), ``source_size``,
@@ -61,11 +61,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     documents: a document cut by the budget counts from half its words on).
     A source's ``taken`` add up to its target, rounded. A null source is a source
     of its own. The choice depends on ids, sizes and ``seed`` alone, so reruns
-    agree; repeated rows are documents of their own.
+    agree; repeated rows are documents of their own. ``with_rows`` adds the row of
+    ``docs`` that was decided on as ``document``, since ids may be null or repeat.
     """
     work_root(docs.sparkSession)
+    row = ["document"] if with_rows else []
     sized = staged(docs.select(
-        "doc_id", F.col("source").cast("string"),
+        "doc_id", *(F.struct(*docs.columns).alias(name) for name in row), F.col("source").cast("string"),
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")), "mixing")
     keyed = sized.withColumn("key", F.xxhash64("doc_id", F.lit(seed))).withColumn("range", F.shiftright("key", 52))
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
@@ -76,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
         .withColumnsRenamed({"source": "name", "range": "part"})
     )
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *map(F.xxhash64, row)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
@@ -87,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         .join(offsets, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("part")))
         .withColumn("before", F.col("running") + F.col("offset"))
         .select("doc_id", "size", "source_size", "target", (passes * F.col("size") + last).cast("long").alias("taken"),
-                (passes + F.when((F.col("size") > 0) & (2 * last >= F.col("size")), 1).otherwise(0)).cast("int").alias("copies"))
+                (passes + F.when((F.col("size") > 0) & (2 * last >= F.col("size")), 1).otherwise(0)).cast("int").alias("copies"), *row)
     )
 
 
