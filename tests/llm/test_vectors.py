@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from triagekit.llm.vector_dedup import near_duplicate_vectors
 from triagekit.llm.vector_search import nearest_neighbours
@@ -60,6 +61,20 @@ def test_neighbours_equal_all_pairs(spark):
             assert [found[query, k][0] for k in range(1, 6)] == [i for i in range(6) if i != query][:5]
 
 
+@pytest.mark.parametrize("equal", [0, 2000, 3000])
+def test_most_neighbours_of_loose_vectors_are_found(spark, equal):
+    rows = (np.random.default_rng(5).standard_normal((6000, 32)) + 0.7).astype("f4")
+    rows[:equal] = 1  # amid the others, so that searches meet the copies early
+    near = cosines(rows)
+    np.fill_diagonal(near, -2)
+    fifth = np.sort(near, axis=1)[:, -5]
+    queries = [q for q in range(3000, 6000, 15) if not equal or fifth[q] > near[q, 0] + 1e-9]
+    assert len(queries) > 100
+    asked = spark.createDataFrame([(q,) for q in queries], "vec_id long")
+    got = nearest_neighbours(table(spark, rows), asked).collect()
+    assert sum(near[r.query_id, r.vec_id] >= fifth[r.query_id] - 1e-9 for r in got) >= 0.95 * 5 * len(queries)
+
+
 def test_empty_and_unusable_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(empty).count() == 0

@@ -2,8 +2,8 @@
 
 Both halves of every vector are quantised with a codebook of their own, and a
 vector is filed under its pair of centroids. A query visits pairs in the order
-of their summed distance until they hold enough entries, and the entries found
-are ranked by exact cosine. Entries live in blocks of bounded size, so a pair
+of their summed distance until they hold enough different vectors, and the entries
+found are ranked by exact cosine. Entries live in blocks of bounded size, so a pair
 that holds a large share of all vectors is spread over many tasks.
 """
 
@@ -23,7 +23,7 @@ NEIGHBOURS = 5
 CENTROIDS = 64
 # Vectors that the codebooks are fitted on; all vectors are filed.
 SAMPLE_ROWS = 20_000
-# Share of all entries that a query ranks, and the least number. Vectors without any clusters, the
+# Different vectors that a query ranks, as a share of all entries, and the least number. Vectors without any clusters, the
 # hardest case, need this share for nine of ten true neighbours; clustered ones need far less.
 SHARE = 0.45
 LEAST_ENTRIES = 1000
@@ -106,9 +106,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                                              ["vec_id", "vector", "cell"])
 
     filed = staged(packed.mapInArrow(file, "vec_id long, vector binary, cell long"), "index")
-    entries = np.zeros((CENTROIDS, CENTROIDS), np.int64)
-    for row in filed.groupBy("cell").count().collect():  # at most CENTROIDS squared rows
-        entries[divmod(row.cell, CENTROIDS)] = row["count"]
+    entries, different = np.zeros((2, CENTROIDS, CENTROIDS), np.int64)
+    vectors_once = filed.groupBy("cell", F.xxhash64("vector")).agg(F.count("*").alias("n"))
+    for row in vectors_once.groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("once")).collect():  # at most CENTROIDS squared rows
+        entries[divmod(row.cell, CENTROIDS)], different[divmod(row.cell, CENTROIDS)] = row.n, row.once
     # Blocks of about BLOCK_ROWS entries: small cells share one, large cells are cut into several.
     parts = np.maximum(1, -(-entries.ravel() // BLOCK_ROWS))
     filled = np.cumsum(np.where(parts == 1, entries.ravel(), 0)) // BLOCK_ROWS
@@ -124,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
             rows, out = unit(matrix(batch.column(1))), []
             near = [distances(part, book) for part, book in zip((rows[:, :half], rows[:, half:]), books)]
             for i, (vec_id, vector, turn_no) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 3)))):
-                cells = np.array([a * CENTROIDS + b for a, b in visited_cells(near[0][i], near[1][i], entries, enough)])
+                cells = np.array([a * CENTROIDS + b for a, b in visited_cells(near[0][i], near[1][i], different, enough)])
                 seen = np.zeros(CENTROIDS**2, bool)
                 seen[cells] = True
                 blocks = {int(first_block[c]) + p for c in cells for p in range(parts[c])}
