@@ -114,13 +114,14 @@ def test_interrupted_stage_resumes_without_repeating_calls(spark, scratch):
     try:
         with pytest.raises(Exception):
             run(scripted_factory({}, crash=("row 37",)))
-        answered_before = spark.read.parquet(f"{journal}/*/*.parquet").count()
+        answered_before = spark.read.json(f"{journal}/*/*.jsonl").count()
         assert 0 < answered_before < 40
         got = run(scripted_factory({}))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    journal_rows = spark.read.parquet(f"{journal}/*/*.parquet")
-    assert journal_rows.count() == 40 and journal_rows.select("request_key").distinct().count() == 40
+    journal_rows = spark.read.json(f"{journal}/*/*.jsonl")
+    assert journal_rows.count() == 40 and journal_rows.select("request").distinct().count() == 40
+    assert journal_rows.select(F.input_file_name()).distinct().count() <= 8  # one for each attempt of a task
     assert sorted(r.ticket_id for r in got) == list(range(40)) and all(r.reply == "UNKNOWN" for r in got)
 
 
@@ -174,8 +175,8 @@ def test_stopped_run_repeats_no_answered_call(spark, sf001, scratch):
     got = jobs.incremental_inference(spark, sf001, store=f"{scratch}/store",
                                      factory=scripted_factory({}, default="SECOND"))
     assert {r.summary for r in got.select("summary").distinct().collect()} == {"FIRST", "SECOND"}
-    calls = spark.read.parquet(f"{scratch}/store_replies/*/*/*/*/*.parquet")
-    assert calls.count() == calls.select("request_key").distinct().count() == got.count() == pending.count()
+    calls = spark.read.json(f"{scratch}/store_replies/*/*/*/*/*.jsonl")
+    assert calls.count() == calls.select("request").distinct().count() == got.count() == pending.count()
 
 
 def test_resummarizing_twice_adds_nothing(spark, sf001, scratch):
@@ -203,3 +204,59 @@ def test_prompts_are_not_shuffled(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "a long prompt" not in plan
     assert plan.index("Join") < plan.index("RepartitionByExpression")  # menus join rows already spread
+
+
+def test_replies_are_recorded_as_they_arrive_and_read_along(scratch):
+    from triagekit.backends.journal import CALL_ROWS, Journal
+
+    reply = {"text": "t", "error": None}
+    for attempt in range(2):  # replies of a group arrive in any order; the second attempt was cut off in a line
+        book = Journal(f"file://{scratch}", 0, 1)
+        for start in range(attempt * 500, attempt * 500 + 500, CALL_ROWS):
+            for at in reversed(range(start, min(start + CALL_ROWS, attempt * 500 + 500))):
+                book.record(at, f"r{at}", reply)
+    book.file.write(b'{"at": 1000, "request"')
+    later = Journal(f"file://{scratch}", 0, 1)
+    seen = []
+    for first in range(0, 1000, 10):
+        known = later.known(first, first + 9)
+        seen += sorted(known, key=lambda r: int(r[1:]))
+        assert len(later.waiting) <= 11
+    assert seen == [f"r{at}" for at in range(1000)]
+
+
+def test_journal_addresses_that_python_can_open():
+    from triagekit.backends.journal import python_address
+
+    assert python_address("s3a://bucket/a%20b") == "s3://bucket/a%20b"
+    assert python_address("wasbs://box@store.blob.core.windows.net/x") == "abfss://box@store.dfs.core.windows.net/x"
+    assert python_address("dbfs:///work/x") == "file:///dbfs/work/x"
+    assert python_address("file:///tmp/x") == "file:///tmp/x"
+    with pytest.raises(ValueError, match="triagekit.model.journal"):
+        python_address("swift://box/x")
+
+
+def test_journal_in_another_folder(spark, scratch):
+    from triagekit.backends.stage import JOURNAL_KEY
+
+    rows = spark.createDataFrame([(1, "x")], "ticket_id BIGINT, text STRING")
+    spark.conf.set(JOURNAL_KEY, f"{scratch}/elsewhere")
+    try:
+        inf.summarize(rows, scripted_factory({}), f"{scratch}/run")
+    finally:
+        spark.conf.unset(JOURNAL_KEY)
+    assert spark.read.json(f"{scratch}/elsewhere/*/*/*.jsonl").count() == 1
+
+
+def test_default_run_repeats_no_call(spark, sf0001):
+    first = jobs.incremental_inference(spark, sf0001, model="m-default", factory=scripted_factory({}, default="FIRST"))
+    again = jobs.incremental_inference(spark, sf0001, model="m-default", factory=scripted_factory({}, default="SECOND"))
+    assert first.count() == again.count() > 0
+    assert {r.summary for r in again.select("summary").distinct().collect()} == {"FIRST"}
+
+
+def test_failing_ticket_with_an_empty_text_is_summarized(spark, scratch):
+    ids, tickets, none = _chats(spark, {1: "chat", 2: "", 3: None})
+    run = lambda name, **kw: {r.ticket_id for r in jobs.resume_summaries(
+        spark, ids, tickets, none, scripted_factory({}), "sum-v3", "m", f"{scratch}/{name}", f"{scratch}/run-{name}", **kw).collect()}
+    assert run("a") == {1} and run("b", empty=True) == {1, 2}

@@ -12,7 +12,7 @@ so clients, connections and rate limiters never travel through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Protocol
 
 import pandas as pd
@@ -27,6 +27,9 @@ REPLY_DDL = (
 
 
 class Backend(Protocol):
+    """A backend may also have ``arriving(requests)``, which yields the position
+    and the reply (a dictionary) of each request as soon as it is answered."""
+
     def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
         """One reply row per request row, in the same order."""
 
@@ -46,6 +49,11 @@ def reply_frame(rows: list[dict]) -> pd.DataFrame:
     return frame
 
 
+def in_order(replies: Iterable[tuple[int, dict]]) -> pd.DataFrame:
+    """Arrived replies as one frame in the order of their requests."""
+    return reply_frame([reply for _, reply in sorted(replies, key=lambda r: r[0])])
+
+
 class Factory:
     """A picklable backend factory: ``Factory(cls, **kwargs)()`` builds ``cls(**kwargs)``."""
 

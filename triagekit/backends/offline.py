@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 
-from triagekit.backends.base import Factory, count_tokens, reply_frame
+from triagekit.backends.base import Factory, count_tokens, in_order
 
 _WORD = re.compile(r"[^\W_]+", re.UNICODE)
 UNKNOWN = "UNKNOWN"
@@ -47,10 +48,9 @@ class KeywordBackend:
                 best, best_hits = option, hits
         return best, best_hits
 
-    def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for system, user, options, cap in zip(requests["system"], requests["user"], requests["options"],
-                                              requests["max_tokens"]):
+    def arriving(self, requests: pd.DataFrame) -> Iterator[tuple[int, dict]]:
+        for i, (system, user, options, cap) in enumerate(zip(requests["system"], requests["user"], requests["options"],
+                                                             requests["max_tokens"])):
             user = user or ""
             if options is None:
                 text = self._summary(user, int(cap))
@@ -62,10 +62,11 @@ class KeywordBackend:
                     text = label
             prompt = count_tokens(system) + count_tokens(user)
             completion = count_tokens(text)
-            rows.append({"text": text, "model": self.model, "prompt_tokens": prompt, "completion_tokens": completion,
-                         "total_tokens": prompt + completion, "created": self.clock, "received": self.clock,
-                         "error": None})
-        return reply_frame(rows)
+            yield i, {"text": text, "model": self.model, "prompt_tokens": prompt, "completion_tokens": completion,
+                      "total_tokens": prompt + completion, "created": self.clock, "received": self.clock, "error": None}
+
+    def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
+        return in_order(self.arriving(requests))
 
 
 class ScriptedBackend:
@@ -83,22 +84,23 @@ class ScriptedBackend:
         self.crash = set(crash)
         self.model = model
 
-    def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for system, user, options in zip(requests["system"], requests["user"], requests["options"]):
+    def arriving(self, requests: pd.DataFrame) -> Iterator[tuple[int, dict]]:
+        for i, (system, user, options) in enumerate(zip(requests["system"], requests["user"], requests["options"])):
             first = options[0] if options is not None and len(options) else ""
             if user in self.crash:
                 raise RuntimeError(f"backend crashed on {user!r}")
             if user in self.fail:
-                rows.append({"text": None, "model": self.model, "prompt_tokens": None, "completion_tokens": None,
-                             "total_tokens": None, "created": 0, "received": None, "error": "scripted failure"})
+                yield i, {"text": None, "model": self.model, "prompt_tokens": None, "completion_tokens": None,
+                          "total_tokens": None, "created": 0, "received": None, "error": "scripted failure"}
                 continue
             text = self.replies.get(f"{user}|{first}", self.replies.get(user, self.default))
             prompt = count_tokens(system) + count_tokens(user)
-            rows.append({"text": text, "model": self.model, "prompt_tokens": prompt,
-                         "completion_tokens": count_tokens(text), "total_tokens": prompt + count_tokens(text),
-                         "created": 0, "received": 0, "error": None})
-        return reply_frame(rows)
+            yield i, {"text": text, "model": self.model, "prompt_tokens": prompt,
+                      "completion_tokens": count_tokens(text), "total_tokens": prompt + count_tokens(text),
+                      "created": 0, "received": 0, "error": None}
+
+    def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
+        return in_order(self.arriving(requests))
 
 
 def keyword_factory(model: str = "chat-small", reply_format: str = "label"):

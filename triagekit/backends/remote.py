@@ -12,13 +12,13 @@ from __future__ import annotations
 import json
 import time
 import urllib.request
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from urllib.error import HTTPError
 
 import pandas as pd
 
-from triagekit.backends.base import Factory, reply_frame
+from triagekit.backends.base import Factory, in_order
 
 Transport = Callable[[str, dict, dict, float], dict]
 
@@ -77,11 +77,15 @@ class ChatCompletionsBackend:
         return {"text": None, "model": self.model, "prompt_tokens": None, "completion_tokens": None,
                 "total_tokens": None, "created": created, "received": None, "error": error}
 
-    def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
-        work = list(zip(requests["system"], requests["user"], requests["max_tokens"]))
+    def arriving(self, requests: pd.DataFrame) -> Iterator[tuple[int, dict]]:
+        work = zip(requests["system"], requests["user"], requests["max_tokens"])
         with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
-            rows = list(pool.map(lambda r: self._one(*r), work))
-        return reply_frame(rows)
+            calls = {pool.submit(self._one, *r): position for position, r in enumerate(work)}
+            for call in as_completed(calls):
+                yield calls[call], call.result()
+
+    def complete(self, requests: pd.DataFrame) -> pd.DataFrame:
+        return in_order(self.arriving(requests))
 
 
 def chat_completions_factory(url: str, model: str, **kwargs):

@@ -8,10 +8,9 @@ Rules the stage follows, because Catalyst does not know a call is expensive:
   with the function, and child menus are joined to the spread rows.
 * Rows that need no call (no menu to choose from, nothing to summarize) pass
   through inside the function; the stage is never guarded by ``when``.
-* Each task appends its replies to a journal on shared storage, a few at a
-  time. A retried task, or a restarted run given the same journal, reads its
-  partition's journal first and repeats no answered call; failed calls are
-  made again.
+* Each task appends every reply to a journal on shared storage as it arrives.
+  A retried task, or a restarted run given the same journal, reads along in it
+  and repeats no answered call; failed calls are made again.
 * Callers write the stage output once and read it back before branching.
 """
 
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagekit.backends.base import REPLY_COLUMNS, REPLY_DDL, BackendFactory
+from triagekit.backends.journal import CALL_ROWS, Journal, python_address
 from triagekit.sources.csv_io import hadoop_fs
 
 _SHIPPED: set[str] = set()
@@ -38,9 +38,9 @@ _SHIPPED: set[str] = set()
 # backend's per-task concurrency it sets the request rate against a service.
 PARTITIONS_KEY = "triagekit.model.partitions"
 
-# Calls whose replies are written to the journal together; a lost executor
-# repeats at most this many for each task.
-JOURNAL_ROWS = 16
+# Session setting for a folder that holds the journals instead of the session's
+# shared folder, for storage that only Spark can open.
+JOURNAL_KEY = "triagekit.model.journal"
 
 
 def ship_package(spark) -> None:
@@ -94,48 +94,27 @@ def _request_key(keys: list, system, user, options, cap) -> str:
     return h.hexdigest()
 
 
-class _Journal:
-    """Replies received by earlier attempts of one partition."""
-
-    def __init__(self, root: str | None, partition: int, partitions: int):
-        self.dir = None
-        self.known: dict[str, dict] = {}
-        if not root:
-            return
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        self.fs, base = pafs.FileSystem.from_uri(root)
-        self.dir = f"{base}/part-{partition:05d}-of-{partitions:05d}"
-        self.fs.create_dir(self.dir, recursive=True)
-        for info in self.fs.get_file_info(pafs.FileSelector(self.dir)):
-            if info.is_file and info.base_name.endswith(".parquet"):
-                for row in pq.read_table(info.path, filesystem=self.fs).to_pylist():
-                    if row["error"] is None:
-                        self.known[row["request_key"]] = row
-
-    def record(self, frame: pd.DataFrame) -> None:
-        if self.dir is None or frame.empty:
-            return
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        name = uuid.uuid4().hex
-        tmp, final = f"{self.dir}/.{name}.tmp", f"{self.dir}/{name}.parquet"
-        pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), tmp, filesystem=self.fs)
-        self.fs.move(tmp, final)
-
-
 def _open_journal(spark, path: str, partitions: int) -> tuple[str, int]:
     """The journal's address for executors, and the number of partitions to use:
     that of the unfinished run which began it, so each task finds its replies."""
+    elsewhere = spark.conf.get(JOURNAL_KEY, None)
+    if elsewhere:
+        path = f"{elsewhere.rstrip('/')}/{hashlib.sha1(path.encode()).hexdigest()}"
     _, fs, folder = hadoop_fs(spark, path)
     begun = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
     uri = fs.makeQualified(folder).toUri()
-    address = f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getRawPath()}"
+    address = python_address(f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getRawPath()}")
     return address, int(begun[0].rsplit("-", 1)[1]) if begun else partitions
 
 
+def _arriving(backend, request: pd.DataFrame):
+    """Replies by position, each as soon as the backend has it."""
+    if hasattr(backend, "arriving"):
+        yield from backend.arriving(request)
+    else:
+        yield from enumerate(backend.complete(request)[list(REPLY_COLUMNS)].to_dict("records"))
+
+
 def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], system: str, user: str,
                max_tokens: int, options: Sequence[str] | None = None, menus: DataFrame | None = None,
                menu_of: str | None = None, carry: Sequence[str] = (), journal: str | None = None,
@@ -168,24 +147,27 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
     out_schema = StructType([df.schema[c] for c in passed] + [StructType.fromDDL("called BOOLEAN")[0]] + reply_fields)
 
     spread = df.select(*passed, F.col(user).alias("_request"), *([F.col(menu_of).alias("_menu_of")] if menu_of else []))
-    spread = spread.repartition(tasks, *keys)
+    spread = spread.withColumn("_at", F.xxhash64(*keys)).repartition(tasks, *keys)
     by_row = menus is not None
     if by_row:
         # One menu for each parent of the label sheet; the parents themselves fit in a prompt.
         lookup = menus.select(F.col("parent").alias("_parent"), F.col("menu").alias("_menu"),
                               F.col("options").alias("_options"))
         spread = spread.join(F.broadcast(lookup), F.col("_menu_of") == F.col("_parent"), "left")
+    if journal:
+        spread = spread.sortWithinPartitions("_at")
     fixed = None if options is None else list(options)
 
     def run(batches):
         from pyspark import TaskContext
 
         backend = factory()
-        book = _Journal(journal, TaskContext.get().partitionId(), tasks)
+        book = Journal(journal, TaskContext.get().partitionId(), tasks)
         for batch in batches:
             batch = batch.reset_index(drop=True)
             size = len(batch)
             keys_by_row = list(zip(*[batch[k].tolist() for k in keys]))
+            places = batch["_at"].tolist()
             users = [_plain(u) for u in batch["_request"].tolist()]
             systems, choices = [system] * size, [fixed] * size
             needs = [u is not None for u in users]
@@ -195,18 +177,19 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
                 needs = [n and _plain(p) is not None for n, p in zip(needs, batch["_parent"].tolist())]
             rkeys = [_request_key(list(keys_by_row[i]), systems[i], users[i], choices[i], max_tokens) if needs[i] else None
                      for i in range(size)]
-            replies = {k: book.known.pop(k) for k in set(rkeys) if k in book.known}
+            known = book.known(places[0], places[-1]) if size else {}
+            replies = {k: known[k] for k in set(rkeys) if k in known}
             waiting = list({k: i for i, k in enumerate(rkeys) if needs[i] and k not in replies}.items())
-            for start in range(0, len(waiting), JOURNAL_ROWS):
-                group = waiting[start:start + JOURNAL_ROWS]
+            for start in range(0, len(waiting), CALL_ROWS):
+                group = waiting[start:start + CALL_ROWS]
                 request = pd.DataFrame({
                     "system": [systems[i] for _, i in group], "user": [users[i] for _, i in group],
                     "options": [choices[i] for _, i in group], "max_tokens": [max_tokens] * len(group),
                 })
-                got = backend.complete(request)[list(REPLY_COLUMNS)].to_dict("records")
-                records = [{c: _plain(v) for c, v in rec.items()} for rec in got]
-                book.record(pd.DataFrame([{"request_key": k, **rec} for (k, _), rec in zip(group, records)]))
-                replies.update((k, rec) for (k, _), rec in zip(group, records))
+                for position, reply in _arriving(backend, request):
+                    key, i = group[position]
+                    replies[key] = {c: _plain(reply[c]) for c in REPLY_COLUMNS}
+                    book.record(places[i], key, replies[key])
             out = batch[passed].copy()
             out["called"] = needs
             for c in REPLY_COLUMNS:
@@ -215,5 +198,6 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
                     values = pd.array([None if v is None else int(v) for v in values], dtype="Int64")
                 out["reply" if c == "text" else c] = values
             yield out
+        book.close()
 
     return spread.mapInPandas(run, schema=out_schema)

@@ -87,7 +87,8 @@ def classify_scored(rows: DataFrame, factory: BackendFactory, menus: Menus, out_
 
 def cascade(rows: DataFrame, factory: BackendFactory, menus: Menus, crosswalk: DataFrame, out_dir: str,
             keys=("ticket_id",), user: str = "summary", carry=(), prompt: str = CLASSIFIER_PROMPT,
-            tidy_replies: bool = False) -> tuple[DataFrame, DataFrame]:
+            tidy_replies: bool = False, known_parent: str | None = None,
+            journal: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parent first, then a child from that parent's menu, then the crosswalk.
 
     A level-1 reply equal to a parent gets a second call with its child menu
@@ -97,21 +98,24 @@ def cascade(rows: DataFrame, factory: BackendFactory, menus: Menus, crosswalk: D
     ``carry`` columns) and the call log of both stages. Rows whose ``user``
     text is null (a failed summary) make no call. ``tidy_replies`` trims
     replies and puts them in upper case before they are looked up; otherwise
-    they are taken as they came.
+    they are taken as they came. Rows whose column ``known_parent`` names a parent
+    are asked for the child alone. A ``journal`` that outlives the run lets a
+    restarted one reuse its replies.
     """
     carry = [c for c in carry if c not in keys]
-    keys = list(keys)
+    keys, journal = list(keys), journal or out_dir
+    known = F.col(known_parent) if known_parent else F.lit(None).cast("string")
 
     def label(reply):
         return F.upper(trim_space(reply)) if tidy_replies else F.col(reply)
 
     first = call_model(
-        rows.withColumn("_user", F.col(user)), factory, keys=keys,
-        system=prompt.replace("{context}", menus.level1_text), user=user, max_tokens=LABEL_CAP,
-        options=menus.level1_options, carry=["_user", *carry], journal=f"{out_dir}/journal_level_1",
+        rows.withColumns({"_user": F.col(user), "_known": known, "_asked": F.when(known.isNull(), F.col(user))}), factory,
+        keys=keys, system=prompt.replace("{context}", menus.level1_text), user="_asked", max_tokens=LABEL_CAP,
+        options=menus.level1_options, carry=["_user", "_known", *carry], journal=f"{journal}/journal_level_1",
     )
     first = _write(first.select(
-        *keys, "_user", *carry, label("reply").alias("level_1"), F.col("called").alias("called_1"),
+        *keys, "_user", *carry, F.coalesce("_known", label("reply")).alias("level_1"), F.col("called").alias("called_1"),
         F.col("model").alias("model_1"), F.col("created").alias("created_1"), F.col("received").alias("received_1"),
         F.col("prompt_tokens").alias("prompt_1"), F.col("completion_tokens").alias("completion_1"),
         F.col("total_tokens").alias("total_1"), F.col("error").alias("error_1")), f"{out_dir}/level_1")
@@ -120,7 +124,7 @@ def cascade(rows: DataFrame, factory: BackendFactory, menus: Menus, crosswalk: D
     second = call_model(
         first, factory, keys=keys, system=prompt, user="_user", max_tokens=LABEL_CAP, menus=menus.level2,
         menu_of="level_1", carry=stage1_cols + carry,
-        journal=f"{out_dir}/journal_level_2",
+        journal=f"{journal}/journal_level_2",
     )
     joined = _write(second, f"{out_dir}/level_2")
     effective = F.when(F.col("called"), label("reply")).otherwise(F.col("level_1"))

@@ -60,10 +60,11 @@ def attach_tickets(tickets: DataFrame, keys: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["ticket_id"], [F.col("exported_at").desc()])
 
 
-def transcribed_keys(tickets: DataFrame) -> DataFrame:
+def transcribed_keys(tickets: DataFrame, empty: bool = False) -> DataFrame:
     """``(ticket_id, exported_at)`` of current tickets whose transcript is not
-    null or empty, found without moving any transcript."""
-    narrow = tickets.select("ticket_id", "exported_at", F.coalesce(F.col("text") != "", F.lit(False)).alias("_has_text"))
+    null, nor empty unless ``empty`` ones count, found without moving any transcript."""
+    has_text = F.col("text").isNotNull() if empty else F.coalesce(F.col("text") != "", F.lit(False))
+    narrow = tickets.select("ticket_id", "exported_at", has_text.alias("_has_text"))
     return current_tickets(narrow).where("_has_text").drop("_has_text")
 
 

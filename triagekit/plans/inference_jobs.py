@@ -24,7 +24,7 @@ from triagekit.operators.predictions import match_expr, scored_runs, with_alias
 from triagekit.operators.ranking import rank_large_groups
 from triagekit.plans.common import Tables
 from triagekit.plans.ticket_jobs import draw_balanced_sample
-from triagekit.session import new_run_dir
+from triagekit.session import new_run_dir, reply_folder
 from triagekit.sources.csv_io import hadoop_fs
 from triagekit.sources.sinks import append_rows, materialize, path_exists, write_predictions, write_report_tables
 
@@ -165,7 +165,7 @@ def resummarize_failures(spark: SparkSession, root: str, run_id: str = FAILED_RU
     gt = ["gt_category_1", "gt_department", "gt_category_2"]
     out = new_run_dir(spark, "resummarize_failures")
     done = resume_summaries(spark, failing, t.tickets, t.summaries, _factory(factory, model), prompt_version, model,
-                            summary_table or f"{out}/summary_table", out, carry=[*gt, "text"])
+                            summary_table or f"{out}/summary_table", out, carry=[*gt, "text"], empty=True)
     return done.select("ticket_id", *gt, "text", "summary", F.col("total_tokens").alias("token_count"))
 
 
@@ -185,24 +185,27 @@ def _journal_of(spark: SparkSession, store: str, prompt_version: str, model: str
 
 def resume_summaries(spark: SparkSession, targets: DataFrame, tickets: DataFrame, summaries: DataFrame,
                      factory: BackendFactory, prompt_version: str, model: str, store: str, run_dir: str,
-                     prompts: PromptPair | None = None, carry: Sequence[str] = ()) -> DataFrame:
+                     prompts: PromptPair | None = None, carry: Sequence[str] = (), empty: bool = False,
+                     journal: str | None = None) -> DataFrame:
     """Summarize those ``targets`` (ticket ids) that have no summary yet in
     ``summaries`` or ``store``, and append the new rows to ``store``.
 
     Pending tickets are settled on ids before any transcript moves. A run that
     stopped midway reuses the replies it received; running again after success
     adds nothing. Failed calls are appended with a null summary and stay
-    unfinished. ``carry`` names columns of ``targets``, or ``text``, to return.
+    unfinished. ``carry`` names columns of ``targets``, or ``text``, to return;
+    with ``empty``, tickets whose transcript is an empty text are summarized too.
+    ``journal`` is where replies are kept, by default beside ``store``.
     """
     done_before = finished_tickets(summaries, prompt_version, model)
     if path_exists(spark, store):
         done_before = done_before.unionByName(finished_tickets(spark.read.parquet(store), prompt_version, model))
     pending = materialize(
-        targets.join(pp.transcribed_keys(tickets), "ticket_id").join(done_before, "ticket_id", "left_anti"),
+        targets.join(pp.transcribed_keys(tickets, empty), "ticket_id").join(done_before, "ticket_id", "left_anti"),
         f"{run_dir}/pending")
     prompt = (prompts or PROMPT_VERSIONS[prompt_version]).summary
     done = inf.summarize(pp.attach_text(tickets, pending), factory, run_dir, prompt=prompt, carry=carry,
-                         journal=_journal_of(spark, store, prompt_version, model))
+                         journal=journal or _journal_of(spark, store, prompt_version, model))
     new = done.select("ticket_id", *carry, F.lit(prompt_version).alias("prompt_version"), F.lit(model).alias("model"),
                       "summary", "prompt_tokens", "completion_tokens", "total_tokens", "error")
     append_rows(new.drop(*carry).withColumn("written_at", F.localtimestamp()), store)
@@ -213,11 +216,17 @@ def incremental_inference(spark: SparkSession, root: str, prompt_version: str =
                           model: str = DEFAULT_MODEL, factory: BackendFactory | None = None,
                           store: str | None = None) -> DataFrame:
     """Restart a stopped summarization run: summarize only tickets not yet
-    finished for this prompt version and model, and append them."""
+    finished for this prompt version and model, and append them to ``store``.
+
+    Without a store the rows go to a new table, and replies are kept where the
+    next run over the same tables finds them.
+    """
     t = Tables(spark, root)
     run_dir = new_run_dir(spark, "incremental_inference")
+    kept = None if store else f"{reply_folder(spark, 'incremental_inference', root)}/{prompt_version}/{model}"
     new = resume_summaries(spark, t.tickets.select("ticket_id").distinct(), t.tickets, t.summaries,
-                           _factory(factory, model), prompt_version, model, store or f"{run_dir}/summary_table", run_dir)
+                           _factory(factory, model), prompt_version, model, store or f"{run_dir}/summary_table", run_dir,
+                           journal=kept)
     return new.select("ticket_id", "prompt_version", "model", "summary", "total_tokens")
 
 

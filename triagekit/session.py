@@ -9,6 +9,7 @@ behave like a cluster with its own shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -49,6 +50,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def reply_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Where ``job`` keeps the model's replies for the tables in ``root``, the same in every run."""
+    return f"{work_root(spark)}/{job}/replies-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def local_session(app: str = "triagekit", cores: int | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (used by the CLI)."""
     n = cores or os.cpu_count() or 4
