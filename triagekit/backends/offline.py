@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 
@@ -26,18 +26,27 @@ class KeywordBackend:
     many as the request allows; a classification picks
     the option with the most label-word hits (earliest wins a tie) or
     ``UNKNOWN``. With ``reply_format='json'`` the label comes as
-    ``{"category": ..., "confidence": ...}``."""
+    ``{"category": ..., "confidence": ...}``. With ``headings`` a summary deals
+    its words out to one section each, every word as an item."""
 
     def __init__(self, model: str = "chat-small", reply_format: str = "label",
-                 clock: int = 0):
+                 clock: int = 0, headings: Sequence[str] = ()):
         self.model = model
         self.reply_format = reply_format
         self.clock = clock
+        self.headings = headings
 
     def _summary(self, user: str, cap: int) -> str:
         words = list(dict.fromkeys(user.split()))
+        if self.headings:
+            cap = max(0, cap // 2 - sum(len(h.split()) for h in self.headings))  # headings and hyphens count too
         kept = set(sorted(words, key=len, reverse=True)[:cap])
-        return " ".join(w for w in words if w in kept)
+        words = [w for w in words if w in kept]
+        if self.headings:
+            share = -(-len(words) // len(self.headings))
+            dealt = [words[i * share:(i + 1) * share] for i in range(len(self.headings))]
+            return "\n".join(f"{h}:" + "".join(f" - {w}" for w in part) for h, part in zip(self.headings, dealt))
+        return " ".join(words)
 
     def _label(self, user: str, options) -> tuple[str, int]:
         words = {w.lower() for w in _WORD.findall(user or "")}
@@ -103,9 +112,9 @@ class ScriptedBackend:
         return in_order(self.arriving(requests))
 
 
-def keyword_factory(model: str = "chat-small", reply_format: str = "label"):
+def keyword_factory(model: str = "chat-small", reply_format: str = "label", headings: Sequence[str] = ()):
     """A picklable factory for :class:`KeywordBackend`."""
-    return Factory(KeywordBackend, model=model, reply_format=reply_format)
+    return Factory(KeywordBackend, model=model, reply_format=reply_format, headings=headings)
 
 
 def scripted_factory(replies: dict[str, str], **kwargs):

@@ -1,5 +1,6 @@
 """Prompt templates. ``{context}`` marks where a menu is placed."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 SUMMARY_PROMPT = (
@@ -53,7 +54,7 @@ DEFAULT_PROMPTS = PromptPair(SUMMARY_PROMPT, CLASSIFIER_PROMPT)
 
 # Prompts by the version that stored summaries carry.
 PROMPT_VERSIONS = {
-    "sum-v3": PromptPair(SUMMARY_PROMPT_V3, _classifier_for("the problem and then at the concern")),
+    "sum-v3": PromptPair(SUMMARY_PROMPT_V3, _classifier_for("the identified problem and then at the primary concern")),
     "sum-v4": PromptPair(
         "Summarize the support chat below for a classifier. Use these sections:\n"
         "Problem: the fault behind the contact, with the product or service it concerns.\n"
@@ -69,3 +70,22 @@ PROMPT_VERSIONS = {
         "If the chat holds several faults, keep the one that caused the contact.",
         _classifier_for("the problem and then at the relevant department")),
 }
+
+# Summary formats to compare on the same tickets, each with the classifier prompt that reads it.
+COMPARED_PROMPTS = {
+    "sum-v1": DEFAULT_PROMPTS,
+    "sum-v2": PromptPair(
+        "Summarize the support chat below for a classifier. Use these sections:\n"
+        "Primary Concern: what the customer asks for.\n"
+        "Identified Problem: the fault behind the contact.\n"
+        "Use only facts stated in the chat.",
+        _classifier_for("the identified problem and then at the primary concern")),
+    "sum-v3": PROMPT_VERSIONS["sum-v3"],
+}
+
+
+def sections_prompt(headings: Sequence[str], lists: Sequence[str] = ()) -> str:
+    """A summary prompt that asks for the given sections, those in ``lists`` as items."""
+    lines = "".join(f"{h}:{' one item per line, each after a hyphen' if h in lists else ''}\n" for h in headings)
+    return ("Summarize the support chat below for the team that handles it. Write these sections, each begun by its "
+            f"heading and a colon:\n{lines}Use only facts stated in the chat and leave out sections it says nothing about.")

@@ -3,9 +3,13 @@ and the request text a classification call sends."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triagekit.functions.text import trim_space
+
 # An enclosing Markdown code fence with an optional language word.
 _FENCE = r"(?s)^```[A-Za-z0-9_+-]*[ \t]*\r?\n?(.*?)\s*```$"
 
@@ -102,6 +106,34 @@ def summary_section(c: Column | str, name: str) -> Column:
     raise KeyError(name)
 
 
+_SPACE = r"[\s\p{Z}\x{0B}\x{85}]"
+_LINE_END = r"[\n\r\x{0B}\x{0C}\x{85}\x{2028}\x{2029}]"
+
+
+def _raw_section(summary: Column, heading: str, headings: Sequence[str]) -> Column:
+    named = "|".join(rf"\Q{h}\E" for h in headings)
+    pattern = rf"(?isu)(?:^|(?<={_SPACE}))\Q{heading}\E:(.*?)(?=(?<={_SPACE})(?:{named}):|\z)"
+    return F.when(summary.rlike(pattern), F.regexp_extract(summary, pattern, 1))
+
+
+def section_text(c: Column | str, heading: str, headings: Sequence[str]) -> Column:
+    """The text under ``heading`` up to the next of ``headings``, trimmed; null when absent.
+
+    A heading counts in any case, at the start of the summary or after white
+    space, when a colon follows. The first of repeated headings counts.
+    """
+    return trim_space(_raw_section(_col(c), heading, headings))
+
+
+def section_items(c: Column | str, heading: str, headings: Sequence[str]) -> Column:
+    """The items under ``heading``, each begun by a hyphen that starts a line or stands
+    between white space; null when the heading is absent. Text before the first
+    item and empty items are left out."""
+    hyphen = rf"(?<={_LINE_END})-|(?<={_SPACE})-(?={_SPACE})"
+    parts = F.split(_raw_section(_col(c), heading, headings), hyphen)
+    return F.filter(F.transform(F.slice(parts, F.lit(2), F.size(parts)), trim_space), lambda item: item != "")
+
+
 def render_system_prompt(template: str, menu: Column | str) -> Column:
     """Place a menu into a template at its ``{context}`` placeholder.
 

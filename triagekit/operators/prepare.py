@@ -22,6 +22,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], most: int) -> DataFrame:
+    """The first ``most`` rows of each group in ``order``, numbered by ``_rn``."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= most)
+
+
 def current_tickets(tickets: DataFrame) -> DataFrame:
     """The latest export of each ticket (largest ``exported_at``)."""
     return latest_per_key(tickets, ["ticket_id"], [F.col("exported_at").desc()])

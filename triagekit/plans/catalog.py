@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from triagekit.plans import (
+    briefing_jobs,
     evaluation_jobs,
     inference_jobs,
     io_jobs,
+    learning_jobs,
     lookup_jobs,
+    repair_jobs,
+    review_jobs,
     taxonomy_jobs,
     text_jobs,
     ticket_jobs,
     trend_jobs,
     usage_jobs,
 )
+from triagekit.streaming import classification
 from triagekit.streaming import jobs as streaming_jobs
 
-_MODULES = (evaluation_jobs, inference_jobs, io_jobs, lookup_jobs, taxonomy_jobs, text_jobs, ticket_jobs,
-            trend_jobs, usage_jobs, streaming_jobs)
+_MODULES = (briefing_jobs, evaluation_jobs, inference_jobs, io_jobs, learning_jobs, lookup_jobs, repair_jobs, review_jobs,
+            taxonomy_jobs, text_jobs, ticket_jobs, trend_jobs, usage_jobs, classification, streaming_jobs)
 
 _HELPERS = {"run_classification", "failing_tickets", "resume_summaries", "finished_tickets", "score_predictions", "ingest_batch",
             "merge_tickets", "merge_reviews", "draw_balanced_sample", "lookup_entries", "publish_lookups", "load_lookups",

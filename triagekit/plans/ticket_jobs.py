@@ -275,28 +275,28 @@ WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\p{{Z}}\\x{{0B}}\\x{{85}}
 """
 
 
-def upsert_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the monthly exports into one stored table with a row per ticket_id."""
-    return merge_tickets(Tables(spark, root).tickets, f"{new_run_dir(spark, 'upsert_tickets')}/tickets")
+def upsert_tickets(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the monthly exports into ``table`` (default: a new one), which holds a row per ticket_id."""
+    return merge_tickets(Tables(spark, root).tickets, table or f"{new_run_dir(spark, 'upsert_tickets')}/tickets")
 
 
 def merge_tickets(exports: DataFrame, table_dir: str) -> DataFrame:
     """Merge exports into the ticket table in ``table_dir``; the latest export of a ticket wins."""
-    return merge_rows(exports.select(*TICKET_COLUMNS), table_dir, pp.current_tickets)
+    return merge_rows(exports.select(*TICKET_COLUMNS), table_dir, ["ticket_id"], pp.current_tickets)
 
 
 UPSERT_TICKETS_SQL = CURRENT_TICKETS_SQL + "SELECT * FROM cur"
 
 
-def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Each ticket's current review mark, merged into a stored review table."""
-    stored = merge_reviews(Tables(spark, root).reviews, f"{new_run_dir(spark, 'upsert_reviews')}/reviews")
+def upsert_reviews(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Each ticket's current review mark, merged into ``table`` (default: a new one)."""
+    stored = merge_reviews(Tables(spark, root).reviews, table or f"{new_run_dir(spark, 'upsert_reviews')}/reviews")
     return pp.current_reviews(stored).select("ticket_id", "wrong_gt", "reviewer", "reviewed_at", "disputed")
 
 
 def merge_reviews(marks: DataFrame, table_dir: str) -> DataFrame:
     """Merge review marks into the table in ``table_dir``; the latest mark of a ticket wins."""
-    return merge_rows(marks, table_dir, pp.current_reviews)
+    return merge_rows(marks, table_dir, ["ticket_id"], pp.current_reviews)
 
 
 CURRENT_REVIEWS_SQL = """

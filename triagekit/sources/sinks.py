@@ -6,7 +6,8 @@ Stage outputs are written once and read back, so that expensive upstream work
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from triagekit.operators.predictions import match_expr, with_alias
 from triagekit.sources.csv_io import hadoop_fs
 
+# Folder prefix of a merged table's buckets, and the file that lists where their current rows are.
+_BUCKET = "_bucket"
+_STATE = "_current"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported file system."""
@@ -85,21 +90,58 @@ def read_versions(spark: SparkSession, table_dir: str, version_col: str = "run_i
     return spark.read.schema(StructType(fields)).parquet(table_dir)
 
 
-def merge_rows(batch: DataFrame, table_dir: str, winners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _merged_state(spark: SparkSession, table_dir: str) -> tuple[int, dict]:
+    """The number of the next version of a merged table, and where each bucket's current rows are."""
+    jvm, fs, folder = hadoop_fs(spark, table_dir)
+    versions = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    following = int(versions[-1][1:]) + 1 if versions else 0
+    for version in reversed(versions):
+        state = folder.suffix(f"/{version}/{_STATE}")
+        if fs.exists(state):
+            stream = fs.open(state)
+            try:
+                return following, json.loads(jvm.java.lang.String(stream.readAllBytes(), "UTF-8"))
+            finally:
+                stream.close()
+    return following, {}
+
+
+def read_merged(spark: SparkSession, table_dir: str, schema: StructType, only: Sequence[int] | None = None) -> DataFrame:
+    """The current rows of a table kept by :func:`merge_rows`, or those of ``only`` some buckets."""
+    current = _merged_state(spark, table_dir)[1].get("current", {})
+    paths = [f"{table_dir}/{version}/{_BUCKET}={bucket}" for bucket, version in current.items()
+             if only is None or int(bucket) in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_rows(batch: DataFrame, table_dir: str, keys: Sequence[str], winners: Callable[[DataFrame], DataFrame],
+               buckets: int = 32) -> DataFrame:
     """Merge ``batch`` into the table in ``table_dir`` and return the stored result.
 
-    ``winners`` keeps one row per key. Each merge writes the whole table as a
-    new numbered version, and only versions that were written to the end are
-    read, so a stopped merge leaves the table as it was. Merging a batch again,
-    or an older one late, changes nothing. One merge runs at a time.
+    ``winners`` keeps one row per value of ``keys``. Rows are filed in ``buckets``
+    by a hash of their keys (a table keeps the number it began with), and a merge
+    writes only the buckets that its batch has rows for, as a new numbered version.
+    The file written last says where each bucket's current rows are, so a stopped
+    merge leaves the table as it was. Merging a batch again, or an older one late,
+    changes nothing. One merge runs at a time.
     """
     spark = batch.sparkSession
-    _, fs, folder = hadoop_fs(spark, table_dir)
-    versions = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
-    done = [v for v in versions if fs.exists(folder.suffix(f"/{v}/_SUCCESS"))]
-    rows = spark.read.schema(batch.schema).parquet(f"{table_dir}/{done[-1]}").unionByName(batch) if done else batch
-    path = f"{table_dir}/v{int(versions[-1][1:]) + 1 if versions else 0:09d}"
-    return materialize(winners(rows).select(*batch.columns), path)
+    number, state = _merged_state(spark, table_dir)
+    total = state.get("buckets", buckets)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(total)).cast("int")
+    touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+    stored = read_merged(spark, table_dir, batch.schema, touched)
+    merged = winners(stored.unionByName(batch)).select(*batch.columns, bucket.alias(_BUCKET))
+    version = f"v{number:09d}"
+    merged.hint("rebalance", F.col(_BUCKET)).write.partitionBy(_BUCKET).parquet(f"{table_dir}/{version}")
+    state = {"buckets": total, "current": state.get("current", {}) | {str(b): version for b in touched}}
+    _, fs, folder = hadoop_fs(spark, f"{table_dir}/{version}")
+    begun = folder.suffix(f"/{_STATE}-begun")
+    stream = fs.create(begun)
+    stream.write(bytearray(json.dumps(state).encode()))
+    stream.close()
+    fs.rename(begun, folder.suffix(f"/{_STATE}"))
+    return read_merged(spark, table_dir, batch.schema)
 
 
 def write_partitioned_by_rank(df: DataFrame, path: str, rank_col: str = "pair_rank") -> None:

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from triagekit.operators.prepare import latest_per_key
 from triagekit.sources.csv_io import hadoop_fs
@@ -55,9 +56,10 @@ def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | N
     return best
 
 
-def _log(spark: SparkSession, table_dir: str) -> DataFrame:
+def _log(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
     snap = _latest_snapshot(spark, table_dir)
-    log = spark.read.parquet(table_dir)
+    reader = spark.read.schema(StructType([*schema, StructField(BATCH_COL, LongType())])) if schema else spark.read
+    log = reader.parquet(table_dir)
     if snap is None:
         return log
     upto, path = snap
@@ -66,10 +68,18 @@ def _log(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                 newest_first: Sequence[Column] | None = None) -> DataFrame:
-    """The newest row per key (by batch id unless an order is given)."""
+                 newest_first: Sequence[Column] | None = None, schema: StructType | None = None,
+                 before: int | None = None) -> DataFrame:
+    """The newest row per key (by batch id unless an order is given).
+
+    A table that may hold no rows yet needs its ``schema``. With ``before``, only
+    batches before that one count.
+    """
     order = list(newest_first) if newest_first else [F.col(BATCH_COL).desc()]
-    return latest_per_key(_log(spark, table_dir), list(keys), order).drop(BATCH_COL)
+    log = _log(spark, table_dir, schema)
+    if before is not None:
+        log = log.where(F.col(BATCH_COL) < F.lit(before))
+    return latest_per_key(log, list(keys), order).drop(BATCH_COL)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str],
