@@ -26,7 +26,7 @@ _MODULES = (briefing_jobs, evaluation_jobs, inference_jobs, io_jobs, learning_jo
 _HELPERS = {"run_classification", "failing_tickets", "resume_summaries", "finished_tickets", "score_predictions", "ingest_batch",
             "merge_tickets", "merge_reviews", "draw_balanced_sample", "lookup_entries", "publish_lookups", "load_lookups",
             "level1_menu_text", "render_prompt_sql", "start_run_accuracy", "read_run_accuracy",
-            "start_usage_rollup", "read_usage_rollup", "start_ticket_intake", "read_intake", "rollup_from_calls"}
+            "start_usage_rollup", "read_usage_rollup", "start_ticket_intake", "read_intake"}
 
 
 def jobs() -> dict:

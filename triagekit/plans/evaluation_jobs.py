@@ -255,26 +255,24 @@ def confusion_review(spark: SparkSession, root: str) -> DataFrame:
 
     Publishes the full mismatch pair table and one partition of rows per top
     pair. Ranking inside a pair is range-partitioned, so a pair holding most
-    of the rows is still spread over many tasks.
+    of the rows is still spread over many tasks; it moves keys and confidences
+    only, and the summaries join the ranks as they are written.
     """
     scored = _scored(spark, root)
     out = new_run_dir(spark, "confusion_review")
     totals = materialize(ev.pair_totals(scored), f"{out}/pair_totals")
     ev.pair_report(totals).where(F.col("report") == "mismatch").write.parquet(f"{out}/mismatch_pairs")
     top = ev.top_pairs(totals, REVIEW_DEPTH)
-    rows = materialize(ev.rows_of_pairs(scored, top).select(
-        "pair_rank", "pair", "run_id", "row_no", "ticket_id", "gt_category_1", "gt_department",
-        "gt_category_2", "prediction", "summary",
-        confidence_of("level_1_scored").alias("level_1_confidence"),
-        confidence_of("level_2_scored").alias("level_2_confidence"),
-    ), f"{out}/pair_rows_unranked")
-    ranked = rank_large_groups(
-        rows,
+    rows = ev.rows_of_pairs(scored, top).withColumns({
+        "level_1_confidence": confidence_of("level_1_scored"), "level_2_confidence": confidence_of("level_2_scored")})
+    ranks = rank_large_groups(
+        rows.select("pair_rank", "run_id", "row_no", "level_1_confidence", "level_2_confidence"),
         ["pair_rank"],
         [F.col("level_2_confidence").asc_nulls_last(), F.col("level_1_confidence").asc_nulls_last(),
          F.col("run_id").asc(), F.col("row_no").asc()],
         out="row_rank",
-    ).withColumn("row_rank", F.col("row_rank").cast("int"))
+    ).select("run_id", "row_no", F.col("row_rank").cast("int"))
+    ranked = rows.dropDuplicates(["run_id", "row_no"]).join(ranks, ["run_id", "row_no"])
     cols = ["pair_rank", "pair", "row_rank", "run_id", "row_no", "ticket_id", "gt_category_1",
             "gt_department", "gt_category_2", "prediction", "summary", "level_1_confidence",
             "level_2_confidence"]

@@ -67,6 +67,11 @@ def _log(spark: SparkSession, table_dir: str, schema: StructType | None = None)
     return spark.read.parquet(path).unionByName(newer)
 
 
+def read_log(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """All rows written so far, repeats included, except what a snapshot has condensed."""
+    return _log(spark, table_dir, schema).select(*schema.names)
+
+
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str],
                  newest_first: Sequence[Column] | None = None, schema: StructType | None = None,
                  before: int | None = None) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triagekit.functions.text import is_blank
 from triagekit.operators.predictions import scored_runs
+from triagekit.operators.usage import distinct_calls, usage_rollup
 from triagekit.plans.common import Tables
 from triagekit.session import new_run_dir
 from triagekit.sources.tables import table_schema
-from triagekit.streaming.changes import compact, file_stream, read_current, table_files, write_batch
+from triagekit.streaming.changes import compact, file_stream, read_current, read_log, table_files, write_batch
 
 INTAKE_COLUMNS = ["ticket_id", "exported_at", "text", "category_1", "category_2", "department"]
 
@@ -63,39 +64,30 @@ def stream_run_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- usage rollup
 
-def _sum_present(values) -> F.Column:
-    present = F.filter(values, lambda v: v.isNotNull())
-    return F.when(F.size(present) > 0, F.aggregate(present, F.lit(0).cast("long"), lambda acc, v: acc + v))
-
+def start_usage_rollup(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
+                       file_glob: str | None = None, files_per_trigger: int | None = None,
+                       once: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """Take in call logs as they land, for :func:`read_usage_rollup` to add up.
 
-def rollup_from_calls(calls: F.Column) -> list[F.Column]:
-    """The usage rollup of one key from its set of distinct calls."""
-    received = F.filter(F.transform(calls, lambda c: c["received"]), lambda v: v.isNotNull())
-    created = F.array_min(F.transform(calls, lambda c: c["created"]))
-    last = F.array_max(received)
-    first = F.array_min(F.transform(calls, lambda c: F.struct(c["call_no"], c["created"], c["model"])))
-    return [
-        F.size(calls).cast("long").alias("calls"), created.alias("created"), last.alias("received"),
-        (last - created).alias("duration"),
-        _sum_present(F.transform(calls, lambda c: c["total_tokens"])).alias("total_tokens"),
-        first.getField("model").alias("model"),
-    ]
+    The stream keeps no state: each batch writes its distinct calls, and repeats
+    from other batches are dropped when the log is read, so a call counts however
+    late it comes. With ``compact_every``, every n-th batch also writes a snapshot
+    of the distinct calls so far."""
+    schema = table_schema("model_calls")
+    calls = file_stream(spark, source_dir, schema, file_glob, files_per_trigger)
 
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_batch(distinct_calls(df), batch_id, table_dir)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(df.sparkSession, table_dir, schema.names)
 
-def start_usage_rollup(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                       file_glob: str | None = None, files_per_trigger: int | None = None,
-                       once: bool = True) -> StreamingQuery:
-    """Roll call logs up per run and ticket as they land, identical repeated
-    rows counted once. State per key is its set of distinct calls."""
-    calls = file_stream(spark, source_dir, table_schema("model_calls"), file_glob, files_per_trigger)
-    record = F.struct(*[c for c in calls.columns if c not in ("run_id", "ticket_id")])
-    keyed = calls.groupBy("run_id", "ticket_id").agg(F.collect_set(record).alias("calls"))
-    rolled = keyed.select("run_id", "ticket_id", *rollup_from_calls(F.col("calls")))
-    return _run(rolled, lambda df, batch_id: write_batch(df, batch_id, table_dir), checkpoint, once=once)
+    return _run(calls, sink, checkpoint, mode="append", once=once)
 
 
 def read_usage_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current(spark, table_dir, ["run_id", "ticket_id"]).select(
+    """The usage of each ticket and run over all calls taken in so far."""
+    calls = read_log(spark, table_dir, table_schema("model_calls"))
+    return usage_rollup(calls).select(
         "run_id", "ticket_id", "calls", "created", "received", "duration", "total_tokens", "model")
 
 
