@@ -51,6 +51,23 @@ def test_removal_equals_counting_all_strings(spark, monkeypatch, crowd, chunk, s
     assert got == dict(enumerate(plain(texts)))
 
 
+def test_suffix_order_decides(spark, monkeypatch):
+    """Without the order, differing stretches of shared anchors hold no repeats."""
+    texts = texts_with_repeats()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = dict(enumerate(row[1] for row in plain(texts)))
+    monkeypatch.setattr(repeated_text, "_sorted_spans", lambda pieces: spark.createDataFrame([], "row long, first long, last long"))
+    got = {r.doc_id: r.n_removed for r in repeated_text.remove_repeats(docs).collect()}
+    assert all(got[i] <= want[i] for i in want) and sum(got.values()) < 0.9 * sum(want.values())
+
+
+def test_rows_travel_whole(spark):
+    rows = [(1, "b" * 300, "d", 2, "s", None), (2, "short", None, 3, "t", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, data string, n_bytes int, spans string, row string")
+    got = repeated_text.remove_repeats(docs, with_rows=True).collect()
+    assert sorted(tuple(r.document) for r in got) == rows and {r.doc_id: r.kept_text for r in got} == {1: "", 2: "short"}
+
+
 def test_short_chunks_give_the_same_passages():
     text = random.Random(2).randbytes(5000)
     held = list(repeated_text._chunks([1], [text]))

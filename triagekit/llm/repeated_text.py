@@ -6,9 +6,10 @@ is filed under an anchor: the 64-byte string in it with the smallest hash. Equal
 passages have equal anchors, and neighbouring passages mostly share one, so runs
 of them are filed as one stretch of text. Stretches that occur as a whole more
 than once are repeated throughout. Where stretches share an anchor but differ,
-near the edges of copied text, suffix sorting decides passage by passage. Anchors
-that very many different stretches share, as at the ends of a popular passage,
-are resolved by filing those stretches again under longer anchors.
+near the edges of copied text, all of them are suffix-sorted, and neighbours in
+that order decide passage by passage. Stretches of an anchor that very many
+share, as at the ends of a popular passage, are first filed again under longer
+anchors, which deals them out over more sorts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triagekit.llm.suffixes import suffix_array
 from triagekit.llm.tables import prepare, read, staged
@@ -174,21 +176,29 @@ def _runs(flags: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _sort_shard(table: pa.Table) -> pa.Table:
-    """Spans of the repeated passages among the pieces of a shard.
-
-    Only text around passages whose hash recurs in the shard needs sorting.
-    """
-    hashes = [passage_hashes(np.frombuffer(p, np.uint8))[2] for p in table["piece"].to_pylist()]
-    recurring = np.split(_recurring(np.concatenate(hashes)), np.cumsum([len(h) for h in hashes])[:-1])
-    parts = [(row, start + a, piece[a : b - 1 + PASSAGE_BYTES])
-             for row, start, piece, flags in zip(*(table[c].to_pylist() for c in ("row", "start", "piece")), recurring)
-             for a, b in zip(*_runs(flags))]
-    flags = repeated_in([piece for _, _, piece in parts])
-    out = [(row, start + a, start + b - 1 + PASSAGE_BYTES) for (row, start, _), found in zip(parts, flags) for a, b in zip(*_runs(found))]
+    """Spans of the repeated passages among the pieces of a shard."""
+    flags = repeated_in(table["piece"].to_pylist())
+    out = [(row, start + a, start + b - 1 + PASSAGE_BYTES)
+           for row, start, found in zip(table["row"].to_pylist(), table["start"].to_pylist(), flags) for a, b in zip(*_runs(found))]
     columns = zip(*out) if out else ([], [], [])
     return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "first", "last"])
 
 
+def _pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of the stretches ``wanted(row, from, passages, ...)`` as ``piece``, staged; ``from`` becomes ``start``."""
+    piece = F.expr(f"substring(data, int(from - start) + 1, passages + {PASSAGE_BYTES - 1})")
+    inside = f"from >= start AND from - start + passages + {PASSAGE_BYTES - 1} <= octet_length(data)"
+    kept = [c for c in wanted.columns if c not in ("row", "from", "passages")]
+    return staged(texts.join(wanted, "row").where(inside).select("row", F.col("from").alias("start"), *kept, piece.alias("piece")), "pieces")
+
+
+def _sorted_spans(pieces: DataFrame) -> DataFrame:
+    """Spans of the passages that suffix sorting finds twice among the pieces of an anchor."""
+    size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // SORTED_BYTES) or 1))
+    return pieces.groupBy(shard.alias("shard")).applyInArrow(_sort_shard, "row long, first long, last long")
+
+
 def repeated_spans(texts: DataFrame, filing: int = 0) -> DataFrame:
     """Where ``texts(row, start, data)`` hold passages that occur more than once, anywhere.
 
@@ -198,26 +208,26 @@ def repeated_spans(texts: DataFrame, filing: int = 0) -> DataFrame:
     """
     filed = staged(texts.select("row", "start", "data").mapInArrow(
         _file_stretches(ANCHOR_BYTES[filing]), "anchor long, digest long, row long, start long, passages int"), "filed")
-    anchors = filed.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ")).where("n > 1").drop("n")
-    shared = filed.join(anchors.hint("shuffle_hash"), "anchor")
+    # Written first, so that the join below may deal a common anchor out over several tasks.
+    anchors = staged(filed.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ")).where("n > 1").drop("n"), "anchors")
+    shared = staged(filed.join(anchors, "anchor"), "shared")
     span = ["row", F.col("start").alias("first"), (F.col("start") + F.col("passages") + PASSAGE_BYTES - 1).alias("last")]
     if ANCHOR_BYTES[filing] == PASSAGE_BYTES:
-        return shared.select(*span)
-    shared = staged(shared, "shared")
+        # Every passage is an anchor of its own: the sort compares two of each, and what it finds holds for all.
+        place = F.struct("row", "start", "passages")
+        two = shared.groupBy("anchor", "digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).select(
+            "anchor", "digest", F.explode(F.array("a", "b")).alias("at"))
+        pieces = _pieces(texts, two.select("anchor", "digest", "at.row", F.col("at.start").alias("from"), "at.passages"))
+        found = pieces.join(_sorted_spans(pieces), "row").where("first <= start AND start < last").select("anchor", "digest").distinct()
+        return shared.join(staged(found, "found"), ["anchor", "digest"]).select(*span)
     distinct = staged(shared.where("differ").groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "start", "passages")).alias("at")), "differing")
     copied = shared.where("differ").join(distinct.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
-    wanted = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("stretches")), "anchor").select(
-        "anchor", "stretches", "at.row", F.col("at.start").alias("from"), "at.passages")
-    piece = F.expr(f"substring(data, int(from - start) + 1, passages + {PASSAGE_BYTES - 1})")
-    pieces = staged(texts.join(wanted, "row").where(f"from >= start AND from - start + passages + {PASSAGE_BYTES - 1} <= octet_length(data)").select(
-        "row", F.col("from").alias("start"), "anchor", "stretches", piece.alias("piece")), "pieces")
+    pieces = _pieces(texts, distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("stretches")), "anchor").select(
+        "anchor", "stretches", "at.row", F.col("at.start").alias("from"), "at.passages"))
     few, crowded = pieces.where(F.col("stretches") <= CROWD), pieces.where(F.col("stretches") > CROWD)
-    size = few.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // SORTED_BYTES) or 1))
-    compared = few.groupBy(shard.alias("shard")).applyInArrow(_sort_shard, "row long, first long, last long")
-    found = shared.where("NOT differ").select(*span).union(copied.select(*span)).union(compared)
+    found = shared.where("NOT differ").select(*span).union(copied.select(*span)).union(_sorted_spans(few))
     if crowded.isEmpty():
         return found
     return found.union(repeated_spans(crowded.select("row", "start", F.col("piece").alias("data")), filing + 1))
@@ -253,12 +263,12 @@ def _strip(with_text: bool):
     return run
 
 
-def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, with_rows: bool = False, with_text: bool = True) -> DataFrame:
     """Remove every byte of ``docs(doc_id, text)`` that a repeated passage covers.
 
     All copies of a passage go, within one text or across texts; passages never
-    span two texts. Returns ``doc_id``, the ``carry`` columns, ``n_bytes``
-    (UTF-8), ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` (of the
+    span two texts. Returns ``doc_id``, with ``with_rows`` the whole row as
+    ``document``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` (of the
     other bytes, joined) and ``kept_text``, in which characters cut by a removal
     are dropped; it is null unless ``with_text``. Null texts are empty. Repeated
     rows are texts of their own, so nothing of them is left from 200 bytes on.
@@ -267,11 +277,12 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), with_text: bool
     data = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
     texts = docs.select(F.xxhash64("doc_id", data).alias("row"), F.lit(0).cast("long").alias("start"), data.alias("data"))
     spans = repeated_spans(texts).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
-    kept = ["doc_id", *carry]
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    rows = docs.select(*kept, F.xxhash64("doc_id", data).alias("row"), data.alias("data")).join(spans, "row", "left")
-    return rows.select(*kept, "data", "spans").mapInArrow(
-        _strip(with_text), f"{fields}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    whole = [F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if with_rows else []
+    rows = docs.select("doc_id", *whole, F.xxhash64("doc_id", data).alias("row"), data.alias("data"))
+    kept = rows.drop("row", "data")
+    added = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return rows.join(spans, "row", "left").select(*kept.columns, "data", "spans").mapInArrow(
+        _strip(with_text), StructType([*kept.schema, *added]))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
