@@ -40,5 +40,25 @@ def test_rows_with_one_id_or_none_keep_their_texts(spark, scratch):
     assert {(r.doc_id, r.text) for r in mixed.collect()} == {row[:2] for row in rows}
 
 
+def test_rows_sharing_an_id_are_judged_one_by_one(spark, scratch):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeinrst", k=5)) for _ in range(200)]
+    write = lambda: " ".join(rng.choices(words, k=80))
+    noise = "".join(rng.choices("#{}%$@!;=<>|~^", k=600))  # made up to look like nothing that is trusted
+    good, copied = write(), write()
+    names = "doc_id long, text string, lang string, source string, n_chars long, text_hash string, document string, data string, spans string"
+    own = ("s", 1, "h", "d", "x", "y")
+    rows = [(i, write(), "en", *own) for i in range(40)]
+    odd = [(900, good, "en", *own), (900, noise, "en", *own), (901, copied, "en", *own), (950, copied, "en", *own), (950, write(), "en", *own)]
+    spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame(rows + odd, names)
+    kept = corpus_pipeline.keep_good_text(spark, docs, scratch)
+    assert kept.columns == docs.columns and {r.text for r in kept.where("doc_id = 900").collect()} == {good}
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, kept, scratch)
+    assert once.columns == docs.columns and {tuple(r) for r in once.where("doc_id > 900").collect()} == {odd[2], odd[4]}
+    cut = corpus_pipeline.remove_repeated_passages(spark, once, scratch)
+    assert {tuple(r)[5:] for r in cut.collect()} == {own[2:]} and cut.columns == docs.columns
+
+
 def test_empty_table(spark, scratch):
     assert run(spark, scratch, []) == []

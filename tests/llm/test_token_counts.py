@@ -49,3 +49,14 @@ def test_whole_table(spark, data_dir, library):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
     got = {r.doc_id: r.n_tokens for r in token_counts.document_token_counts(spark, root).collect()}
     assert got == {i: len(library.encode(t)) for i, t in texts.items()}
+
+
+def test_remembered_words_are_bounded_by_their_size():
+    from triagekit.llm.wordcache import WordCache
+
+    cache = WordCache(10_000)
+    for i in range(100):
+        words = {f"{i}-{n}" + "x" * 300: n for n in range(10)}  # texts without spaces are one word each
+        cache.make_room(words)
+        cache.update(words)
+        assert sum(map(len, cache)) <= 10_000 and all(cache[w] == n for w, n in words.items())

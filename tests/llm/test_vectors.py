@@ -82,3 +82,28 @@ def test_empty_and_unusable_tables(spark):
     unusable = table(spark, np.zeros((0, 16)))
     assert near_duplicate_vectors(unusable).where("kept AND n_links = 0").count() == len(UNUSABLE)
     assert nearest_neighbours(unusable, unusable).count() == 0
+
+
+def test_vectors_of_other_lengths_meet_their_own_kind(spark):
+    rows = [(i, [1.0, float(i % 2), 0.0], "", "") for i in range(6)] + [(i, [1.0, 0.1], "", "") for i in (10, 12)] + [(11, [0.5], "", "")]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    groups = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect()}
+    assert groups == {i: (2, i % 2) for i in range(6)} | {10: (1, 10), 12: (1, 10), 11: (0, 11)}
+    near = {(r.query_id, r["rank"]): r.vec_id for r in nearest_neighbours(vectors, vectors.where("vec_id >= 10"), neighbours=1).collect()}
+    assert near == {(10, 1): 12, (12, 1): 10}
+
+
+def test_links_survive_deep_trees(spark):
+    """Pairs just above the similarity, in leaves far smaller than the table."""
+    random = np.random.default_rng(6)
+    rows = random.standard_normal((3000, 16))
+    rows /= np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+    aside = random.standard_normal((1500, 16))
+    aside -= (aside * rows[:1500]).sum(axis=1, keepdims=True) * rows[:1500]
+    aside /= np.sqrt((aside * aside).sum(axis=1, keepdims=True))
+    rows[1500:] = 0.91 * rows[:1500] + np.sqrt(1 - 0.91**2) * aside
+    close = cosines(rows.astype("f4")) >= 0.9
+    want = int(close.sum()) - len(rows)
+    got = near_duplicate_vectors(table(spark, rows.astype("f4")), trees=6, leaf_rows=200)
+    found = sum(r.n_links for r in got.collect())
+    assert 0.98 * want <= found <= want

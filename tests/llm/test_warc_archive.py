@@ -43,5 +43,14 @@ def test_record_lengths(spark, scratch):
         assert fields["WARC-Target-URI"] in ("http://a/1", "http://a/2", "", "http://a/X: 1", "http://b/", "http://c/")
 
 
+def test_pages_without_an_id_are_responses(spark, scratch):
+    pages = [(None, "http://d/", "same"), (4, "http://e/", "same"), (6, None, "same"), (None, None, None)]
+    got = describe_records(archive(spark, scratch, pages)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in got) == [
+        (0, 0, "response", None), (0, 4, "response", None), (4, 4, "response", None), (6, 4, "revisit", 4)]
+
+
 def test_empty_table(spark, scratch):
-    assert describe_records(archive(spark, scratch, PAGES[:1]).limit(0)).count() == 0
+    path = os.path.join(scratch, "archive")
+    write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert describe_records(read_archive(spark, path)).count() == 0

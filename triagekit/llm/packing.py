@@ -24,8 +24,8 @@ SEQUENCE_TOKENS = 1024
 # Remainders shorter than this are not cut further.
 SHORTEST_CUT = 16
 END_OF_DOCUMENT = 0
-# Words whose ids a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 700_000
+# Characters of the words whose ids a worker remembers; beyond it, the memory starts anew.
+REMEMBERED_CHARACTERS = 7_000_000
 # Pieces left over by all workers that one task may finish.
 LAST_TASK_PIECES = 1_000_000
 
@@ -60,7 +60,7 @@ class ByteLevelEncoder:
         self.words = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.begins = np.zeros(max(ranks.values()) + 1, bool)
         self.begins[[i for token, i in ranks.items() if token[:1] in b" \n"]] = True
-        self.first, self.later = WordCache(REMEMBERED_WORDS), WordCache(REMEMBERED_WORDS)
+        self.first, self.later = WordCache(REMEMBERED_CHARACTERS), WordCache(REMEMBERED_CHARACTERS)
 
     def _ids(self, words: set[str], space: str) -> dict[str, bytes | bool]:
         """The ids of each word; False for words that do not stand alone."""
@@ -89,7 +89,7 @@ class ByteLevelEncoder:
         for cache, space in ((self.first, ""), (self.later, " ")):
             fresh.append(self._ids(set(cache.missed), space))
             cache.missed = []
-            cache.make_room(len(fresh[-1]))
+            cache.make_room(fresh[-1])
             cache.update(fresh[-1])
         out = []
         for text, words, ids, new in zip(texts, split, parts, partial):

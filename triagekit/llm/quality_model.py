@@ -27,7 +27,8 @@ ROOM = 1.25
 HELD_OUT = 5
 # A text's cost is averaged with so many characters of typical cost, as short texts tell little.
 TYPICAL_CHARACTERS = 50
-BLOCK_DOCS = 8192
+# Text that travels as one block; a single longer text is a block's largest part.
+BLOCK_BYTES = 16 << 20
 # Sequences that a task collects before it passes on their counts.
 HELD_SEQUENCES = 4_000_000
 
@@ -120,9 +121,10 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     Blocks of documents are shuffled once; each sends its distinct sequences to
     the count tables and gets their costs back.
     """
-    blocks = max(1, -(-docs.count() // BLOCK_DOCS))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks))
-    placed = docs.select(block.alias("block"), "doc_id", "lang", "text").repartition(blocks, "block")
+    placed = docs.select(block.alias("block"), "doc_id", "lang", "text", F.xxhash64("text").alias("text_hash")).repartition(blocks, "block")
 
     def ask(batches):
         held: dict[int, list[np.ndarray]] = {}
@@ -144,24 +146,26 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
                 keys, n = _counted([sequences(text)])
                 found.append((int(n.sum()), float(np.exp(cost[np.searchsorted(grams, keys)] @ n / n.sum()))))
         lengths, values = zip(*found)
-        return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "length": pa.array(lengths, pa.int64()),
+        return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "text_hash": texts["text_hash"], "length": pa.array(lengths, pa.int64()),
                          "perplexity": pa.array(values, pa.float64())})
 
     asked = placed.mapInArrow(ask, "block long, gram long")
     costs = sequence_costs(asked.select("gram").distinct(), counts)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return placed.groupBy("block").cogroup(asked.join(costs, "gram").groupBy("block")).applyInArrow(
-        answer, f"doc_id {kind}, lang string, length long, perplexity double")
+        answer, f"doc_id {kind}, lang string, text_hash long, length long, perplexity double")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, room: float = ROOM) -> DataFrame:
     """Judge the texts of ``docs(doc_id, lang, text)`` by a model of those that ``labels(doc_id, quality)`` trusts.
 
-    Returns ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``accepted``.
+    Returns ``doc_id``, ``lang``, ``text_hash`` (XXH64 of the text, which tells rows
+    with one id apart), ``perplexity``, ``threshold`` and ``accepted``.
     The threshold of a language is the ``quantile`` of its trusted documents'
     perplexities times ``room``, taken from trusted documents that the model has
-    not seen. Short texts are judged as if typical text followed. Languages without trusted documents have none,
-    and their documents are accepted, as are all without any trusted text. A
+    not seen. Short texts are judged as if typical text followed. Languages in
+    which no trusted document was held out have no threshold, and their documents
+    are accepted, as are all without any trusted text. A
     null language is one of its own. Null and empty texts predict only their
     end and are judged alike; repeated rows are each judged.
     """
@@ -181,7 +185,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE
     limits = calibration.join(typical, same_language).groupBy("name", "typical").agg(
         (room * F.percentile_approx(judged, quantile, 10_000)).alias("threshold"))
     return scored.join(limits, same_language, "left").select(
-        "doc_id", "lang", "perplexity", "threshold", F.coalesce(judged <= F.col("threshold"), F.lit(True)).alias("accepted"))
+        "doc_id", "lang", "text_hash", "perplexity", "threshold", F.coalesce(judged <= F.col("threshold"), F.lit(True)).alias("accepted"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -49,17 +49,18 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long."""
+    """``doc_id``, ``text_hash`` (XXH64 of the text) and ``bits``, the fingerprint as a signed long."""
     prepare(docs.sparkSession)
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            texts = batch.column(2).cast(pa.binary()).to_pylist()
             values = np.array([fingerprint(t, shingle_words) for t in texts], "<u8").view("<i8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(values)], ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, bits long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce(text, F.lit(""))), text).mapInArrow(
+        run, "doc_id long, text_hash long, bits long")
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -89,8 +90,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """Group the documents of ``docs(doc_id, text)`` that chains of close fingerprints connect.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest ``doc_id`` of the group. Null, empty and
+    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits),
+    ``component_id``, the smallest ``doc_id`` of the group, and ``text_hash``
+    (XXH64 of the text, empty for null), which tells rows with one id apart. Null, empty and
     blank texts have fingerprint zero and group with each other. Documents with
     equal fingerprints are collapsed before any comparison, so a group of
     copies costs as much as one document. Rows with a null ``doc_id`` are
@@ -102,7 +104,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = connected_components(close_fingerprints(distinct.where("node IS NOT NULL"), max_bits))
     named = distinct.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -22,8 +22,8 @@ from triagekit.llm.tables import prepare, read
 from triagekit.llm.wordcache import WordCache
 
 TOKEN_LIMIT = 4096
-# Words whose counts a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+# Characters of the words whose counts a worker remembers; beyond it, the memory starts anew.
+REMEMBERED_CHARACTERS = 10_000_000
 _NONE = np.iinfo(np.int32).max
 _SPACED = re.compile(" *[^ ]+| +")
 
@@ -63,7 +63,7 @@ class PieceCounter:
         for s, i in self.ids.items():
             if len(s) == 1:
                 self.by_point[ord(s)] = i
-        self.known = WordCache(REMEMBERED_WORDS, blank=0)
+        self.known = WordCache(REMEMBERED_CHARACTERS, blank=0)
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged symbol of each pair; pairs that do not merge have the rank ``_NONE``."""
@@ -161,7 +161,7 @@ class PieceCounter:
             merged.update(zip(words, self.merge(["▁" + w.replace(" ", "▁") for w in words]).tolist()))
         for at, words in pending:
             counts[at] += sum(map(merged.__getitem__, words))
-        known.make_room(len(merged))
+        known.make_room(merged)
         known.update(merged)
         return counts
 

@@ -29,7 +29,7 @@ CLEAR = 5.0
 STEMS = (4, 5)
 # Grade 0 is clean; toxic texts are graded by how many telling features they hold.
 TOXIC_GRADES = 3
-REMEMBERED_WORDS = 700_000
+REMEMBERED_CHARACTERS = 7_000_000
 
 
 def word_features(word: str) -> list[int]:
@@ -156,7 +156,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     prepare(docs.sparkSession)
 
     def run(batches):
-        known = WordCache(REMEMBERED_WORDS)
+        known = WordCache(REMEMBERED_CHARACTERS)
         weight = model.weights
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -166,7 +166,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
                     if known.missed:
                         fresh = {w: tuple(f for f in word_features(w) if f in weight) or () for w in known.missed}
                         known.missed = []
-                        known.make_room(len(fresh))
+                        known.make_room(fresh)
                         known.update(fresh)
                         held.update(fresh.values())
                     held.discard(None)

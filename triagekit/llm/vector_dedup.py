@@ -10,6 +10,8 @@ Equal vectors go through all of this as one, which counts for as many as it is.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,21 +83,34 @@ def _paired(rows: DataFrame, blocks: Column) -> DataFrame:
         {"one": F.least("own", "other"), "two": F.greatest("own", "other")})
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY, trees: int = TREES,
+                           leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """Link the rows of ``vectors(vec_id, embedding)`` whose cosine is at least ``similarity``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable by links) and ``kept``,
     whether that is the row's own id. Vectors that :func:`packed_vectors` leaves
-    out have no links. Rows that repeat an id share one result.
+    out have no links, and vectors of different lengths never link. Rows that
+    repeat an id share one result. More ``trees`` find more of the links, larger
+    leaves too; both cost comparisons.
     """
-    every = packed_vectors(vectors).withColumn("same", F.md5("vector"))
+    linked = reduce(DataFrame.union, [_links(packed, similarity, trees, leaf_rows) for packed in packed_vectors(vectors)])
+    return (
+        vectors.select(F.col("vec_id").cast("long")).join(linked, "vec_id", "left")
+        .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    )
+
+
+def _links(every: DataFrame, similarity: float, tree_count: int, largest_leaf: int) -> DataFrame:
+    """``vec_id``, ``component`` and ``links`` of packed vectors of one length."""
+    every = every.withColumn("same", F.md5("vector"))
     copies = staged(every.groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "copies")
     packed = staged(every.join(copies, "same").where("vec_id = first").select("vec_id", "vector", "copies"), "distinct")
     total, fitted = packed.count(), sample(packed, SAMPLE_ROWS)
     margin = OVERLAP * np.sqrt(2 * (1 - similarity) / fitted.shape[1])
-    leaf_rows = max(8, LEAF_ROWS * len(fitted) / max(1, total))
-    trees = [Tree(fitted, leaf_rows, margin, seed) for seed in range(TREES)]
+    leaf_rows = max(8, largest_leaf * len(fitted) / max(1, total))
+    trees = [Tree(fitted, leaf_rows, margin, seed) for seed in range(tree_count)]
 
     def route(batches):
         for batch in batches:
@@ -132,12 +147,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
     classes = copies.withColumnRenamed("first", "vec_id").join(members, "vec_id", "left").join(counts, "vec_id", "left").select(
         "same", F.coalesce("component", "vec_id").alias("component"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    linked = every.select("vec_id", "same").join(classes, "same").drop("same")
-    return (
-        vectors.select(F.col("vec_id").cast("long")).join(linked, "vec_id", "left")
-        .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
-    )
+    return every.select("vec_id", "same").join(classes, "same").select("vec_id", "component", "links")
 
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:

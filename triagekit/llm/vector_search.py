@@ -10,6 +10,7 @@ that holds a large share of all vectors is spread over many tasks.
 from __future__ import annotations
 
 import heapq
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -88,12 +89,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     """The nearest rows of ``vectors(vec_id, embedding)`` to each vector whose id is in ``queries(vec_id)``.
 
     Nearness is the cosine in double precision; ties go to the smaller id, and a
-    vector is no neighbour of its own. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``. Vectors that :func:`packed_vectors` leaves out
+    vector is no neighbour of its own, nor are vectors of another length. Returns
+    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Vectors that :func:`packed_vectors` leaves out
     neither ask nor answer; with fewer candidates than ``neighbours``, all are returned.
     """
-    spark = vectors.sparkSession
-    packed = packed_vectors(vectors)
+    asking = queries.select(F.col("vec_id").cast("long")).distinct()
+    return reduce(DataFrame.union, [_nearest(packed, asking, neighbours, share) for packed in packed_vectors(vectors)])
+
+
+def _nearest(packed: DataFrame, queries: DataFrame, neighbours: int, share: float) -> DataFrame:
     fitted = sample(packed, SAMPLE_ROWS)
     half = fitted.shape[1] // 2
     books = [fit_codebook(part) for part in (fitted[:, :half], fitted[:, half:])] if len(fitted) else []
@@ -116,7 +120,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     first_block = np.where(parts > 1, int(filled.max()) + 1 + np.cumsum(np.where(parts > 1, parts, 0)) - parts, filled)
     enough = max(LEAST_ENTRIES, share * entries.sum())
 
-    asked = filed.join(queries.select(F.col("vec_id").cast("long")).distinct(), "vec_id", "left_semi")
+    asked = filed.join(queries, "vec_id", "left_semi")
     turns = max(1, -(-asked.count() // QUERY_ROWS))
     turn = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(turns))
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from triagekit.llm.tables import prepare, staged
 
 
-def packed_vectors(vectors: DataFrame) -> DataFrame:
+def packed_vectors(vectors: DataFrame) -> list[DataFrame]:
     """The usable vectors of ``vectors(vec_id, embedding)`` as ``vec_id`` and ``vector`` (64-bit floats), staged.
 
     Null and zero vectors and those with null or non-finite components are left
-    out, and so are vectors that do not have the table's commonest length. Rows
-    that repeat a ``vec_id`` count once.
+    out. Vectors of different lengths cannot be compared, so each length has a
+    table of its own, the commonest first; there is at least one, maybe empty.
+    Of rows that repeat a ``vec_id`` the vector smallest in order counts.
     """
     prepare(vectors.sparkSession)
     values = F.col("embedding").cast("array<double>")
@@ -23,7 +24,8 @@ def packed_vectors(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
-    length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    usable = staged(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "usable")
+    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").collect()
 
     def pack(batches):
         for batch in batches:
@@ -31,8 +33,8 @@ def packed_vectors(vectors: DataFrame) -> DataFrame:
             rows = pa.array([row.tobytes() for row in matrix], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["vec_id", "vector"])
 
-    whole = usable.where(F.size("embedding") == (length.n if length else 0)).mapInArrow(pack, "vec_id long, vector binary")
-    return staged(whole.dropDuplicates(["vec_id"]), "vectors")
+    return [staged(usable.where(F.size("embedding") == n).mapInArrow(pack, "vec_id long, vector binary"), "vectors")
+            for n in [row.n for row in lengths] or [0]]
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

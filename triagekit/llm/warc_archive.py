@@ -29,7 +29,7 @@ def sha1_base32(data: Column) -> Column:
 
 
 def _record_id(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
 def write_archive(pages: DataFrame, path: str, smallest_revisit: int = SMALLEST_REVISIT,
@@ -40,7 +40,8 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = SMALLEST_
     the one with the smallest ``page_id`` is a response and the others are
     revisits that refer to it. Null html is an empty payload, a null url an
     empty address; line breaks in an address are dropped, as they would end the
-    header line. Repeated rows with one id are one response each.
+    header line. Repeated rows with one id are one response each, and so is every
+    page without an id, to which no revisit refers.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
@@ -49,7 +50,7 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = SMALLEST_
         f"{path}/payloads")
     narrow = rows.select("page_id", "url", "digest", F.octet_length("payload").alias("n"), sha1_base32(F.col("payload")).alias("sha1"))
     first = narrow.groupBy("digest").agg(F.min("page_id").alias("original"))
-    revisit = (F.col("n") >= smallest_revisit) & (F.col("page_id") != F.col("original"))
+    revisit = (F.col("n") >= smallest_revisit) & F.coalesce(F.col("page_id") != F.col("original"), F.lit(False))
     http = _LINE.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "", ""])
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_LINE))
     head = F.concat(
@@ -92,7 +93,7 @@ def describe_records(records: DataFrame) -> DataFrame:
     """One row per record: page id, size and digest of the full payload, type, and the page a revisit refers to."""
     field = lambda pattern: F.regexp_extract("head", rf"\r\n{pattern}\r\n", 1)
     return records.select(
-        field("WARC-Record-ID: <urn:page:(.*?)>").cast("long").alias("page_id"),
+        F.nullif(field("WARC-Record-ID: <urn:page:(.*?)>"), F.lit("")).cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         sha1_base32(F.col("payload")).alias("payload_digest"),
         field("WARC-Type: (.*?)").alias("record_type"),
