@@ -19,10 +19,19 @@ from triagekit.llm.simhash import near_duplicate_groups
 from triagekit.llm.tables import read, staged
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each row as ``document``, beside its id and a hash of its text, so that no column of its own can clash."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    return docs.select("doc_id", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"), row)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that a language model of the documents labelled good finds unlikely; rows without an id stay."""
-    rejected = judge_quality(docs, read(spark, root, "labels")).where("NOT accepted").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that a language model of the documents labelled good finds unlikely; rows without an id stay.
+
+    Rows that share an id are judged one by one.
+    """
+    rejected = judge_quality(docs, read(spark, root, "labels")).where("NOT accepted").select("doc_id", "text_hash")
+    return _whole(docs).join(rejected, ["doc_id", "text_hash"], "left_anti").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,17 +39,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
     Rows without an id, and rows that share one, stay once for each text.
     """
-    copies = near_duplicate_groups(docs, shingle_words=3, max_bits=2).where("doc_id <> component_id").select("doc_id")
-    own = docs.withColumn("_text", F.sha2("text", 256))
-    return own.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    copies = near_duplicate_groups(docs, shingle_words=3, max_bits=2).where("doc_id <> component_id").select("doc_id", "text_hash")
+    kept = _whole(docs).join(copies, ["doc_id", "text_hash"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take passages that occur more than once out of the texts; null texts become empty."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = remove_repeats(docs.select("doc_id", "text", *others), carry=others)
+    kept = remove_repeats(docs, with_rows=True)
     length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-    return kept.withColumns({"text": F.col("kept_text"), "n_chars": length}).select(*docs.columns)
+    new = {"text": F.col("kept_text"), "n_chars": length}
+    return kept.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
