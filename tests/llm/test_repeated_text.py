@@ -44,7 +44,8 @@ def texts_with_repeats():
 def test_removal_equals_counting_all_strings(spark, monkeypatch, crowd, chunk, shard):
     monkeypatch.setattr(repeated_text, "CROWD", crowd)
     monkeypatch.setattr(repeated_text, "CHUNK_BYTES", chunk)
-    monkeypatch.setattr(repeated_text, "SORTED_BYTES", shard)
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard)
+    monkeypatch.setattr(repeated_text, "SORTED_BYTES", shard // 20)
     texts = texts_with_repeats()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_bytes string")
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_text.remove_repeats(docs).collect()}

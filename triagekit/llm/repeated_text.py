@@ -30,8 +30,9 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = (64, 184, PASSAGE_BYTES)
 # Text that is hashed at once; longer texts are cut with an overlap.
 CHUNK_BYTES = 1 << 20
-# Text that is suffix-sorted together.
-SORTED_BYTES = 200_000
+# Text whose anchors one task sorts at a time, and that of one sort: short sorts stay in the processor's cache.
+SHARD_BYTES = 200_000
+SORTED_BYTES = 10_000
 # Differing stretches of one anchor that are sorted together; those of more common anchors are filed again.
 CROWD = 200
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -176,10 +177,15 @@ def _runs(flags: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _sort_shard(table: pa.Table) -> pa.Table:
-    """Spans of the repeated passages among the pieces of a shard."""
-    flags = repeated_in(table["piece"].to_pylist())
-    out = [(row, start + a, start + b - 1 + PASSAGE_BYTES)
-           for row, start, found in zip(table["row"].to_pylist(), table["start"].to_pylist(), flags) for a, b in zip(*_runs(found))]
+    """Spans of the repeated passages among the pieces of a shard, with all pieces of an anchor in one sort."""
+    rows, out = table.sort_by("anchor").select(["anchor", "row", "start", "piece"]).to_pylist(), []
+    begin = size = 0
+    for end, row in enumerate(rows, 1):
+        size += len(row["piece"])
+        if end == len(rows) or (size >= SORTED_BYTES and rows[end]["anchor"] != row["anchor"]):
+            held, begin, size = rows[begin:end], end, 0
+            for piece, found in zip(held, repeated_in([r["piece"] for r in held])):
+                out += [(piece["row"], piece["start"] + a, piece["start"] + b - 1 + PASSAGE_BYTES) for a, b in zip(*_runs(found))]
     columns = zip(*out) if out else ([], [], [])
     return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "first", "last"])
 
@@ -195,7 +201,7 @@ def _pieces(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _sorted_spans(pieces: DataFrame) -> DataFrame:
     """Spans of the passages that suffix sorting finds twice among the pieces of an anchor."""
     size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // SORTED_BYTES) or 1))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // SHARD_BYTES) or 1))
     return pieces.groupBy(shard.alias("shard")).applyInArrow(_sort_shard, "row long, first long, last long")
 
 
