@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from triagekit.plans import (
     briefing_jobs,
+    confidence_jobs,
     evaluation_jobs,
     inference_jobs,
     io_jobs,
@@ -21,7 +22,7 @@ from triagekit.plans import (
 from triagekit.streaming import classification
 from triagekit.streaming import jobs as streaming_jobs
 
-_MODULES = (briefing_jobs, evaluation_jobs, inference_jobs, io_jobs, label_jobs, learning_jobs, lookup_jobs, repair_jobs,
+_MODULES = (briefing_jobs, confidence_jobs, evaluation_jobs, inference_jobs, io_jobs, label_jobs, learning_jobs, lookup_jobs, repair_jobs,
             review_jobs, taxonomy_jobs, text_jobs, ticket_jobs, trend_jobs, usage_jobs, classification, streaming_jobs)
 
 _HELPERS = {"run_classification", "failing_tickets", "resume_summaries", "finished_tickets", "score_predictions", "ingest_batch",

@@ -281,7 +281,7 @@ def confusion_review(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-def _sql_confidence(c: str) -> str:
+def sql_confidence(c: str) -> str:
     body = (
         f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
     )
@@ -301,8 +301,8 @@ CONFUSION_REVIEW_SQL = SCORED_RUNS_SQL + _TOP_PAIRS + f""",
 rows AS (
   SELECT top.pair_rank, top.pair, s.run_id, s.row_no, s.ticket_id, s.gt_category_1, s.gt_department,
          s.gt_category_2, s.prediction, s.summary,
-         {_sql_confidence('s.level_1_scored')} AS level_1_confidence,
-         {_sql_confidence('s.level_2_scored')} AS level_2_confidence
+         {sql_confidence('s.level_1_scored')} AS level_1_confidence,
+         {sql_confidence('s.level_2_scored')} AS level_2_confidence
   FROM scored s JOIN top ON s.gt_category_2 = top.truth AND s.prediction = top.prediction
 )
 SELECT pair_rank, pair,
@@ -355,7 +355,7 @@ def accuracy_by_confidence_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 ACCURACY_BY_CONFIDENCE_BAND_SQL = SCORED_RUNS_SQL + f""",
-conf AS (SELECT run_id, match, {_sql_confidence('level_2_scored')} AS confidence
+conf AS (SELECT run_id, match, {sql_confidence('level_2_scored')} AS confidence
          FROM scored WHERE level_2_scored IS NOT NULL),
 banded AS (
   SELECT *, CASE WHEN confidence IS NULL THEN 'none' WHEN confidence <= 20 THEN 'very low'
