@@ -89,3 +89,28 @@ def sections_prompt(headings: Sequence[str], lists: Sequence[str] = ()) -> str:
     lines = "".join(f"{h}:{' one item per line, each after a hyphen' if h in lists else ''}\n" for h in headings)
     return ("Summarize the support chat below for the team that handles it. Write these sections, each begun by its "
             f"heading and a colon:\n{lines}Use only facts stated in the chat and leave out sections it says nothing about.")
+
+
+# Recurring causes in the summaries of one class, read in parts.
+CAUSES_PROMPT = (
+    "You read summaries of support chats that all belong to one category. Report which root causes recur, the most "
+    "frequent first, and how often you saw each. Use only facts stated in the summaries."
+)
+MERGE_CAUSES_PROMPT = (
+    "You read reports on the root causes of support chats of one category, each on a different part of the chats. Merge "
+    "them into one report: add up what they count, name the most frequent cause first and leave out single cases."
+)
+
+# A better description for a label that is confused with others. {context} holds the descriptions so far.
+CONFUSED_PROMPT = (
+    "A classifier sorts support chats by label descriptions and confuses this label with others:\n\n{context}\n\n"
+    "Read the summaries of chats it got wrong and note what tells the label apart from the others, and what misleads."
+)
+MERGE_CONFUSED_PROMPT = (
+    "A classifier sorts support chats by label descriptions and confuses this label with others:\n\n{context}\n\n"
+    "Merge these notes on different chats it got wrong into one list of what tells the label apart, and what misleads."
+)
+DESCRIBE_PROMPT = (
+    "A classifier sorts support chats by label descriptions and confuses this label with others:\n\n{context}\n\n"
+    "The notes say why. Write a new description of the label in one or two sentences, without naming the other labels."
+)
