@@ -114,3 +114,10 @@ DESCRIBE_PROMPT = (
     "A classifier sorts support chats by label descriptions and confuses this label with others:\n\n{context}\n\n"
     "The notes say why. Write a new description of the label in one or two sentences, without naming the other labels."
 )
+
+# Which of two labels fits a chat. {context} lists both and NEITHER.
+NEITHER = "NEITHER"
+JUDGE_PROMPT = (
+    "You read a support chat between a customer and an agent of a cafe chain. Two categories were proposed for it. Decide "
+    f"which one fits what the customer wanted, or {NEITHER} if both are wrong. Reply with one line of this list only:\n\n{{context}}"
+)

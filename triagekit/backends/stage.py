@@ -118,13 +118,14 @@ def _arriving(backend, request: pd.DataFrame):
 def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], system: str, user: str,
                max_tokens: int, options: Sequence[str] | None = None, menus: DataFrame | None = None,
                menu_of: str | None = None, carry: Sequence[str] = (), journal: str | None = None,
-               num_partitions: int | None = None) -> DataFrame:
+               num_partitions: int | None = None, options_of: str | None = None) -> DataFrame:
     """Run one model call per row whose ``user`` text is not null.
 
     ``options`` are the answers to choose from. Where they depend on the row,
     ``menus(parent, menu, options)`` holds them: the row whose ``parent``
     equals the column ``menu_of`` fills ``{context}`` in the prompt, and rows
-    without one make no call. Calls run in ``num_partitions`` tasks (default:
+    without one make no call. Where every row has its own, the column
+    ``options_of`` holds them, and ``{context}`` lists them. Calls run in ``num_partitions`` tasks (default:
     the session setting ``triagekit.model.partitions``, else the default
     parallelism).
 
@@ -146,7 +147,8 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
         raise ValueError(f"carried columns clash with reply columns: {sorted(clash)}")
     out_schema = StructType([df.schema[c] for c in passed] + [StructType.fromDDL("called BOOLEAN")[0]] + reply_fields)
 
-    spread = df.select(*passed, F.col(user).alias("_request"), *([F.col(menu_of).alias("_menu_of")] if menu_of else []))
+    spread = df.select(*passed, F.col(user).alias("_request"), *([F.col(menu_of).alias("_menu_of")] if menu_of else []),
+                       *([F.col(options_of).alias("_own_options")] if options_of else []))
     spread = spread.withColumn("_at", F.xxhash64(*keys)).repartition(tasks, *keys)
     by_row = menus is not None
     if by_row:
@@ -175,6 +177,9 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
                 systems = [system.replace("{context}", _plain(m) or "") for m in batch["_menu"].tolist()]
                 choices = [None if o is None else list(o) for o in batch["_options"].tolist()]
                 needs = [n and _plain(p) is not None for n, p in zip(needs, batch["_parent"].tolist())]
+            if options_of:
+                choices = [list(o) for o in batch["_own_options"].tolist()]
+                systems = [system.replace("{context}", "".join(f"- {o}\n" for o in own)) for own in choices]
             rkeys = [_request_key(list(keys_by_row[i]), systems[i], users[i], choices[i], max_tokens) if needs[i] else None
                      for i in range(size)]
             known = book.known(places[0], places[-1]) if size else {}

@@ -9,6 +9,7 @@ from triagekit.plans import (
     evaluation_jobs,
     inference_jobs,
     io_jobs,
+    judging_jobs,
     label_jobs,
     learning_jobs,
     lookup_jobs,
@@ -23,8 +24,8 @@ from triagekit.plans import (
 from triagekit.streaming import classification
 from triagekit.streaming import jobs as streaming_jobs
 
-_MODULES = (briefing_jobs, confidence_jobs, digest_jobs, evaluation_jobs, inference_jobs, io_jobs, label_jobs, learning_jobs,
-            lookup_jobs, repair_jobs, review_jobs, taxonomy_jobs, text_jobs, ticket_jobs, trend_jobs, usage_jobs, classification, streaming_jobs)
+_MODULES = (briefing_jobs, confidence_jobs, digest_jobs, evaluation_jobs, inference_jobs, io_jobs, judging_jobs, label_jobs,
+            learning_jobs, lookup_jobs, repair_jobs, review_jobs, taxonomy_jobs, text_jobs, ticket_jobs, trend_jobs, usage_jobs, classification, streaming_jobs)
 
 _HELPERS = {"run_classification", "failing_tickets", "resume_summaries", "finished_tickets", "score_predictions", "ingest_batch",
             "merge_tickets", "merge_reviews", "draw_balanced_sample", "lookup_entries", "publish_lookups", "load_lookups",
