@@ -107,10 +107,11 @@ def severity_grades(telling: np.ndarray, toxic: np.ndarray, grades: int = TOXIC_
     return np.unique(found, return_inverse=True)[1] if (found == 0).any() else found
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, most_features: int = MOST_FEATURES) -> SeverityModel:
     """Fit the model on up to ``sample_rows`` documents of ``labels(doc_id, toxic)``.
 
-    Documents without a label or text do not take part.
+    Documents without a label or text do not take part. Of the features that tell
+    toxic from clean texts, the ``most_features`` clearest get a weight.
     """
     prepare(docs.sparkSession)
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -133,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     both = (F.col("bad") + F.col("good") + 1) / (totals.n + 2)
     apart = (F.col("bad") / bad - F.col("good") / good) / F.sqrt(both * (1 - both) * (1 / bad + 1 / good))
     clear = counts.where(F.abs(apart) > CLEAR).select("feature", apart.alias("apart")).orderBy(
-        F.desc(F.abs("apart")), "feature").limit(MOST_FEATURES)
+        F.desc(F.abs("apart")), "feature").limit(most_features)
     signs = {r.feature: r.apart > 0 for r in clear.collect()}
     keep = F.broadcast(clear.select("feature"))
     rows = examples.withColumn("row", F.monotonically_increasing_id())
@@ -183,6 +184,11 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Severity of all documents, by a model fitted on the labelled ones."""
+    """Severity of all documents, by a model fitted on the labelled ones.
+
+    The labels only say toxic or clean. Grades above 0 follow from how many telling
+    features a labelled text holds, so they order texts by how much toxic
+    language and carry no human judgement of how severe it is.
+    """
     docs = read(spark, root, "documents")
     return score_severity(docs, train(docs, read(spark, root, "labels")))
