@@ -113,6 +113,14 @@ def test_held_out_toxic_documents_are_found(spark, data_dir):
     assert right.wrong <= 0.01 * right.n
 
 
+def test_telling_features_stay_in_their_example(spark):
+    examples = spark.createDataFrame([(True, [1, 2, 3]), (False, [2]), (False, [4]), (False, [])], "toxic boolean, features array<long>")
+    held = toxicity.telling_features(examples, frozenset([2, 3]))
+    assert sorted(map(tuple, held.collect())) == [(False, []), (False, []), (False, [2]), (True, [2, 3])]
+    plan = held._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan  # no row for each feature of each example
+
+
 def test_odd_rows_have_a_severity(spark):
     docs = spark.createDataFrame([(1, None, "en", "x", "y"), (None, "", None, "x", "y"), (1, None, "en", "x", "y")], DOCS)
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")

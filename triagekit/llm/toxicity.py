@@ -107,6 +107,17 @@ def severity_grades(telling: np.ndarray, toxic: np.ndarray, grades: int = TOXIC_
     return np.unique(found, return_inverse=True)[1] if (found == 0).any() else found
 
 
+def telling_features(examples: DataFrame, telling: frozenset[int]) -> DataFrame:
+    """``toxic`` and ``held``, those of its ``features`` that are ``telling``, of each example."""
+
+    def run(batches):
+        for batch in batches:
+            held = [[f for f in features if f in telling] for features in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.list_(pa.int64()))], ["toxic", "held"])
+
+    return examples.select("toxic", "features").mapInArrow(run, "toxic boolean, held array<long>")
+
+
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, most_features: int = MOST_FEATURES) -> SeverityModel:
     """Fit the model on up to ``sample_rows`` documents of ``labels(doc_id, toxic)``.
 
@@ -136,12 +147,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, mo
     clear = counts.where(F.abs(apart) > CLEAR).select("feature", apart.alias("apart")).orderBy(
         F.desc(F.abs("apart")), "feature").limit(most_features)
     signs = {r.feature: r.apart > 0 for r in clear.collect()}
-    keep = F.broadcast(clear.select("feature"))
-    rows = examples.withColumn("row", F.monotonically_increasing_id())
-    held = rows.select("row", F.explode("features").alias("feature")).join(keep, "feature").groupBy("row").agg(
-        F.array_sort(F.collect_list("feature")).alias("held"))
-    table = rows.select("row", "toxic").join(held, "row", "left").orderBy("row").select("toxic", "held").collect()
-    features = [list(r.held or []) for r in table]
+    table = telling_features(examples, frozenset(signs)).collect()
+    features = [r.held for r in table]
     telling = np.array([sum(signs[f] for f in e) for e in features])
     return fit_severity(features, severity_grades(telling, np.array([r.toxic for r in table])))
 
