@@ -260,3 +260,27 @@ def test_failing_ticket_with_an_empty_text_is_summarized(spark, scratch):
     run = lambda name, **kw: {r.ticket_id for r in jobs.resume_summaries(
         spark, ids, tickets, none, scripted_factory({}), "sum-v3", "m", f"{scratch}/{name}", f"{scratch}/run-{name}", **kw).collect()}
     assert run("a") == {1} and run("b", empty=True) == {1, 2}
+
+
+def test_a_task_holds_few_replies_at_a_time(spark, scratch):
+    from triagekit.backends.stage import call_model
+
+    class Wordy:
+        """Answers with long texts and reports the bytes that Python holds as the token count."""
+
+        def __init__(self):
+            import tracemalloc
+
+            tracemalloc.start()
+
+        def arriving(self, requests):
+            import tracemalloc
+
+            for i in range(len(requests)):
+                yield i, {"text": f"{i:020000d}", "model": "m", "prompt_tokens": 0, "completion_tokens": 0,
+                          "total_tokens": tracemalloc.get_traced_memory()[0], "created": 0, "received": 0, "error": None}
+
+    rows = spark.range(3000).select(F.col("id").alias("ticket_id"), F.lit("t").alias("text"))
+    out = call_model(rows, Wordy, keys=["ticket_id"], system="s", user="text", max_tokens=5, num_partitions=1)
+    got = out.agg(F.count("reply").alias("n"), F.max("total_tokens").alias("held")).first()
+    assert got.n == 3000 and got.held < 30_000_000  # all replies together are twice that

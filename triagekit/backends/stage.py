@@ -1,4 +1,4 @@
-"""The model-call stage: a partition-parallel ``mapInPandas`` over requests.
+"""The model-call stage: a partition-parallel ``mapInArrow`` over requests.
 
 Rules the stage follows, because Catalyst does not know a call is expensive:
 
@@ -11,6 +11,8 @@ Rules the stage follows, because Catalyst does not know a call is expensive:
 * Each task appends every reply to a journal on shared storage as it arrives.
   A retried task, or a restarted run given the same journal, reads along in it
   and repeats no answered call; failed calls are made again.
+* A task turns only a few hundred rows at a time into Python objects, so its
+  memory does not grow with the rows it is given.
 * Callers write the stage output once and read it back before branching.
 """
 
@@ -24,6 +26,7 @@ import zipfile
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +37,9 @@ from triagekit.sources.csv_io import hadoop_fs
 
 _SHIPPED: set[str] = set()
 
+# Rows whose texts and replies a task holds as Python objects at a time.
+HELD_ROWS = 8 * CALL_ROWS
+
 # Session setting for the number of partitions that make model calls; with a
 # backend's per-task concurrency it sets the request rate against a service.
 PARTITIONS_KEY = "triagekit.model.partitions"
@@ -118,8 +124,8 @@ def _arriving(backend, request: pd.DataFrame):
 def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], system: str, user: str,
                max_tokens: int, options: Sequence[str] | None = None, menus: DataFrame | None = None,
                menu_of: str | None = None, carry: Sequence[str] = (), journal: str | None = None,
-               num_partitions: int | None = None, options_of: str | None = None) -> DataFrame:
-    """Run one model call per row whose ``user`` text is not null.
+               num_partitions: int | None = None, options_of: str | None = None, due: str | None = None) -> DataFrame:
+    """Run one model call per row whose ``user`` text is not null and, if ``due`` names a column, for which it is true.
 
     ``options`` are the answers to choose from. Where they depend on the row,
     ``menus(parent, menu, options)`` holds them: the row whose ``parent``
@@ -147,7 +153,10 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
         raise ValueError(f"carried columns clash with reply columns: {sorted(clash)}")
     out_schema = StructType([df.schema[c] for c in passed] + [StructType.fromDDL("called BOOLEAN")[0]] + reply_fields)
 
-    spread = df.select(*passed, F.col(user).alias("_request"), *([F.col(menu_of).alias("_menu_of")] if menu_of else []),
+    # A text that is returned anyway moves once.
+    request = user if user in passed else "_request"
+    spread = df.select(*passed, *([F.col(user).alias(request)] if request not in passed else []),
+                       *([F.col(due).alias("_due")] if due else []), *([F.col(menu_of).alias("_menu_of")] if menu_of else []),
                        *([F.col(options_of).alias("_own_options")] if options_of else []))
     spread = spread.withColumn("_at", F.xxhash64(*keys)).repartition(tasks, *keys)
     by_row = menus is not None
@@ -165,44 +174,50 @@ def call_model(df: DataFrame, factory: BackendFactory, *, keys: Sequence[str], s
 
         backend = factory()
         book = Journal(journal, TaskContext.get().partitionId(), tasks)
+        last: dict[str, dict] = {}  # replies to the key that the rows before ended with, which may go on
         for batch in batches:
-            batch = batch.reset_index(drop=True)
-            size = len(batch)
-            keys_by_row = list(zip(*[batch[k].tolist() for k in keys]))
-            places = batch["_at"].tolist()
-            users = [_plain(u) for u in batch["_request"].tolist()]
-            systems, choices = [system] * size, [fixed] * size
-            needs = [u is not None for u in users]
-            if by_row:
-                systems = [system.replace("{context}", _plain(m) or "") for m in batch["_menu"].tolist()]
-                choices = [None if o is None else list(o) for o in batch["_options"].tolist()]
-                needs = [n and _plain(p) is not None for n, p in zip(needs, batch["_parent"].tolist())]
-            if options_of:
-                choices = [list(o) for o in batch["_own_options"].tolist()]
-                systems = [system.replace("{context}", "".join(f"- {o}\n" for o in own)) for own in choices]
-            rkeys = [_request_key(list(keys_by_row[i]), systems[i], users[i], choices[i], max_tokens) if needs[i] else None
-                     for i in range(size)]
-            known = book.known(places[0], places[-1]) if size else {}
-            replies = {k: known[k] for k in set(rkeys) if k in known}
-            waiting = list({k: i for i, k in enumerate(rkeys) if needs[i] and k not in replies}.items())
-            for start in range(0, len(waiting), CALL_ROWS):
-                group = waiting[start:start + CALL_ROWS]
-                request = pd.DataFrame({
-                    "system": [systems[i] for _, i in group], "user": [users[i] for _, i in group],
-                    "options": [choices[i] for _, i in group], "max_tokens": [max_tokens] * len(group),
-                })
-                for position, reply in _arriving(backend, request):
-                    key, i = group[position]
-                    replies[key] = {c: _plain(reply[c]) for c in REPLY_COLUMNS}
-                    book.record(places[i], key, replies[key])
-            out = batch[passed].copy()
-            out["called"] = needs
-            for c in REPLY_COLUMNS:
-                values = [_plain(replies[k].get(c)) if k is not None else None for k in rkeys]
-                if c in _INT_COLUMNS:
-                    values = pd.array([None if v is None else int(v) for v in values], dtype="Int64")
-                out["reply" if c == "text" else c] = values
-            yield out
+            for start in range(0, batch.num_rows, HELD_ROWS):
+                answered, last = answer(batch.slice(start, HELD_ROWS), backend, book, last)
+                yield answered
         book.close()
 
-    return spread.mapInPandas(run, schema=out_schema)
+    def answer(batch, backend, book, last):
+        size = batch.num_rows
+        keys_by_row = list(zip(*[batch.column(k).to_pylist() for k in keys]))
+        places = batch.column("_at").to_pylist()
+        users = batch.column(request).to_pylist()
+        systems, choices = [system] * size, [fixed] * size
+        needs = [u is not None for u in users]
+        if due:
+            needs = [n and d is True for n, d in zip(needs, batch.column("_due").to_pylist())]
+        if by_row:
+            systems = [system.replace("{context}", m or "") for m in batch.column("_menu").to_pylist()]
+            choices = batch.column("_options").to_pylist()
+            needs = [n and p is not None for n, p in zip(needs, batch.column("_parent").to_pylist())]
+        if options_of:
+            choices = batch.column("_own_options").to_pylist()
+            systems = [system.replace("{context}", "".join(f"- {o}\n" for o in own)) for own in choices]
+        rkeys = [_request_key(list(keys_by_row[i]), systems[i], users[i], choices[i], max_tokens) if needs[i] else None
+                 for i in range(size)]
+        known = last | book.known(places[0], places[-1])
+        replies = {k: known[k] for k in set(rkeys) if k in known}
+        waiting = list({k: i for i, k in enumerate(rkeys) if needs[i] and k not in replies}.items())
+        for start in range(0, len(waiting), CALL_ROWS):
+            group = waiting[start:start + CALL_ROWS]
+            requests = pd.DataFrame({
+                "system": [systems[i] for _, i in group], "user": [users[i] for _, i in group],
+                "options": [choices[i] for _, i in group], "max_tokens": [max_tokens] * len(group),
+            })
+            for position, reply in _arriving(backend, requests):
+                key, i = group[position]
+                replies[key] = {c: _plain(reply[c]) for c in REPLY_COLUMNS}
+                book.record(places[i], key, replies[key])
+        columns = [*(batch.column(c) for c in passed), pa.array(needs, pa.bool_())]
+        for c in REPLY_COLUMNS:
+            values = [_plain(replies[k].get(c)) if k is not None else None for k in rkeys]
+            whole = c in _INT_COLUMNS
+            columns.append(pa.array([int(v) if whole and v is not None else v for v in values], pa.int64() if whole else pa.string()))
+        ended = {k: replies[k] for k, at in zip(rkeys, places) if k is not None and at == places[-1]}
+        return pa.RecordBatch.from_arrays(columns, names=out_schema.names), ended
+
+    return spread.mapInArrow(run, schema=out_schema)
