@@ -111,7 +111,9 @@ def read_merged(spark: SparkSession, table_dir: str, schema: StructType, only: S
     current = _merged_state(spark, table_dir)[1].get("current", {})
     paths = [f"{table_dir}/{version}/{_BUCKET}={bucket}" for bucket, version in current.items()
              if only is None or int(bucket) in only]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if not paths:  # made without a Python worker
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def merge_rows(batch: DataFrame, table_dir: str, keys: Sequence[str], winners: Callable[[DataFrame], DataFrame],
