@@ -54,6 +54,14 @@ def test_sections_and_items(spark):
     assert first.factors == ["slow app", "no receipt", "two-step login", "old phone"] and first.sentiment == "angry"
 
 
+def test_a_summary_is_split_into_items_once(spark):
+    rows = spark.createDataFrame([("Factors: - a - b Customer factors: - c",)], "summary STRING")
+    items = br.brief_columns("summary", {"own": "Factors", "other": "Customer factors"}, ("own", "other"))
+    got = rows.select(*items)
+    assert tuple(got.first()) == (["a", "b"], ["c"])
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2  # once for each list
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_briefs_follow_from_their_summaries(spark, request, tables):
     root = request.getfixturevalue(tables)

@@ -110,10 +110,16 @@ _SPACE = r"[\s\p{Z}\x{0B}\x{85}]"
 _LINE_END = r"[\n\r\x{0B}\x{0C}\x{85}\x{2028}\x{2029}]"
 
 
+def _heading(name: str, start: str) -> str:
+    """A heading and its colon after ``start``; what precedes it is looked at only where its letters are found."""
+    return rf"\Q{name}\E(?<={start}\Q{name}\E):"
+
+
 def _raw_section(summary: Column, heading: str, headings: Sequence[str]) -> Column:
-    named = "|".join(rf"\Q{h}\E" for h in headings)
-    pattern = rf"(?isu)(?:^|(?<={_SPACE}))\Q{heading}\E:(.*?)(?=(?<={_SPACE})(?:{named}):|\z)"
-    return F.when(summary.rlike(pattern), F.regexp_extract(summary, pattern, 1))
+    begin = rf"(?isu){_heading(heading, f'(?:^|{_SPACE})')}"
+    following = "|".join(_heading(h, _SPACE) for h in headings)
+    rest = F.regexp_extract(summary, rf"{begin}(.*)", 1)
+    return F.when(summary.rlike(begin), F.regexp_replace(rest, rf"(?isu)(?:{following}).*", ""))
 
 
 def section_text(c: Column | str, heading: str, headings: Sequence[str]) -> Column:
@@ -131,7 +137,7 @@ def section_items(c: Column | str, heading: str, headings: Sequence[str]) -> Col
     item and empty items are left out."""
     hyphen = rf"(?<={_LINE_END})-|(?<={_SPACE})-(?={_SPACE})"
     parts = F.split(_raw_section(_col(c), heading, headings), hyphen)
-    return F.filter(F.transform(F.slice(parts, F.lit(2), F.size(parts)), trim_space), lambda item: item != "")
+    return F.filter(F.transform(parts, trim_space), lambda item, i: (i > 0) & (item != ""))
 
 
 def render_system_prompt(template: str, menu: Column | str) -> Column:
