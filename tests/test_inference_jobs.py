@@ -284,3 +284,11 @@ def test_a_task_holds_few_replies_at_a_time(spark, scratch):
     out = call_model(rows, Wordy, keys=["ticket_id"], system="s", user="text", max_tokens=5, num_partitions=1)
     got = out.agg(F.count("reply").alias("n"), F.max("total_tokens").alias("held")).first()
     assert got.n == 3000 and got.held < 30_000_000  # all replies together are twice that
+
+
+def test_cascade_keeps_a_carried_text_once(spark, scratch):
+    rows = spark.createDataFrame([(1, "one text")], "ticket_id BIGINT, summary STRING")
+    result, _ = inf.cascade(rows, scripted_factory({}), inf.compile_menus(_menu_sheet(spark)), _crosswalk(spark), scratch,
+                            carry=["summary"])
+    assert result.first().summary == "one text"
+    assert list(spark.read.parquet(f"{scratch}/level_1").first()).count("one text") == 1

@@ -20,6 +20,7 @@ from triagekit.functions.replies import confidence_band, parse_scored_reply
 from triagekit.functions.text import trim_space
 from triagekit.operators import taxonomy as tx
 from triagekit.operators.predictions import with_mapped
+from triagekit.sources.sinks import materialize
 
 SUMMARY_CAP = 400
 LABEL_CAP = 100
@@ -43,11 +44,6 @@ def compile_menus(sheet: DataFrame) -> Menus:
     return Menus(row.menu or "", list(row.options or []), tx.level2_menus(sheet))
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def summarize(tickets: DataFrame, factory: BackendFactory, out_dir: str, prompt: str = SUMMARY_PROMPT,
               cap: int = SUMMARY_CAP, keys=("ticket_id",), text: str = "text", carry=(), journal: str | None = None) -> DataFrame:
     """One summary call per row; failed calls give a null summary and an error.
@@ -58,7 +54,7 @@ def summarize(tickets: DataFrame, factory: BackendFactory, out_dir: str, prompt:
         tickets, factory, keys=list(keys), system=prompt, user=text, max_tokens=cap,
         carry=list(carry), journal=journal or f"{out_dir}/journal_summarize",
     )
-    return _write(replies.withColumnRenamed("reply", "summary"), f"{out_dir}/summaries")
+    return materialize(replies.withColumnRenamed("reply", "summary"), f"{out_dir}/summaries")
 
 
 def classify(rows: DataFrame, factory: BackendFactory, menus: Menus, out_dir: str, keys=("ticket_id",),
@@ -69,7 +65,7 @@ def classify(rows: DataFrame, factory: BackendFactory, menus: Menus, out_dir: st
         rows, factory, keys=list(keys), system=system, user=user, max_tokens=LABEL_CAP,
         options=menus.level1_options, journal=f"{out_dir}/journal_{name}",
     )
-    return _write(replies.withColumnRenamed("reply", "label"), f"{out_dir}/{name}")
+    return materialize(replies.withColumnRenamed("reply", "label"), f"{out_dir}/{name}")
 
 
 def scored_columns(reply: str = "reply"):
@@ -109,24 +105,25 @@ def cascade(rows: DataFrame, factory: BackendFactory, menus: Menus, crosswalk: D
     def label(reply):
         return F.upper(trim_space(reply)) if tidy_replies else F.col(reply)
 
+    kept = list(dict.fromkeys([user, *carry]))
     first = call_model(
-        rows.withColumns({"_user": F.col(user), "_known": known, "_asked": F.when(known.isNull(), F.col(user))}), factory,
-        keys=keys, system=prompt.replace("{context}", menus.level1_text), user="_asked", max_tokens=LABEL_CAP,
-        options=menus.level1_options, carry=["_user", "_known", *carry], journal=f"{journal}/journal_level_1",
+        rows.withColumns({"_known": known, "_open": known.isNull()}), factory,
+        keys=keys, system=prompt.replace("{context}", menus.level1_text), user=user, max_tokens=LABEL_CAP,
+        options=menus.level1_options, carry=["_known", *kept], due="_open", journal=f"{journal}/journal_level_1",
     )
-    first = _write(first.select(
-        *keys, "_user", *carry, F.coalesce("_known", label("reply")).alias("level_1"), F.col("called").alias("called_1"),
+    first = materialize(first.select(
+        *keys, *kept, F.coalesce("_known", label("reply")).alias("level_1"), F.col("called").alias("called_1"),
         F.col("model").alias("model_1"), F.col("created").alias("created_1"), F.col("received").alias("received_1"),
         F.col("prompt_tokens").alias("prompt_1"), F.col("completion_tokens").alias("completion_1"),
         F.col("total_tokens").alias("total_1"), F.col("error").alias("error_1")), f"{out_dir}/level_1")
     stage1_cols = ["level_1", "called_1", "model_1", "created_1", "received_1", "prompt_1", "completion_1",
                    "total_1", "error_1"]
     second = call_model(
-        first, factory, keys=keys, system=prompt, user="_user", max_tokens=LABEL_CAP, menus=menus.level2,
+        first, factory, keys=keys, system=prompt, user=user, max_tokens=LABEL_CAP, menus=menus.level2,
         menu_of="level_1", carry=stage1_cols + carry,
         journal=f"{journal}/journal_level_2",
     )
-    joined = _write(second, f"{out_dir}/level_2")
+    joined = materialize(second, f"{out_dir}/level_2")
     effective = F.when(F.col("called"), label("reply")).otherwise(F.col("level_1"))
     result = with_mapped(joined.withColumn("level_2", effective), crosswalk, F.col("level_2"),
                          out="level_2_category_2")

@@ -37,8 +37,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return a DataFrame reading it back."""
-    write_parquet(df, path)
+    """Write ``df`` to ``path``, packed tightly, and return a DataFrame reading it back."""
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
