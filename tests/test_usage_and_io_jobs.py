@@ -88,6 +88,32 @@ def test_csv_folder_aligns_by_name(spark, scratch):
     assert got == [("one.csv", 1, "x", "p"), ("two.csv", 2, None, "q")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_tasks_share_a_large_csv_file(spark, scratch, line_end):
+    # Invented cells as written and as read; one is longer than several splits.
+    cells = [('"a ""b"", c"', 'a "b", c'), (f'"one{line_end}{line_end}""two"""', 'one\n\n"two"'), ('5" pipe', '5" pipe'),
+             ('x"y"', 'x"y"'), ('""', ""), ("", None), ('"\U0001f642,"', "\U0001f642,"), (f'",{line_end}"', ",\n"),
+             (f'"{("long" + line_end) * 200}"', "long\n" * 200)]
+    picks = [(i, cells[i % 9], cells[i * i % 8]) for i in range(90)]
+    lines = ['"id","a","b"', "", *[f"{i},{a[0]},{b[0]}" for i, a, b in picks]]
+    with open(f"{scratch}/run, 1.csv", "w", encoding="utf-8", newline="") as file:
+        file.write(line_end.join(lines))
+    schema = spark.createDataFrame([], "b STRING, id BIGINT, a STRING").schema
+    shared = read_csv_folder(spark, scratch, schema, split_bytes=150)
+    assert shared.rdd.getNumPartitions() > 9
+    rows = sorted((tuple(r) for r in shared.collect()), key=lambda r: r[2])
+    assert rows == sorted((tuple(r) for r in read_csv_folder(spark, scratch, schema).collect()), key=lambda r: r[2])
+    assert [r[1:] for r in rows] == [(b[1], i, a[1]) for i, a, b in picks]
+
+
+def test_malformed_rows_of_a_large_csv_file_fail(spark, scratch):
+    with open(f"{scratch}/ids.csv", "w") as file:
+        file.write("id\n" + "1\n" * 50 + "one\n")
+    schema = spark.createDataFrame([], "id BIGINT").schema
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, f"{scratch}/ids.csv", schema, split_bytes=20).collect()
+
+
 def test_rewriting_a_version_replaces_only_it(spark, scratch):
     from triagekit.sources.sinks import read_versions, write_run_version
 
